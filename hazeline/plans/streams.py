@@ -26,7 +26,7 @@ from hazeline.sources.tables import read_output, read_table, stream_table, table
 from hazeline.storage import new_folder
 from hazeline.streaming import monitors, scoring
 from hazeline.streaming.replay import Replay, by_clock_hour, by_elapsed_time, by_equal_spans
-from hazeline.streaming.sinks import DRAIN, append_to_folder, await_all, report_changes
+from hazeline.streaming.sinks import DRAIN, await_all
 
 
 def _replay(log: DataFrame, delivery: Column, start_job: Callable) -> str:
@@ -135,32 +135,28 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output_after_restart(log, monitors.start_volatility_alerts, monitors.ALERTS)
 
 
-def _hourly_windows(log: DataFrame, start_sink: Callable) -> DataFrame:
-    """Replay a log hour by hour into temperature windows, and read what the sink made of them."""
-
-    def start(messages: DataFrame, output: str, checkpoint: str, **pace):
-        return start_sink(monitors.temperature_windows(messages), output, checkpoint, **pace)
-
-    layout = dict(monitors.temperature_windows(log).dtypes)
-    return read_output(log.sparkSession, _replay(log, by_clock_hour(), start), layout)
+def _hourly_windows(log: DataFrame, keep: str) -> DataFrame:
+    """Replay a log hour by hour into temperature windows, and read the versions of them that were kept."""
+    output = _replay(log, by_clock_hour(), partial(monitors.start_temperature_windows, keep=keep))
+    return read_output(log.sparkSession, output, dict(monitors.temperature_windows(log).dtypes))
 
 
 def stream_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of volatility windows after the geo messages have arrived hour by hour."""
-    table = _hourly_windows(read_table(spark, data_dir, "geo_messages"), monitors.start_window_table)
+    table = _hourly_windows(read_table(spark, data_dir, "geo_messages"), "current")
     return table.select("window_start", "city", "events_processed", "avg_temp", "temp_volatility", "is_anomaly")
 
 
 def stream_window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of changed windows as the basic messages arrive hour by hour."""
-    feed = _hourly_windows(read_table(spark, data_dir, "basic_messages"), report_changes)
+    feed = _hourly_windows(read_table(spark, data_dir, "basic_messages"), "changes")
     delivery_hour = F.timestamp_micros(slot("last_arrival", timedelta(hours=1))).alias("delivery_hour")
     return feed.select(delivery_hour, "window_start", "city", "events_processed", "avg_temp")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the windows that closed as the basic messages arrived hour by hour."""
-    archive = _hourly_windows(read_table(spark, data_dir, "basic_messages"), append_to_folder)
+    archive = _hourly_windows(read_table(spark, data_dir, "basic_messages"), "closed")
     return archive.select("window_start", "window_end", "city", "events_processed", "avg_temp")
 
 

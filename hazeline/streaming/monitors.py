@@ -23,9 +23,11 @@ from hazeline.streaming.sinks import (
     LAKE_PACE,
     REPORT_PACE,
     Pace,
+    append_to_folder,
     append_to_lake,
     discard,
     for_each_batch,
+    report_changes,
     upsert_changes,
     write_batch,
 )
@@ -99,15 +101,29 @@ def start_current_readings(
     return upsert_changes(current, table, ["city"], F.pmod(F.xxhash64("city"), F.lit(sections)), checkpoint, every)
 
 
+def start_window_table(windows: DataFrame, table: str, checkpoint: str, *, every: Pace = REPORT_PACE) -> StreamingQuery:
+    """Keep a table of a windowed summary current, open windows included. It has a folder per day."""
+    keys = [name for name in ("window_start", "city") if name in windows.columns]
+    return upsert_changes(windows, table, keys, F.unix_date(utc_date("window_start")), checkpoint, every)
+
+
+WINDOW_SINKS = {"current": start_window_table, "changes": report_changes, "closed": append_to_folder}
+
+
 def temperature_windows(messages: DataFrame) -> DataFrame:
     """Five-minute temperature figures per city, straight from raw messages of either format."""
     return window_temperatures(decode_fields(messages, "city", "timestamp", "temperature"))
 
 
-def start_window_table(windows: DataFrame, table: str, checkpoint: str, *, every: Pace = REPORT_PACE) -> StreamingQuery:
-    """Keep a table of a windowed summary current, open windows included. It has a folder per day."""
-    keys = [name for name in ("window_start", "city") if name in windows.columns]
-    return upsert_changes(windows, table, keys, F.unix_date(utc_date("window_start")), checkpoint, every)
+def start_temperature_windows(
+    messages: DataFrame, table: str | None, checkpoint: str, *, keep: str = "current", every: Pace = REPORT_PACE
+) -> StreamingQuery:
+    """Store the temperature windows as their messages arrive, up to ten minutes late.
+
+    ``keep`` is ``current`` for the newest version of every window, ``changes`` for each version, and
+    ``closed`` for only the final one. Changes go to the console if there is no ``table``.
+    """
+    return WINDOW_SINKS[keep](temperature_windows(messages), table, checkpoint, every=every)
 
 
 def _arrivals(messages: DataFrame, *fields: str) -> DataFrame:

@@ -4,12 +4,11 @@ A replay reprocesses recorded traffic with the very code that runs live. The log
 each, the job is started from its checkpoint, finishes that delivery and stops.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import shifted, slot
 from hazeline.operators.telemetry import ARRIVAL_SLOT
@@ -17,9 +16,7 @@ from hazeline.schemas import ENVELOPE
 from hazeline.session import spread
 from hazeline.sources.topics import FolderTopic
 from hazeline.storage import make_folder, move
-from hazeline.streaming.sinks import await_all
-
-StartJob = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
+from hazeline.streaming.sinks import Job, await_all
 
 
 def by_clock_hour() -> Column:
@@ -54,10 +51,9 @@ class Replay:
         self._pending = sorted(seen.get["numbers"])
         make_folder(self._spark, self._topic.path)
 
-    def run(self, start_job: StartJob, *, through: int | None = None) -> None:
+    def run(self, start_job: Callable[[DataFrame], Job], *, through: int | None = None) -> None:
         """Feed the pending deliveries, or those numbered up to ``through``, to a job that drains and stops."""
         while self._pending and (through is None or self._pending[0] <= through):
             number = self._pending.pop(0)
             move(self._spark, f"{self._waiting}/delivery={number}", f"{self._topic.path}/{number}")
-            started = start_job(self._topic.stream(self._spark))
-            await_all(*(started if isinstance(started, Sequence) else [started]))
+            await_all(start_job(self._topic.stream(self._spark)))

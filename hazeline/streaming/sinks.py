@@ -4,7 +4,8 @@ A sink's ``every`` is its trigger interval. With ``DRAIN`` it processes what is
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from hazeline.storage import exists
 
 log = logging.getLogger(__name__)
 
+Job = StreamingQuery | Sequence[StreamingQuery]
+
 Pace = timedelta | None
 DRAIN: Pace = None
 LAKE_PACE = timedelta(seconds=10)
@@ -126,21 +129,26 @@ def _overwrite(rows: DataFrame, path: str, scope: str, *folders: str) -> None:
     rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have drained their source. If one fails, stop the others and raise its error."""
+@contextmanager
+def _stopping(job: Job) -> Iterator[Sequence[StreamingQuery]]:
+    """A job's queries, all of which are stopped however the block is left."""
+    queries = job if isinstance(job, Sequence) else [job]
     try:
-        for query in queries:
-            query.awaitTermination()
+        yield queries
     finally:
         for query in queries:
             query.stop()
 
 
-def await_any(*queries: StreamingQuery) -> None:
-    """Wait until one of the queries ends or the wait is interrupted, then stop them all."""
-    try:
+def await_all(job: Job) -> None:
+    """Wait until all of a job's queries have drained their source. If one fails, stop all and raise its error."""
+    with _stopping(job) as queries:
+        for query in queries:
+            query.awaitTermination()
+
+
+def await_any(job: Job) -> None:
+    """Wait until one of a job's queries ends or the wait is interrupted, then stop them all."""
+    with _stopping(job) as queries:
         while not any(query.awaitTermination(1) for query in queries):
             pass
-    finally:
-        for query in queries:
-            query.stop()
