@@ -36,7 +36,8 @@ def finite(number: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """The finite double that decimal text names, else null."""
     text = as_column(text)
-    return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
+    # "1e999" overflows. The remainder turns only that into NaN, and unlike ``finite`` casts the text just once.
+    return F.when(text.rlike(DECIMAL_TEXT), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def non_negative(number: Column | str) -> Column:

@@ -12,15 +12,17 @@ def parse_object(text: Column, layout: Layout) -> Column:
     """Parse ``text`` into a struct whose ``fields`` follow the layout; ``is_clean`` tells how it went.
 
     ``from_json`` stops after the first value, so the text is wrapped in an outer object whose last field
-    is reached only if nothing trails it. The result comes from a one-element generator, which Catalyst
-    doesn't push filters through; otherwise the text would be parsed again for every field in a filter.
-    Add it with ``withColumn``.
+    is reached only if nothing trails it.
     """
     wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"fields struct<{ddl(layout)}>, closed boolean, error string", _STRICT_JSON)
-    return F.explode(F.array(parsed))
+    return F.from_json(wrapped, f"fields struct<{ddl(layout)}>, closed boolean, error string", _STRICT_JSON)
 
 
 def is_clean(parsed: Column) -> Column:
     """Whether ``parse_object`` found one whole object in which every declared field had its type."""
     return parsed["fields"].isNotNull() & parsed["closed"].isNotNull() & parsed["error"].isNull()
+
+
+def json_string(variant: Column) -> Column:
+    """The text of a variant that is a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))

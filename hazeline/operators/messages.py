@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import finite
-from hazeline.functions.payloads import is_clean, parse_object
+from hazeline.functions.once import computed_once
+from hazeline.functions.payloads import is_clean, json_string, parse_object
 from hazeline.functions.times import parse_instant
 from hazeline.schemas import LIVE_FEATURES, MESSAGE_V2, MESSAGE_V3, READINGS, Layout
 
 MESSAGE_CLASSES = ("malformed", "incomplete", "mistyped", "usable")
 
+_FREE_TEXT = ("city", "weather")
+# How JSON values other than strings begin.
+_OTHER_JSON = r"^(?:[-\d\[{]|true|false|NaN|Infinity)"
+
 
 def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's fields from each ``payload``, never failing on a bad one.
@@ -27,22 +32,26 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     typed, loose = F.col("_typed"), F.col("_loose")
-    fits, is_mistyped = is_clean(typed), is_clean(loose)
-    parsed = messages.withColumn("_typed", parse_object(text, layout)).withColumn(
-        "_loose", parse_object(F.when(~fits, text), dict.fromkeys(layout, "string"))
+    second_look = parse_object(F.when(~is_clean(typed), text), dict.fromkeys(layout, "string"))
+    parsed = (
+        messages.drop(*layout)
+        .select("*", computed_once(_typed=parse_object(text, layout)))
+        .select("*", computed_once(_fits=is_clean(typed), _loose=second_look))
+        .withColumn("is_object", F.col("_fits") | is_clean(loose))
+        .withColumns({"_typed": F.when(F.col("is_object"), typed["fields"]), "_loose": loose["fields"]})
     )
 
-    values, given = {}, []
+    values = {}
     for name, sql_type in layout.items():
-        value, as_text = F.col(f"_typed.fields.{name}"), F.col(f"_loose.fields.{name}")
-        # Of a repeated field the last counts, but the typed parse keeps the last that fitted.
-        is_last = as_text.try_cast(sql_type) == value
-        values[name] = F.when(fits | (is_mistyped & is_last), finite(value) if sql_type == "double" else value)
-        given.append((value.isNotNull() | as_text.isNotNull()).alias(name))
+        values[name] = finite(typed[name]) if sql_type == "double" else typed[name]
+        if sql_type in ("double", "int"):
+            # Of a repeated field the last counts, but the typed parse keeps the last that fitted.
+            values[name] = F.when(F.col("_fits") | (loose[name].try_cast(sql_type) == typed[name]), values[name])
+    if "timestamp" in layout:
+        values["event_time"] = parse_instant(typed["timestamp"])
 
-    decoded = parsed.withColumns({**values, "is_object": fits | is_mistyped, "given": F.struct(*given)})
-    decoded = decoded.drop("_typed", "_loose")
-    return decoded.withColumn("event_time", parse_instant("timestamp")) if "timestamp" in layout else decoded
+    given = F.struct(*((typed[name].isNotNull() | loose[name].isNotNull()).alias(name) for name in layout))
+    return parsed.select("*", computed_once(**values), given.alias("given")).drop("_typed", "_fits", "_loose")
 
 
 def decode_fields(messages: DataFrame, *names: str) -> DataFrame:
@@ -76,25 +85,31 @@ def validate(messages: DataFrame, layout: Layout = MESSAGE_V3) -> DataFrame:
 
     The reason is ``malformed``, or ``missing`` or ``invalid`` with the first failing field as ``bad_field``.
     """
-    faults = (
-        F.when(
-            F.col(column).isNull(),
-            F.struct(
-                F.when(F.col("given")[name], "invalid").otherwise("missing").alias("reason"),
-                F.lit(name).alias("field"),
-            ),
+    first_fault = F.coalesce(
+        *(
+            F.when(F.col(column).isNull(), F.struct(F.lit(name).alias("field"), F.col("given")[name].alias("given")))
+            for name, column in zip(layout, event_columns(layout))
         )
-        for name, column in zip(layout, event_columns(layout))
     )
-    first_fault = F.coalesce(*faults)
-    return decode(messages, layout).withColumns(
-        {
-            "reason": F.when(F.col("is_object"), first_fault["reason"]).otherwise("malformed"),
-            "bad_field": F.when(F.col("is_object"), first_fault["field"]),
-        }
+    fault = F.col("_fault")
+    reason = F.when(~F.col("is_object"), "malformed").when(fault["given"], "invalid").when(~fault["given"], "missing")
+    return (
+        _without_false_text(decode(messages, layout))
+        .select("*", computed_once(_fault=F.when(F.col("is_object"), first_fault)))
+        .withColumns({"reason": reason, "bad_field": fault["field"]})
+        .drop("_fault")
     )
 
 
+def _without_false_text(decoded: DataFrame) -> DataFrame:
+    """Make a free-text field null if it only holds the JSON text of a number, a boolean, a list or an object."""
+    is_doubtful = reduce(or_, (F.col(name).rlike(_OTHER_JSON) for name in _FREE_TEXT))
+    as_sent = parse_object(F.when(is_doubtful, F.col("payload").cast("string")), dict.fromkeys(_FREE_TEXT, "variant"))
+    sent = F.col("_sent")
+    texts = {name: F.when(sent.isNull(), F.col(name)).otherwise(json_string(sent[name])) for name in _FREE_TEXT}
+    return decoded.select("*", computed_once(_sent=as_sent["fields"])).withColumns(texts).drop("_sent")
+
+
 def _message_class(needed: Sequence[str]) -> Column:
     return (
         F.when(~F.col("is_object"), "malformed")
