@@ -20,10 +20,15 @@ _SUMMARIZED = {
 }
 
 
+def marked_sample(history: DataFrame) -> DataFrame:
+    """The scatter sample, with the records marked that are outliers of the whole history."""
+    return IsolationForest.fit(history).mark(climate.scatter_sample(history))
+
+
 def build_history_board(history: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all panels and return them as read back. Each scans the history, so it should be a typed table."""
     panels = {
-        "scatter": lambda: IsolationForest.fit(history).mark(climate.scatter_sample(history)),
+        "scatter": lambda: marked_sample(history),
         "uv_boxes": lambda: climate.uv_boxes(history),
         "wind": lambda: climate.wind_distribution(history),
         "temperature_grid": lambda: density_grid(history),

@@ -14,7 +14,7 @@ from hazeline.schemas import LAKE
 from hazeline.session import spread
 from hazeline.sources.lake import FILE_ROW, read_stored_lake, typed_events, with_event_date, write_dated
 from hazeline.sources.tables import read_output, replace_table
-from hazeline.storage import require_apart
+from hazeline.storage import require_apart, require_replaceable
 
 MERGED_LAKE = {
     "lake_version": "int",
@@ -44,6 +44,7 @@ def merge_lakes(spark: SparkSession, lakes: Mapping[int, str], table: str) -> Da
 def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
     """Write the lake to ``target`` with each event once, and report per day what was stored and what is kept."""
     require_apart(spark, lake, target)
+    require_replaceable(spark, target)
     stored = with_event_date(read_stored_lake(spark, lake).drop(FILE_ROW))
     write_dated(stored.dropDuplicates(["event_id"]), target, "overwrite")
 

@@ -44,7 +44,7 @@ def first_value(name: str, order: Order) -> Column:
     return F.min_by(name, F.when(F.col(name).isNotNull(), position(order)))
 
 
-def last_rows(df: DataFrame, key: str, order: Order, count: int) -> DataFrame:
+def last_rows(df: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each key's last ``count`` rows.
 
     Spark applies the limit in every input task before the shuffle. For a long tail that still leaves many
@@ -58,8 +58,8 @@ def last_rows(df: DataFrame, key: str, order: Order, count: int) -> DataFrame:
 
     lanes = count // _ROWS_PER_INPUT_TASK
     if lanes > 1:
-        df = keep_last(df.withColumn("_lane", F.spark_partition_id() % lanes), key, "_lane").drop("_lane")
-    return keep_last(df, key)
+        df = keep_last(df.withColumn("_lane", F.spark_partition_id() % lanes), *keys, "_lane").drop("_lane")
+    return keep_last(df, *keys)
 
 
 def top_rows(df: DataFrame, order: Order, count: int, *, descending: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import clock_text, micros, shifted, slot
@@ -18,12 +18,16 @@ ARRIVAL_SLOT = timedelta(seconds=15)
 _BEFORE_ALL_TIMES = -(2**62)
 
 
-def lake_figures(events: DataFrame) -> DataFrame:
-    """One row: the number of events, the newest event time, and the events in the minute up to it."""
+def lake_figures(events: DataFrame, total: Column | None = None) -> DataFrame:
+    """One row: the number of events, the newest event time, and the events in the minute up to it.
+
+    If the ``total`` is known already, ``events`` need hold no more than that minute.
+    """
+    total = F.count("*") if total is None else total
     minute_start = events.agg(shifted(F.max("event_time"), -THROUGHPUT_SPAN)).scalar()
     return events.select("event_time", (F.col("event_time") >= minute_start).alias("is_recent")).agg(
-        F.count("*").alias("total_events"),
-        F.format_number(F.count("*"), 0).alias("total_text"),
+        total.alias("total_events"),
+        F.format_number(total, 0).alias("total_text"),
         F.max("event_time").alias("latest_time"),
         clock_text(F.max("event_time")).alias("latest_clock"),
         F.count_if("is_recent").alias("events_last_minute"),

@@ -27,7 +27,7 @@ from hazeline.sources.tables import small_table
 
 MIN_BLOCK_ROWS_SETTING = "spark.hazeline.minBlockRows"
 _MIN_BLOCK_ROWS = 20_000
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_TASK = 16
 
 # One row in this many is copied as context.
 _ROWS_PER_CONTEXT_ROW = 16

@@ -42,23 +42,12 @@ def volatility_since(events: DataFrame, start: Column) -> DataFrame:
     Of the older events, only four per city are shuffled.
     """
     events = events.select(*(name for name in _CHARTED if name in events.columns))
-    older = last_rows(events.where(F.col("event_time") < start), "city", event_order(), VOLATILITY_EVENTS - 1)
+    older = last_rows(events.where(F.col("event_time") < start), ["city"], event_order(), VOLATILITY_EVENTS - 1)
     wanted = events.where(F.col("event_time") >= start)
     both = wanted.withColumn("_wanted", F.lit(True)).unionByName(older.withColumn("_wanted", F.lit(False)))
     return with_volatility(materialize(both)).where("_wanted").drop("_wanted")
 
 
-def latest_volatility(events: DataFrame) -> DataFrame:
-    """Per city, the volatility and anomaly flag of its last event."""
-    located = events.where(F.col("city").isNotNull())
-    return (
-        last_rows(located, "city", event_order(), VOLATILITY_EVENTS)
-        .groupBy("city")
-        .agg(temperature_volatility().alias("temp_volatility"))
-        .withColumn("is_anomaly", is_anomalous("temp_volatility"))
-    )
-
-
 def anomalous_cities(flagged: DataFrame) -> DataFrame:
     """Per city with anomalies among the flagged events: how many, and the time and id of the first."""
     return (

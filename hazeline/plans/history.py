@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.jobs.history_board import board_summary, build_history_board
-from hazeline.models.isolation import IsolationForest, outlier_grid
+from hazeline.jobs.history_board import board_summary, build_history_board, marked_sample
+from hazeline.models.isolation import OUTLIER_FEATURES, IsolationForest, outlier_grid
 from hazeline.operators import climate, sketches, spatial
 from hazeline.operators.distributions import QUARTILES
 from hazeline.session import spread
@@ -97,6 +97,12 @@ def anomaly_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlier_grid(history, IsolationForest.fit(history))
 
 
+def anomaly_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the outlier chart: the scatter sample, marked by a forest that has seen the whole history."""
+    marked = marked_sample(_history(spark, data_dir))
+    return marked.select("row_id", "location_name", *OUTLIER_FEATURES, "score", "anomaly")
+
+
 def approx_history_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of countries and locations, per month and overall."""
     return sketches.approximate_coverage(_history(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.jobs.publishing import publish_observations
 from hazeline.operators.messages import decode_fields, schema_losses, typed_messages
+from hazeline.operators.responses import outcomes_by_city
 from hazeline.operators.telemetry import lateness_by_city
 from hazeline.schemas import MESSAGE_V1, MESSAGE_V3
 from hazeline.session import spread
@@ -34,6 +35,11 @@ def publish_geo_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "geo")
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how many calls to the weather service gave a geo message, and why the others didn't."""
+    return outcomes_by_city(spread(read_table(spark, data_dir, "api_responses"), "response_id"))
+
+
 def parse_basic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basic message as version 1 sees it, with null for whatever doesn't fit."""
     return typed_messages(_messages(spark, data_dir, "basic_messages"), MESSAGE_V1)

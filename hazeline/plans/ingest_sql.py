@@ -1,6 +1,6 @@
 """What the queries of ``ingest`` return, stated for DuckDB."""
 
-from hazeline.plans.common_sql import CSV_FIELDS, CSV_RECORDS, USABLE_RESPONSES, each, local_minute, messages
+from hazeline.plans.common_sql import CSV_FIELDS, CSV_RECORDS, USABLE_RESPONSES, each, local_minute, messages, utc
 
 # The published fields. Their JSON text is left out, since its spacing and escaping are free.
 BASIC_OBSERVATIONS = f"""
@@ -14,6 +14,14 @@ SELECT response_id, city, latitude, longitude, temperature, humidity, pressure,
 FROM {USABLE_RESPONSES} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 """
 
+COLLECTOR_HEALTH = f"""
+SELECT city, count(*) AS calls, count(*) - count(http_status) AS timed_out,
+    count(*) FILTER (http_status >= 400) AS refused, count(*) FILTER (http_status < 400) - count(weather) AS incomplete,
+    count(weather) AS usable, max({utc("fetched_at")}) FILTER (weather IS NOT NULL) AS last_usable_at
+FROM api_responses LEFT JOIN (SELECT response_id, weather FROM ({GEO_OBSERVATIONS})) USING (response_id)
+GROUP BY city
+"""
+
 PARSE_BASIC_MESSAGES = f"""
 SELECT message_id, city, temperature, humidity, whole_pressure AS pressure, wind_speed, whole_cloud AS cloud, weather,
     event_time

@@ -104,7 +104,7 @@ def lake_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's last known value of every column of the version 3 lake."""
-    return snapshots.latest_values(_events(spark, data_dir, 3)).drop("events")
+    return snapshots.latest_values(snapshots.deciding_events(_events(spark, data_dir, 3), 1), snapshots.CITY_VALUES)
 
 
 def city_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,24 +18,33 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str = "hazeline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's preferred settings. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session with the library's preferred settings. Master and sizing are left to ``spark-submit``.
+
+    Only a local session without a setting of its own gets one shuffle task per core, in place of Spark's 200.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_TASKS_SETTING, None) is None:
+        spark.conf.set(_SHUFFLE_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS_SETTING))
 
 
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Deal a file scan out to all cores ahead of costly per-row work, if it has fewer splits than that.
+    """Deal a small file scan out to all cores ahead of costly per-row work.
 
-    A large table has enough splits and is returned as it is, without a shuffle.
+    Spark gives a small table at most one split per core, and its rows may all lie in one of them. A large
+    table has more splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, id_column)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, id_column)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.schemas import Layout, ddl
-from hazeline.storage import exists, new_folder
+from hazeline.storage import exists, new_folder, require_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +45,7 @@ def read_output(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of any earlier table at ``path`` and return it as read back."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,6 +1,5 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""The cluster's shared folder, where intermediate results outlive any executor, and checks on output paths."""
 
-import re
 import tempfile
 import uuid
 
@@ -8,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark puts into the folder of a table or a model, finished or not.
+_OUTPUT_NAMES = "{_*,.spark-staging-*,part-*,*=*,metadata,stages}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="hazeline-")
     if context.getCheckpointDir() is None:
@@ -64,3 +66,13 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {target} overlaps the input {source}.")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over a path that holds anything but an earlier table or model."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    outputs = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_NAMES))
+    if len(outputs) < len(file_system.listStatus(location)):
+        raise ValueError(f"{path} holds files that aren't an earlier output, so it can't be replaced.")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.labels import buffer_status
-from hazeline.functions.times import utc_date
+from hazeline.functions.times import slot
 from hazeline.operators.messages import decode_fields, event_columns, model_ready_events, validate
 from hazeline.operators.ordering import Order
 from hazeline.operators.sequences import SEQUENCE_LENGTH
@@ -97,14 +97,14 @@ def start_current_readings(
     """
     events = decode_fields(messages, "city", "timestamp", *COORDINATES, *READINGS)
     events = dated(events).withColumnRenamed("message_id", "event_id")
-    current = latest_values(events, ("event_time", *COORDINATES, *READINGS))
+    current = latest_values(events, ("event_time", *COORDINATES, *READINGS), F.count("*").alias("events"))
     return upsert_changes(current, table, ["city"], F.pmod(F.xxhash64("city"), F.lit(sections)), checkpoint, every)
 
 
 def start_window_table(windows: DataFrame, table: str, checkpoint: str, *, every: Pace = REPORT_PACE) -> StreamingQuery:
-    """Keep a table of a windowed summary current, open windows included. It has a folder per day."""
+    """Keep a table of a windowed summary current, open windows included. It has a folder per hour."""
     keys = [name for name in ("window_start", "city") if name in windows.columns]
-    return upsert_changes(windows, table, keys, F.unix_date(utc_date("window_start")), checkpoint, every)
+    return upsert_changes(windows, table, keys, slot("window_start", timedelta(hours=1)), checkpoint, every)
 
 
 WINDOW_SINKS = {"current": start_window_table, "changes": report_changes, "closed": append_to_folder}

@@ -108,9 +108,12 @@ def upsert_changes(
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         spark, prepared = changes.sparkSession, f"{pending}/batch={batch_id}"
+        if not exists(spark, path):
+            _overwrite(changes.repartitionByRange(_SECTION, *keys), path, "dynamic", _SECTION)
+            return
         if not (exists(spark, f"{pending}/_SUCCESS") and exists(spark, prepared)):
-            merged = _merged_sections(changes, path, keys).withColumn("batch", F.lit(batch_id))
-            _overwrite(merged, pending, "static", "batch", _SECTION)
+            merged = _merged_sections(changes, path, keys).repartitionByRange(_SECTION, *keys)
+            _overwrite(merged.withColumn("batch", F.lit(batch_id)), pending, "static", "batch", _SECTION)
         _overwrite(spark.read.schema(changes.schema).parquet(prepared), path, "dynamic", _SECTION)
 
     return for_each_batch(summary.withColumn(_SECTION, section), upsert, checkpoint, every, mode="update")
@@ -118,8 +121,6 @@ def upsert_changes(
 
 def _merged_sections(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """The changed rows with the other stored rows of their sections."""
-    if not exists(changes.sparkSession, path):
-        return changes
     touched = [row[_SECTION] for row in changes.select(_SECTION).distinct().collect()]
     stored = changes.sparkSession.read.schema(changes.schema).parquet(path).where(F.col(_SECTION).isin(touched))
     return changes.unionByName(stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], "anti"))
