@@ -18,6 +18,7 @@ from hazeline.models.trees import BOOSTED_SETTINGS, FOREST_SETTINGS
 from hazeline.operators.features import complete_records
 from hazeline.operators.responses import MESSAGE_FORMATS
 from hazeline.operators.snapshots import ALL_CITIES
+from hazeline.plans.catalog import QUERIES
 from hazeline.sources.history import infer_column_types, read_history, records_from_files
 from hazeline.sources.lake import read_lake
 from hazeline.sources.tables import replace_table, staged
@@ -173,3 +174,25 @@ def backfill_lake(spark: SparkSession, args: Namespace) -> None:
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Train, publish, score and refresh the board in one go."""
     _show(run_flow(spark, FlowLocations.from_file(args.config))["headline"])
+
+
+@command(COMMANDS)
+def list_queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, function in QUERIES.items():
+        print(f"{name:32}{function.__doc__}")
+
+
+@command(
+    COMMANDS,
+    required("--name", "a name from list-queries", choices=list(QUERIES), metavar="NAME"),
+    required("--tables", "folder with one NAME.parquet per table"),
+    optional("--target", "folder for the result; without it, the first rows are shown"),
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    if args.target is None:
+        _show(QUERIES[args.name](spark, args.tables))
+    else:
+        require_apart(spark, args.tables, args.target)
+        replace_table(QUERIES[args.name](spark, args.tables), args.target)

@@ -14,10 +14,10 @@ from hazeline.streaming.sinks import DRAIN, LAKE_PACE, REPORT_PACE, await_all, a
 COMMANDS: list[Command] = []
 
 
-def _stream_options(output: str, pace: timedelta) -> tuple[Option, ...]:
+def _stream_options(output: str, pace: timedelta, *, needs_output: bool = True) -> tuple[Option, ...]:
     return (
         required("--topic", "kafka://host:port/name, or a folder"),
-        required("--output", output),
+        required("--output", output) if needs_output else optional("--output", output),
         required("--checkpoint", "folder for the job's position and state"),
         optional("--every", "seconds between batches", type=seconds, default=pace),
         optional("--drain", "process what is waiting, then stop", action="store_true"),
@@ -85,12 +85,12 @@ def track_readings(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     COMMANDS,
-    *_stream_options("table of windows", REPORT_PACE),
+    *_stream_options("table of windows; without it, their changes go to the console", REPORT_PACE, needs_output=False),
     optional("--keep", "which versions of a window to store", choices=list(monitors.WINDOW_SINKS), default="current"),
 )
 def track_windows(spark: SparkSession, args: Namespace) -> None:
     """Store five-minute temperature figures per city."""
-    _follow(spark, args, monitors.start_temperature_windows, keep=args.keep)
+    _follow(spark, args, monitors.start_temperature_windows, keep=args.keep if args.output else "changes")
 
 
 @command(

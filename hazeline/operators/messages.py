@@ -33,12 +33,14 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     typed, loose = F.col("_typed"), F.col("_loose")
     second_look = parse_object(F.when(~is_clean(typed), text), dict.fromkeys(layout, "string"))
+    given = ((typed[name].isNotNull() | loose[name].isNotNull()).alias(name) for name in layout)
     parsed = (
         messages.drop(*layout)
         .select("*", computed_once(_typed=parse_object(text, layout)))
         .select("*", computed_once(_fits=is_clean(typed), _loose=second_look))
         .withColumn("is_object", F.col("_fits") | is_clean(loose))
         .withColumns({"_typed": F.when(F.col("is_object"), typed["fields"]), "_loose": loose["fields"]})
+        .withColumn("given", F.struct(*given))
     )
 
     values = {}
@@ -49,9 +51,7 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
             values[name] = F.when(F.col("_fits") | (loose[name].try_cast(sql_type) == typed[name]), values[name])
     if "timestamp" in layout:
         values["event_time"] = parse_instant(typed["timestamp"])
-
-    given = F.struct(*((typed[name].isNotNull() | loose[name].isNotNull()).alias(name) for name in layout))
-    return parsed.select("*", computed_once(**values), given.alias("given")).drop("_typed", "_fits", "_loose")
+    return parsed.select("*", computed_once(**values)).drop("_typed", "_fits", "_loose")
 
 
 def decode_fields(messages: DataFrame, *names: str) -> DataFrame:

@@ -26,8 +26,11 @@ from hazeline.session import shuffle_partitions
 from hazeline.sources.tables import small_table
 
 MIN_BLOCK_ROWS_SETTING = "spark.hazeline.minBlockRows"
-_MIN_BLOCK_ROWS = 20_000
+_MIN_BLOCK_ROWS = 1000
+# Blocks reach their tasks by hash, so loads are even only if each task gets many.
 _BLOCKS_PER_TASK = 16
+# Cutting takes a pass over the data, which a key must repay with this many of the smallest blocks.
+_MIN_BLOCKS_PER_KEY = 10
 
 # One row in this many is copied as context.
 _ROWS_PER_CONTEXT_ROW = 16
@@ -70,7 +73,7 @@ def _plan_split(df: DataFrame, key: str) -> _Split:
     largest = (
         df.rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-        .where(F.col("_rows") > 2 * min_block_rows)
+        .where(F.col("_rows") > _MIN_BLOCKS_PER_KEY * min_block_rows)
         .orderBy(F.desc("_rows"))
         .limit(blocks)
         .collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.labels import buffer_status
+from hazeline.functions.numbers import finite
 from hazeline.functions.times import slot
 from hazeline.operators.messages import decode_fields, event_columns, model_ready_events, validate
 from hazeline.operators.ordering import Order
@@ -169,17 +170,19 @@ def start_buffer_log(
 
 def start_buffer_warmup(messages: DataFrame, checkpoint: str, *, every: Pace = REPORT_PACE) -> StreamingQuery:
     """Fill the sequence buffers without scoring. Sequence scoring can carry on from the same checkpoint."""
-    return discard(SEQUENCE_BUFFERS.with_held_rows(sequence_events(messages)), checkpoint, every)
+    held = SEQUENCE_BUFFERS.held_rows(sequence_events(messages))
+    # A checkpoint fits only streams that read their source equally often, and scoring reads it twice.
+    return discard(messages.select("message_id").union(held.select("message_id")), checkpoint, every)
 
 
 def stored_sequence_buffers(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Per city, what the checkpoint of a sequence scoring or warm-up job holds."""
-    buffered = F.size("message_id")
+    buffered = F.size("held")
     return SEQUENCE_BUFFERS.read_state(spark, checkpoint).select(
         "city",
         "events",
         buffered.alias("buffered"),
-        F.col("message_id").alias("message_ids"),
-        F.col("temperature").alias("temperatures"),
+        F.col("held.message_id").alias("message_ids"),
+        F.transform("held.temperature", finite).alias("temperatures"),
         buffer_status(buffered, SEQUENCE_LENGTH).alias("buffer_status"),
     )

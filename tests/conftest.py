@@ -53,6 +53,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_blocks(spark):
     """Makes even the busiest city of a small table count as too large for one task."""
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "20")
+    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "4")
     yield
     spark.conf.unset(MIN_BLOCK_ROWS_SETTING)

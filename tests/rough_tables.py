@@ -21,7 +21,7 @@ NAMES = ("All", "", "arden", " Arden", "Zürich", "Zürich", 'Fort "A", B', "
 NON_FINITE = (math.nan, math.inf, -math.inf)
 BAD_INSTANTS = (None, "", "soon", "31/03/2026 22:00", "2026-02-30T10:00:00+00:00", "2026-03-31 22:00:00", "2026-03-31")
 BAD_MINUTES = (None, "soon", "2025-02-30 10:00", "2025-1-5 10:00", "2025-01-05 10:00:00", "2025-01-05 24:00")
-BAD_PAYLOADS = (None, b"", b"null", b"12", b"[" + payload() + b"]", payload()[:-9], payload() + b"x", b'{"city":"\xff"}')
+BAD_PAYLOADS = (None, b"", b"null", b"12", b"[%s]" % payload(), payload()[:-9], payload() + b"x", b'{"city":"\xff"}')
 BAD_NUMBERS = (None, "12", "NaN", True, [1], {"a": 1}, 40.5, 1013.0, 2**40, *NON_FINITE)
 
 _ARROW_TYPES = {
@@ -56,7 +56,8 @@ class _Dice(Random):
 def _responses(dice: _Dice) -> list[dict]:
     def answer() -> tuple[int | None, str | None]:
         main = {"temp": dice.gauss(20, 1), "humidity": "55.5", "pressure": dice.choice((1013.9, "998", -0.5))}
-        main = {name: dice.spoil(value, (None, "n/a", "1e999", True, [1], math.nan), 0.03) for name, value in main.items()}
+        faults = (None, "n/a", "1e999", True, [1], math.nan)
+        main = {name: dice.spoil(value, faults, 0.03) for name, value in main.items()}
         weather = dice.spoil([{"main": "Haze"}, {"main": 1}], ([], [{"main": 3}], [{}], None, "Haze"))
         text = dice.spoil(body(main=main, weather=weather), (body()[:-5], "<html>", body(dice.choice(list(GOOD_BODY)))))
         return dice.spoil((dice.spoil(200, (399, 400, 503)), text), [(None, None)])
@@ -112,7 +113,7 @@ def _csv_lines(dice: _Dice) -> list[dict]:
         return text.getvalue()
 
     def record(row: dict) -> str:
-        row = {**row, "uv_index": dice.spoil(row["uv_index"], ["high"]), "cloud": dice.spoil(row["cloud"], [2**33], 0.01)}
+        row = dict(row, uv_index=dice.spoil(row["uv_index"], ["high"]), cloud=dice.spoil(row["cloud"], [2**33], 0.01))
         fields = [*(row[name] for name in list(HISTORY)[1:]), None]
         return line(dice.spoil(fields, ([], fields[:7], [*fields, "surplus"])))
 

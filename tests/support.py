@@ -1,23 +1,14 @@
 """Helpers for comparing results."""
 
-import inspect
 import math
-from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def queries_of(module: ModuleType) -> dict[str, Callable]:
-    """The queries that a module of ``hazeline.plans`` defines, by name."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
-
-
 def sql_result(statement: str, data_dir) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:

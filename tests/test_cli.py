@@ -9,11 +9,15 @@ from tests.support import keyed, records
 
 @pytest.fixture
 def hazeline(spark, rough_dir, tmp_path, monkeypatch, capsys):
-    """Runs a command line and gives its output. ``@name`` is a path in the test's folder, ``:name`` a given table."""
+    """Runs a command line and gives its output.
+
+    ``@name`` is a path in the test's folder, ``:name`` one of the rough tables, and ``:`` their folder.
+    """
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def expand(word: str) -> str:
-        return {"@": str(tmp_path / word[1:]), ":": table_path(rough_dir, word[1:])}.get(word[0], word)
+        sign, name = word[0], word[1:]
+        return {"@": str(tmp_path / name), ":": table_path(rough_dir, name) if name else rough_dir}.get(sign, word)
 
     def run(line: str) -> str:
         capsys.readouterr()
@@ -39,7 +43,8 @@ def test_from_csv_files_to_the_history_board(hazeline, output, spark, rough_dir,
 
 
 @pytest.mark.parametrize(
-    ("model", "message_format", "board_option"), [("forest", "basic", "--coordinates :city_coords"), ("boosted", "geo", "")]
+    ("model", "message_format", "board_option"),
+    [("forest", "basic", "--coordinates :city_coords"), ("boosted", "geo", "")],
 )
 def test_from_responses_through_trees_to_a_board(hazeline, output, model, message_format, board_option):
     hazeline(f"train-{model} --history :history_csv --model @model --trees 2 --model-no 7")
@@ -51,7 +56,8 @@ def test_from_responses_through_trees_to_a_board(hazeline, output, model, messag
     assert set(keyed(output("lake"), "message_id", "model_no").values()) == {7}
 
     hazeline("rescore-lake --lake @lake --model @model --target @rescored")
-    assert keyed(output("rescored"), "event_id", "rescored_pm2_5") == keyed(output("lake"), "message_id", "predicted_pm2_5")
+    streamed = keyed(output("lake"), "message_id", "predicted_pm2_5")
+    assert keyed(output("rescored"), "event_id", "rescored_pm2_5") == streamed
 
 
 def test_the_flow_and_the_upkeep_of_its_lake(hazeline, output, rough_dir, tmp_path):
@@ -93,3 +99,10 @@ def test_a_command_says_which_option_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train-forest", "--history", "history.csv"])
     assert "--model" in capsys.readouterr().err
+
+
+def test_ready_made_queries_are_listed_shown_and_stored(hazeline, output):
+    assert "The five newest events" in hazeline("list-queries")
+    assert "Very Humid" in hazeline("query --name humidity_zone_visibility --tables :")
+    hazeline("query --name most_recent_events --tables : --target @feed")
+    assert output("feed").count() == 5

@@ -73,7 +73,8 @@ def test_validation_names_the_first_field_that_fails(spark):
 
 def test_numbers_may_be_text_and_integers_are_cut_toward_zero(spark):
     answer = body(main={"temp": "-3.5", "humidity": 80, "pressure": "1013.9"}, clouds={"all": -0.9})
-    flat = flatten_responses(responses(spark, [{"body": answer, "fetched_at": at(hours=2, microseconds=5)}]), MESSAGE_V2)
+    logged = responses(spark, [{"body": answer, "fetched_at": at(hours=2, microseconds=5)}])
+    flat = flatten_responses(logged, MESSAGE_V2)
     found = keyed(flat, "response_id", "temperature", "pressure", "cloud", "timestamp", "month", "hour")
     assert found == {0: (-3.5, 1013, 0, "2026-04-01T00:00:00.000005+00:00", 4, 0)}
 

@@ -42,8 +42,8 @@ def ids_by_key(rows: list[dict]) -> list[list[int]]:
 def test_frames_are_exact_across_the_blocks_of_a_split_key(spark, small_blocks, length, times):
     rows = skewed_rows(20_000, times)
     framed = with_trailing(table(spark, LAYOUT, rows), "key", ORDER, length, {"frame": F.collect_list("id")})
-    expected = {ids[end]: ids[max(0, end + 1 - length) : end + 1] for ids in ids_by_key(rows) for end in range(len(ids))}
-    assert keyed(framed, "id", "frame") == expected
+    frames = (ids[max(0, end - length) : end] for ids in ids_by_key(rows) for end in range(1, len(ids) + 1))
+    assert keyed(framed, "id", "frame") == {frame[-1]: frame for frame in frames}
 
 
 def test_a_busy_key_is_shared_by_all_tasks_even_within_one_instant(spark, small_blocks):

@@ -88,8 +88,8 @@ def test_backtest_errors(spark, rough_dir, tensors):
     errors = {}
     for row in records(sql_result(learning_sql.TRAINING_SEQUENCES, rough_dir)):
         errors.setdefault(row["location_name"], []).append(forecast(tensors, row["features"]) - row["target"])
-    found = keyed(learning.backtest_saved_network(spark, rough_dir), "location_name", "forecasts", "bias", "mae", "rmse")
-    assert found == {
+    backtest = learning.backtest_saved_network(spark, rough_dir)
+    assert keyed(backtest, "location_name", "forecasts", "bias", "mae", "rmse") == {
         name: pytest.approx((len(error), np.mean(error), np.abs(error).mean(), math.sqrt(np.square(error).mean())))
         for name, error in errors.items()
     }
@@ -107,7 +107,7 @@ def test_a_missing_network_fails_to_load(spark, tmp_path):
         pytest.param(lambda saved: saved.union(saved), id="tensors twice"),
         pytest.param(lambda saved: saved.toDF("tensor", "n_cols", "n_rows", "weights"), id="transposed"),
         pytest.param(lambda saved: saved.withColumn("weights", F.slice("weights", 1, 300)), id="cut off"),
-        pytest.param(lambda saved: saved.withColumn("weights", F.transform("weights", lambda w: w * 0)), id="zero scale"),
+        pytest.param(lambda saved: saved.withColumn("weights", F.transform("weights", lambda w: w * 0)), id="zeros"),
     ],
 )
 def test_a_misshapen_network_fails_to_load(spark, rough_dir, tmp_path, damage):

@@ -32,7 +32,7 @@ def test_csv_files_and_their_lines_give_the_same_history(spark, rough_dir, tmp_p
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    path = csv_file(tmp_path, "moon,air_quality_PM2.5,country", 'full,7.5," A, ""B"" "', "new,high,C,surplus", "", "new")
+    path = csv_file(tmp_path, "moon,air_quality_PM2.5,country", 'full,7.5," A, ""B"" "', "new,high,C,extra", "", "new")
     found = keyed(read_history(spark, path), "country", "air_quality_pm2_5", "humidity")
     assert found == {' A, "B" ': (7.5, None), "C": (None, None), None: (None, None)}
 
@@ -54,7 +54,8 @@ def test_one_misfit_widens_an_inferred_type(spark, tmp_path):
         "1,1,1013,1.5,2024-01-01 10:00,1,",
         "-2,3000000000,1013.0,NaN,,high",
     )
-    assert keyed(infer_column_types(records_from_files(spark, path)), "clean_name", "inferred_type", "empty_values") == {
+    columns = infer_column_types(records_from_files(spark, path))
+    assert keyed(columns, "clean_name", "inferred_type", "empty_values") == {
         "small": ("int", 0),
         "big": ("bigint", 0),
         "whole": ("double", 0),
