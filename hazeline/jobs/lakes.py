@@ -36,8 +36,8 @@ def merge_lakes(spark: SparkSession, lakes: Mapping[int, str], table: str) -> Da
         for version, path in lakes.items()
     )
     offered = reduce(DataFrame.unionByName, versions).dropDuplicates(_MERGE_KEY)
-    missing = offered.join(read_output(spark, table, MERGED_LAKE), _MERGE_KEY, "left_anti")
-    write_dated(missing, table, "append")
+    held = read_output(spark, table, MERGED_LAKE).where(F.col("lake_version").isin(list(lakes)))
+    write_dated(offered.join(held, _MERGE_KEY, "left_anti"), table, "append")
     return read_output(spark, table, MERGED_LAKE)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import all_finite, cell
 from hazeline.operators.distributions import value_at, with_value_ranks
 from hazeline.operators.sampling import SEED, lottery_ticket, sample_rows, ticket_limit
-from hazeline.session import shuffle_partitions
+from hazeline.session import tasks_for
 from hazeline.storage import materialize
 
 OUTLIER_FEATURES = ("temperature_celsius", "humidity", "wind_kph")
@@ -34,6 +34,7 @@ class IsolationForest:
     """
 
     features: tuple[str, ...]
+    fitted_rows: int
     tree_rows: int
     feature: np.ndarray
     cut: np.ndarray
@@ -56,10 +57,10 @@ class IsolationForest:
         complete = history.where(all_finite(features)).select("row_id", *values)
         rows = complete.count()
         if not rows:
-            return cls(tuple(features), 0, *(np.empty((0, 1)),) * 3)
+            return cls(tuple(features), 0, 0, *(np.empty((0, 1)),) * 3)
         tree_rows = min(tree_rows, rows)
         grown = _grow_trees(complete, rows, features, trees, tree_rows, seed).toArrow().sort_by("tree_no")
-        forest = cls(tuple(features), tree_rows, *(np.array(part.to_pylist()) for part in grown.columns[1:]))
+        forest = cls(tuple(features), rows, tree_rows, *(np.array(part.to_pylist()) for part in grown.columns[1:]))
 
         scores = forest.distinct_mixes(complete).select(forest.score().alias("value"), "count")
         # The quantile lies between this score and the next, so the same records exceed both.
@@ -70,7 +71,7 @@ class IsolationForest:
     def distinct_mixes(self, history: DataFrame) -> DataFrame:
         """Each complete combination of the features with its ``count``, so that it is scored only once."""
         mixes = history.where(all_finite(self.features)).groupBy(*self.features).count()
-        return mixes.repartition(shuffle_partitions(history.sparkSession), F.xxhash64(*self.features))
+        return mixes.repartition(tasks_for(history.sparkSession, self.fitted_rows), F.xxhash64(*self.features))
 
     def score(self) -> Column:
         """The isolation score, between 0 and 1 and higher for unusual records; null for incomplete ones."""

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.ordering import Order, position
-from hazeline.session import shuffle_partitions
+from hazeline.session import most_tasks, tasks_for
 from hazeline.sources.tables import small_table
 
 MIN_BLOCK_ROWS_SETTING = "spark.hazeline.minBlockRows"
@@ -38,10 +38,11 @@ _ROWS_PER_CONTEXT_ROW = 16
 
 @dataclass(frozen=True)
 class _Split:
-    """The keys to cut, with their numbers of rows, and the size to cut them to."""
+    """The keys to cut, with their numbers of rows, the size to cut them to, and the tasks to share all rows."""
 
     key_rows: dict[object, int]
     block_rows: int
+    tasks: int
 
 
 def with_trailing(df: DataFrame, key: str, order: Order, length: int, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -58,9 +59,7 @@ def with_trailing(df: DataFrame, key: str, order: Order, length: int, aggregates
         rows, groups = _cut_into_blocks(df, key, order, length - 1, split), [key, "_block"]
 
     frame = Window.partitionBy(*groups).orderBy(*order).rowsBetween(1 - length, Window.currentRow)
-    # A fixed number of tasks: the frames, and the models that score them, cost far more than their input's
-    # size in bytes suggests, and Spark would merge tasks by that size.
-    rows = rows.repartition(shuffle_partitions(df.sparkSession), *groups)
+    rows = rows.repartition(split.tasks, *groups)
     rows = rows.withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
     return rows.where(F.col("_is_context") == 0).drop("_block", "_is_context") if split.key_rows else rows
 
@@ -69,7 +68,7 @@ def _plan_split(df: DataFrame, key: str) -> _Split:
     """Find the keys that fill more than two blocks. There are fewer of them than blocks."""
     spark = df.sparkSession
     min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    blocks = _BLOCKS_PER_TASK * shuffle_partitions(spark)
+    blocks = _BLOCKS_PER_TASK * most_tasks(spark)
     largest = (
         df.rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
@@ -78,9 +77,10 @@ def _plan_split(df: DataFrame, key: str) -> _Split:
         .limit(blocks)
         .collect()
     )
-    block_rows = max(min_block_rows, max((row["_rows"] for row in largest), default=0) // blocks)
+    total_rows = max((row["_rows"] for row in largest), default=0)
+    block_rows = max(min_block_rows, total_rows // blocks)
     oversized = (row for row in largest if not row["_is_total"] and row["_rows"] > 2 * block_rows)
-    return _Split({row[key]: row["_rows"] for row in oversized}, block_rows)
+    return _Split({row[key]: row["_rows"] for row in oversized}, block_rows, tasks_for(spark, total_rows))
 
 
 def _block_edges(df: DataFrame, key: str, order: Order, context_rows: int, split: _Split) -> DataFrame:

@@ -19,6 +19,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+_ROWS_PER_TASK = 50_000
 
 
 def build_session(app_name: str = "hazeline", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,11 +33,19 @@ def build_session(app_name: str = "hazeline", settings: Mapping[str, str] | None
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
+def most_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get(_SHUFFLE_TASKS_SETTING))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for costly work on so many rows: all cores, and more as the rows grow.
+
+    Left to itself, Spark merges tasks by their input's size in bytes, which says little about a model's cost.
+    """
+    return min(most_tasks(spark), max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK))
+
+
 def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Deal a small file scan out to all cores ahead of costly per-row work.
 
