@@ -1,26 +1,36 @@
-"""The commands that follow a topic. Each resumes from its checkpoint."""
+"""The commands that follow a topic or a lake. Each resumes from its checkpoint."""
 
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from hazeline.cli.commands import WIND_FACTOR, Command, Option, command, optional, required, seconds
+from hazeline.operators.snapshots import ALL_CITIES
+from hazeline.sources.lake import stream_lake
 from hazeline.sources.topics import topic_at
 from hazeline.streaming import monitors, scoring
+from hazeline.streaming.board import BOARD_PACE, start_live_board
 from hazeline.streaming.sinks import DRAIN, LAKE_PACE, REPORT_PACE, await_all, await_any
 
 COMMANDS: list[Command] = []
 
 
-def _stream_options(output: str, pace: timedelta, *, needs_output: bool = True) -> tuple[Option, ...]:
+def _pace_options(pace: timedelta) -> tuple[Option, ...]:
     return (
-        required("--topic", "kafka://host:port/name, or a folder"),
-        required("--output", output) if needs_output else optional("--output", output),
         required("--checkpoint", "folder for the job's position and state"),
         optional("--every", "seconds between batches", type=seconds, default=pace),
         optional("--drain", "process what is waiting, then stop", action="store_true"),
+    )
+
+
+def _stream_options(output: str, pace: timedelta, *, needs_output: bool = True) -> tuple[Option, ...]:
+    return (
+        required("--topic", "kafka://host:port/name, or a folder"),
+        required("--output", output) if needs_output else optional("--output", output),
+        *_pace_options(pace),
         optional("--from-start", "with a new checkpoint, read a Kafka topic's old messages too", action="store_true"),
         optional("--batch-limit", "most messages (Kafka) or files (folder) in a batch", type=int),
     )
@@ -35,11 +45,17 @@ _TREE_OPTIONS = (
 )
 
 
+def _run(args: Namespace, start_job: Callable) -> None:
+    """Run a job until it has drained its source or, without ``--drain``, until one of its outputs ends."""
+    if args.drain:
+        await_all(start_job(args.checkpoint, every=DRAIN))
+    else:
+        await_any(start_job(args.checkpoint, every=args.every))
+
+
 def _follow(spark: SparkSession, args: Namespace, start_job: Callable, **settings) -> None:
-    """Run a job until it has drained the topic or, without ``--drain``, until one of its outputs ends."""
     messages = topic_at(args.topic, from_start=args.from_start, batch_limit=args.batch_limit).stream(spark)
-    started = start_job(messages, args.output, args.checkpoint, every=DRAIN if args.drain else args.every, **settings)
-    (await_all if args.drain else await_any)(started)
+    _run(args, partial(start_job, messages, args.output, **settings))
 
 
 def _follow_with_trees(spark: SparkSession, args: Namespace, start_job: Callable) -> None:
@@ -77,10 +93,14 @@ def validate_messages(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, monitors.start_validation, quarantine=args.quarantine)
 
 
-@command(COMMANDS, *_stream_options("table with one row per city", REPORT_PACE))
+@command(
+    COMMANDS,
+    *_stream_options("table with one row per city", REPORT_PACE),
+    optional("--sections", "folders of the table, each rewritten only if changed; set it once", type=int, default=1),
+)
 def track_readings(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each city's current readings."""
-    _follow(spark, args, monitors.start_current_readings)
+    _follow(spark, args, monitors.start_current_readings, sections=args.sections)
 
 
 @command(
@@ -107,3 +127,15 @@ def track_buffers(spark: SparkSession, args: Namespace) -> None:
 def raise_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store an alert whenever a city's last five temperatures swing too much."""
     _follow(spark, args, monitors.start_volatility_alerts)
+
+
+@command(
+    COMMANDS,
+    required("--lake", "folder of scored events"),
+    required("--board", "folder for the panels; earlier ones are replaced"),
+    *_pace_options(BOARD_PACE),
+    optional("--city", "the selected city", default=ALL_CITIES),
+)
+def follow_lake(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live board current, reading only the lake's new files."""
+    _run(args, partial(start_live_board, stream_lake(spark, args.lake), args.board, selection=args.city))

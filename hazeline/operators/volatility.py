@@ -61,10 +61,14 @@ def anomalous_cities(flagged: DataFrame) -> DataFrame:
     )
 
 
+def alarm_start(events: DataFrame) -> Column:
+    """The time from which an anomaly raises the alarm, as a scalar subquery. The wall clock doesn't matter."""
+    return events.agg(shifted(F.max("event_time"), -ALARM_SPAN)).scalar()
+
+
 def recent_anomalous_cities(events: DataFrame) -> DataFrame:
-    """The anomalous cities of the lake's last two minutes. The wall clock doesn't matter."""
-    start = events.agg(shifted(F.max("event_time"), -ALARM_SPAN)).scalar()
-    return anomalous_cities(volatility_since(events, start))
+    """The anomalous cities of the lake's last two minutes."""
+    return anomalous_cities(volatility_since(events, alarm_start(events)))
 
 
 def alarm_summary(cities: DataFrame) -> DataFrame:

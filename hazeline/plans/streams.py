@@ -17,14 +17,16 @@ from hazeline.models.trees import fit_forest, numbered, save_model
 from hazeline.operators.features import forest_training_table
 from hazeline.operators.messages import decode_fields
 from hazeline.operators.sketches import active_cities_per_window
+from hazeline.operators.snapshots import GAUGES
 from hazeline.operators.windows import window_averages, window_volatility
 from hazeline.schemas import Layout
 from hazeline.session import run_together
 from hazeline.sources.history import read_history
-from hazeline.sources.lake import finite_events
+from hazeline.sources.lake import finite_events, read_lake
 from hazeline.sources.tables import read_output, read_table, stream_table, table_path
 from hazeline.storage import new_folder
 from hazeline.streaming import monitors, scoring
+from hazeline.streaming.board import start_live_board
 from hazeline.streaming.replay import Replay, by_clock_hour, by_elapsed_time, by_equal_spans
 from hazeline.streaming.sinks import DRAIN, await_all
 
@@ -135,6 +137,15 @@ def stream_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output_after_restart(log, monitors.start_volatility_alerts, monitors.ALERTS)
 
 
+def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline of a version 3 board that follows its lake, reading only the new events at each refresh."""
+    events = read_lake(spark, table_path(data_dir, "lake_v3"))
+    board = _replay(events, by_equal_spans(events, 2, "event_time"), start_live_board)
+    figures = {"status": "string", "total_events": "bigint", "events_last_minute": "bigint", "latest_clock": "string"}
+    layout = {**figures, **dict.fromkeys(GAUGES, "double"), "memory_state": "string"}
+    return read_output(spark, f"{board}/headline", layout)
+
+
 def _hourly_windows(log: DataFrame, keep: str) -> DataFrame:
     """Replay a log hour by hour into temperature windows, and read the versions of them that were kept."""
     output = _replay(log, by_clock_hour(), partial(monitors.start_temperature_windows, keep=keep))

@@ -1,6 +1,7 @@
 """What the queries of ``streams`` that involve no model end up with, stated for DuckDB over the whole log."""
 
 from hazeline.plans.common_sql import buffer_status, each, events, finite, messages
+from hazeline.plans.lakes_sql import LIVE_BOARD_V3
 
 _GEO = messages("geo_messages")
 _NUMBERS = "latitude, longitude, temperature, humidity, pressure, wind_speed, cloud"
@@ -97,6 +98,8 @@ WINDOW last_five AS (PARTITION BY city ORDER BY arrived_at, message_id ROWS 4 PR
 QUALIFY temp_volatility > 1
 """
 
+STREAM_LIVE_BOARD = LIVE_BOARD_V3
+
 STREAM_WINDOW_UPSERT = f"""
 SELECT window_start, city, count(*) AS events_processed, avg(temperature) AS avg_temp,
     {_VOLATILITY} AS temp_volatility, {_VOLATILITY} > 1 AS is_anomaly

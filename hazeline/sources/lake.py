@@ -24,12 +24,14 @@ def read_stored_lake(spark: SparkSession, path: str) -> DataFrame:
     ids gets them from the rows' places in their files.
     """
     try:
-        lake = spark.read.parquet(path)
+        return _identified(spark.read.parquet(path))
     except AnalysisException as error:
         if error.getCondition() not in _NOTHING_WRITTEN:
             raise
         return small_table(spark, [], {**LAKE, FILE_ROW: "bigint"})
 
+
+def _identified(lake: DataFrame) -> DataFrame:
     added = {FILE_ROW: F.col("_metadata.row_index")}
     if not {"event_id", "message_id"} & set(lake.columns):
         added["event_id"] = F.shiftright(F.xxhash64("_metadata.file_name"), 1) + added[FILE_ROW]
@@ -63,6 +65,12 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     return finite_events(typed_events(read_stored_lake(spark, path)))
 
 
+def stream_lake(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lake``, but as a stream of the folder's present and future files. It must have a first one."""
+    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    return finite_events(typed_events(_identified(files)))
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the UTC date of ``event_time``, which may be an instant or ISO-8601 text."""
     is_text = dict(events.dtypes)["event_time"] == "string"

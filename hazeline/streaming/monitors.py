@@ -27,7 +27,7 @@ from hazeline.streaming.sinks import (
     append_to_folder,
     append_to_lake,
     discard,
-    for_each_batch,
+    for_filled_batches,
     report_changes,
     upsert_changes,
     write_batch,
@@ -86,7 +86,7 @@ def start_validation(
 
     # Only rejected payloads are stored, so only they need room in the cached batch.
     checked = validate(messages).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-    return for_each_batch(checked.select(*QUARANTINE, *event_columns(MESSAGE_V3)), sort_out, checkpoint, every)
+    return for_filled_batches(checked.select(*QUARANTINE, *event_columns(MESSAGE_V3)), sort_out, checkpoint, every)
 
 
 def start_current_readings(
@@ -142,7 +142,8 @@ def start_volatility_alerts(
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         write_batch(buffers.over_batch(batch, with_volatility).where("is_anomaly").select(*ALERTS), alerts, batch_id)
 
-    return for_each_batch(buffers.with_held_rows(_arrivals(messages, "temperature")), raise_alerts, checkpoint, every)
+    stream = buffers.with_held_rows(_arrivals(messages, "temperature"))
+    return for_filled_batches(stream, raise_alerts, checkpoint, every)
 
 
 def start_buffer_log(
@@ -165,7 +166,7 @@ def start_buffer_log(
         )
         write_batch(described.select(*BUFFER_LOG), table, batch_id)
 
-    return for_each_batch(buffers.with_held_rows(_arrivals(messages)), describe, checkpoint, every)
+    return for_filled_batches(buffers.with_held_rows(_arrivals(messages)), describe, checkpoint, every)
 
 
 def start_buffer_warmup(messages: DataFrame, checkpoint: str, *, every: Pace = REPORT_PACE) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Replaying a log of raw messages through a streaming job, in the order in which they arrived.
+"""Replaying a log of messages or events through a streaming job, in the order in which they arrived.
 
 A replay reprocesses recorded traffic with the very code that runs live. The log is cut into deliveries. For
 each, the job is started from its checkpoint, finishes that delivery and stops.
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import shifted, slot
 from hazeline.operators.telemetry import ARRIVAL_SLOT
-from hazeline.schemas import ENVELOPE
 from hazeline.session import spread
-from hazeline.sources.topics import FolderTopic
 from hazeline.storage import make_folder, move
 from hazeline.streaming.sinks import Job, await_all
 
@@ -24,11 +22,11 @@ def by_clock_hour() -> Column:
     return slot("arrived_at", timedelta(hours=1))
 
 
-def by_equal_spans(log: DataFrame, deliveries: int) -> Column:
-    """So many deliveries of equal duration, each of whole arrival slots."""
-    arrival = slot("arrived_at", ARRIVAL_SLOT)
-    first, last = log.agg(F.min(arrival), F.max(arrival)).first()
-    return F.lit(0) if first is None else F.floor((arrival - first) / (last - first + 1) * deliveries)
+def by_equal_spans(log: DataFrame, deliveries: int, clock: str = "arrived_at") -> Column:
+    """So many deliveries of equal duration, each of whole arrival slots. Rows without a time are in the first."""
+    arrival = slot(clock, ARRIVAL_SLOT)
+    first, last = log.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    return F.coalesce(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(0))
 
 
 def by_elapsed_time(log: DataFrame, span: timedelta) -> Column:
@@ -37,23 +35,23 @@ def by_elapsed_time(log: DataFrame, span: timedelta) -> Column:
 
 
 class Replay:
-    """A log cut into numbered deliveries, which are released one by one into a topic under ``folder``."""
+    """A log, whose first column is an id, cut into numbered deliveries that are released one by one."""
 
     def __init__(self, log: DataFrame, delivery: Column, folder: str):
-        self._spark = log.sparkSession
-        self._waiting = f"{folder}/waiting"
-        self._topic = FolderTopic(f"{folder}/topic")
+        self._spark, self._schema = log.sparkSession, log.schema
+        self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
 
         seen = Observation()
-        cut = spread(log, "message_id").select(*ENVELOPE, delivery.alias("delivery"))
+        cut = spread(log, log.columns[0]).withColumn("delivery", delivery)
         cut = cut.observe(seen, F.collect_set("delivery").alias("numbers"))
         cut.write.partitionBy("delivery").parquet(self._waiting)
         self._pending = sorted(seen.get["numbers"])
-        make_folder(self._spark, self._topic.path)
+        make_folder(self._spark, self._released)
 
     def run(self, start_job: Callable[[DataFrame], Job], *, through: int | None = None) -> None:
         """Feed the pending deliveries, or those numbered up to ``through``, to a job that drains and stops."""
         while self._pending and (through is None or self._pending[0] <= through):
             number = self._pending.pop(0)
-            move(self._spark, f"{self._waiting}/delivery={number}", f"{self._topic.path}/{number}")
-            await_all(start_job(self._topic.stream(self._spark)))
+            move(self._spark, f"{self._waiting}/delivery={number}", f"{self._released}/{number}")
+            stream = self._spark.readStream.schema(self._schema).parquet(self._released, recursiveFileLookup=True)
+            await_all(start_job(stream))

@@ -19,6 +19,7 @@ from hazeline.storage import exists
 log = logging.getLogger(__name__)
 
 Job = StreamingQuery | Sequence[StreamingQuery]
+BatchHandler = Callable[[DataFrame, int], object]
 
 Pace = timedelta | None
 DRAIN: Pace = None
@@ -50,8 +51,15 @@ def discard(stream: DataFrame, checkpoint: str, every: Pace) -> StreamingQuery:
     return _start(stream.writeStream.format("noop"), checkpoint, every)
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: Pace, mode: str = "append"
+def for_every_batch(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, every: Pace, mode: str = "append"
+) -> StreamingQuery:
+    """Hand every batch to ``handle``, even an empty one. Each action on it reads the source again."""
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, every)
+
+
+def for_filled_batches(
+    stream: DataFrame, handle: BatchHandler, checkpoint: str, every: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each non-empty batch to ``handle``, cached, so that its actions don't read the source again."""
 
@@ -64,17 +72,19 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle_cached), checkpoint, every)
+    return for_every_batch(stream, handle_cached, checkpoint, every, mode)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> str:
-    """Write a batch's rows to its own folder under ``path``, which a replay replaces, and return that folder.
+    """Write a batch's rows to its own folder under ``path``, and return that folder.
 
-    The folder is also named after the stream, so that a job with a new checkpoint replaces nothing.
+    A replay replaces an unfinished folder but leaves a finished one alone, so that a job which follows ``path``
+    doesn't get the rows again. The folder is also named after the stream, so a new checkpoint replaces nothing.
     """
     stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     folder = f"{path}/batch={stream_id}-{batch_id}"
-    rows.write.mode("overwrite").parquet(folder)
+    if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(folder)
     return folder
 
 
@@ -88,10 +98,14 @@ def write_and_log_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def report_changes(summary: DataFrame, path: str | None, checkpoint: str, every: Pace = REPORT_PACE) -> StreamingQuery:
     """Report the rows of a streaming summary that each batch changes: to a folder, or else uncut to the console."""
-    writer = summary.writeStream.outputMode("update")
     if path is None:
-        return _start(writer.format("console").option("truncate", "false"), checkpoint, every)
-    return _start(writer.foreachBatch(lambda changes, number: write_batch(changes, path, number)), checkpoint, every)
+        console = summary.writeStream.outputMode("update").format("console").option("truncate", "false")
+        return _start(console, checkpoint, every)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        write_batch(changes, path, batch_id)
+
+    return for_filled_batches(summary, store, checkpoint, every, mode="update")
 
 
 def upsert_changes(
@@ -116,7 +130,7 @@ def upsert_changes(
             _overwrite(merged.withColumn("batch", F.lit(batch_id)), pending, "static", "batch", _SECTION)
         _overwrite(spark.read.schema(changes.schema).parquet(prepared), path, "dynamic", _SECTION)
 
-    return for_each_batch(summary.withColumn(_SECTION, section), upsert, checkpoint, every, mode="update")
+    return for_filled_batches(summary.withColumn(_SECTION, section), upsert, checkpoint, every, mode="update")
 
 
 def _merged_sections(changes: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

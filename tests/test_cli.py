@@ -55,6 +55,9 @@ def test_from_responses_through_trees_to_a_board(hazeline, output, model, messag
     assert list(keyed(output("board/map"), "city")) == ["Arden"]
     assert set(keyed(output("lake"), "message_id", "model_no").values()) == {7}
 
+    hazeline("follow-lake --lake @lake --board @followed --checkpoint @position --drain")
+    assert output("followed/headline").first().total_events == output("topic").count()
+
     hazeline("rescore-lake --lake @lake --model @model --target @rescored")
     streamed = keyed(output("lake"), "message_id", "predicted_pm2_5")
     assert keyed(output("rescored"), "event_id", "rescored_pm2_5") == streamed

@@ -7,6 +7,9 @@ from hazeline.jobs.live_board import refresh_basic_board, refresh_volatility_boa
 from hazeline.operators import snapshots, telemetry, trends, volatility
 from hazeline.sources.lake import read_lake
 from hazeline.sources.tables import read_table, table_path
+from hazeline.streaming.board import start_live_board
+from hazeline.streaming.replay import Replay
+from hazeline.streaming.sinks import DRAIN
 from tests.builders import at, events, table
 from tests.support import assert_same_rows, keyed, records
 
@@ -87,6 +90,16 @@ def test_board_panels_equal_those_computed_from_the_whole_lake(spark, rough_dir,
     assert_same_rows(panels["headline"].select(*snapshots.GAUGES), expected)
 
 
+@pytest.mark.parametrize("selection", ["All", " Arden"])
+def test_a_board_that_gets_its_events_in_any_order_ends_like_a_full_refresh(spark, rough_dir, tmp_path, selection):
+    lake = read_lake(spark, table_path(rough_dir, "lake_v3"))
+    board, checkpoint = str(tmp_path / "board"), str(tmp_path / "checkpoint")
+    replay = Replay(lake, F.pmod(F.xxhash64("file_row"), F.lit(3)), str(tmp_path))
+    replay.run(lambda stream: start_live_board(stream, board, checkpoint, selection=selection, every=DRAIN))
+    for name, panel in refresh_volatility_board(lake, str(tmp_path / "full"), selection).items():
+        assert_same_rows(spark.read.parquet(f"{board}/{name}"), panel)
+
+
 def test_a_refresh_replaces_the_earlier_panels(spark, rough_dir, tmp_path):
     coordinates = read_table(spark, rough_dir, "city_coords")
     lake = events(spark, [{"temperature": 10}] * 6 + [{"city": "Unlisted", "temperature": 30}])
