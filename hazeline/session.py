@@ -46,14 +46,13 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(most_tasks(spark), max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK))
 
 
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of costly per-row work.
+def spread(scan: DataFrame, id_column: str, splits_per_core: int = 1) -> DataFrame:
+    """Deal a file scan out to all cores ahead of costly per-row work, if it has too few splits to occupy them.
 
-    Spark gives a small table at most one split per core, and its rows may all lie in one of them. A large
-    table has more splits and is returned as it is, without a shuffle.
+    A large table has enough splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, id_column)
+    return scan if scan.rdd.getNumPartitions() >= splits_per_core * cores else scan.repartition(cores, id_column)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -42,7 +42,8 @@ class Replay:
         self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
 
         seen = Observation()
-        cut = spread(log, log.columns[0]).withColumn("delivery", delivery)
+        # A log is stored roughly in time order, so each delivery lies in only a part of its splits.
+        cut = spread(log, log.columns[0], splits_per_core=4).withColumn("delivery", delivery)
         cut = cut.observe(seen, F.collect_set("delivery").alias("numbers"))
         cut.write.partitionBy("delivery").parquet(self._waiting)
         self._pending = sorted(seen.get["numbers"])
