@@ -1,11 +1,10 @@
 """The commands that run once over stored data."""
 
-import time
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.cli.commands import WIND_FACTOR, Command, command, optional, required, seconds
+from hazeline.cli.commands import WIND_FACTOR, Command, command, optional, required, seconds, stop_request
 from hazeline.jobs import lakes, training
 from hazeline.jobs.flow import FlowLocations, run_flow
 from hazeline.jobs.history_board import board_summary, build_history_board
@@ -123,16 +122,20 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 )
 def live_board(spark: SparkSession, args: Namespace) -> None:
     """Refresh the live board from a lake."""
-    while True:
-        events = read_lake(spark, args.lake)
-        if args.coordinates:
-            panels = refresh_basic_board(events, spark.read.parquet(args.coordinates), args.board, args.city)
-        else:
-            panels = refresh_volatility_board(events, args.board, args.city)
-        _show(panels["headline"])
-        if args.every is None:
-            return
-        time.sleep(args.every.total_seconds())
+    _refresh_live_board(spark, args)
+    if args.every is not None:
+        with stop_request() as stop:
+            while not stop.wait(args.every.total_seconds()):
+                _refresh_live_board(spark, args)
+
+
+def _refresh_live_board(spark: SparkSession, args: Namespace) -> None:
+    events = read_lake(spark, args.lake)
+    if args.coordinates:
+        panels = refresh_basic_board(events, spark.read.parquet(args.coordinates), args.board, args.city)
+    else:
+        panels = refresh_volatility_board(events, args.board, args.city)
+    _show(panels["headline"])
 
 
 @command(COMMANDS, _HISTORY, _BOARD)

@@ -1,9 +1,12 @@
 """Declaring a command next to the function that runs it."""
 
+import signal
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -52,4 +55,16 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+@contextmanager
+def stop_request() -> Iterator[Event]:
+    """An event that Ctrl-C or SIGTERM sets, so that an endless command can stop cleanly."""
+    stop = Event()
+    earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 WIND_FACTOR = optional("--wind-factor", "multiplies wind for the model; 3.6 turns m/s into km/h", type=float, default=1)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from hazeline.cli.commands import WIND_FACTOR, Command, Option, command, optional, required, seconds
+from hazeline.cli.commands import WIND_FACTOR, Command, Option, command, optional, required, seconds, stop_request
 from hazeline.operators.snapshots import ALL_CITIES
 from hazeline.sources.lake import stream_lake
 from hazeline.sources.topics import topic_at
@@ -46,11 +46,12 @@ _TREE_OPTIONS = (
 
 
 def _run(args: Namespace, start_job: Callable) -> None:
-    """Run a job until it has drained its source or, without ``--drain``, until one of its outputs ends."""
+    """Run a job until it has drained its source or, without ``--drain``, until it is stopped or an output ends."""
     if args.drain:
         await_all(start_job(args.checkpoint, every=DRAIN))
     else:
-        await_any(start_job(args.checkpoint, every=args.every))
+        with stop_request() as stop:
+            await_any(start_job(args.checkpoint, every=args.every), stop)
 
 
 def _follow(spark: SparkSession, args: Namespace, start_job: Callable, **settings) -> None:

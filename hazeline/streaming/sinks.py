@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Event
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,8 +163,9 @@ def await_all(job: Job) -> None:
             query.awaitTermination()
 
 
-def await_any(job: Job) -> None:
-    """Wait until one of a job's queries ends or the wait is interrupted, then stop them all."""
+def await_any(job: Job, stop: Event | None = None) -> None:
+    """Wait until one of a job's queries ends or ``stop`` is set, then stop them all."""
+    stop = stop or Event()
     with _stopping(job) as queries:
-        while not any(query.awaitTermination(1) for query in queries):
+        while not stop.is_set() and not any(query.awaitTermination(1) for query in queries):
             pass

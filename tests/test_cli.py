@@ -1,5 +1,9 @@
 """Every command, run the way an operator would chain them."""
 
+import signal
+import time
+from threading import Thread
+
 import pytest
 
 from hazeline import cli
@@ -98,6 +102,19 @@ def test_monitors_drain_a_topic(hazeline, output, command):
     assert not output("table").isEmpty()
 
 
+def test_a_live_job_stops_cleanly_on_a_signal(hazeline, output, spark, tmp_path):
+    def interrupt_after_first_batch() -> None:
+        while not (tmp_path / "state/commits/0").exists():
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGINT)
+
+    hazeline("publish --responses :api_responses --topic @topic")
+    Thread(target=interrupt_after_first_batch, daemon=True).start()
+    hazeline("clean-events --topic @topic --output @lake --checkpoint @state")
+    assert not spark.streams.active
+    assert output("lake").count() == output("topic").count()
+
+
 def test_a_command_says_which_option_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train-forest", "--history", "history.csv"])
