@@ -1,4 +1,4 @@
-"""Queries that prepare model inputs, train models, apply them in batch and judge them."""
+"""Queries that prepare model inputs, train models, apply them in batch and evaluate them."""
 
 from collections.abc import Callable
 

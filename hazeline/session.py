@@ -16,6 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Micro-batches and board refreshes repeat the same plans. These let them reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line of every column takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"

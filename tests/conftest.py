@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from hazeline.operators.trailing import MIN_BLOCK_ROWS_SETTING
 from hazeline.session import build_session
 from tests import rough_tables
+from tests.support import busy_keys_split
 
 # A zone with clock changes and a half-hour offset shows any result that depends on the session's zone.
 SESSION_ZONE = "America/St_Johns"
@@ -17,7 +17,12 @@ SESSION_ZONE = "America/St_Johns"
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # On tables this small, start-up and bookkeeping matter more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": SESSION_ZONE,
         "spark.ui.showConsoleProgress": "false",
@@ -52,7 +57,5 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def small_blocks(spark):
-    """Makes even the busiest city of a small table count as too large for one task."""
-    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "4")
-    yield
-    spark.conf.unset(MIN_BLOCK_ROWS_SETTING)
+    with busy_keys_split(spark):
+        yield

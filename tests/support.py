@@ -1,12 +1,31 @@
-"""Helpers for comparing results."""
+"""Helpers for running queries and comparing their results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from hazeline.operators.trailing import MIN_BLOCK_ROWS_SETTING
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give the session a setting for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def busy_keys_split(spark: SparkSession) -> AbstractContextManager:
+    """Makes the busiest keys of even a small table count as too large for one task."""
+    return setting(spark, MIN_BLOCK_ROWS_SETTING, "4")
 
 
 def sql_result(statement: str, data_dir) -> pa.Table:

@@ -75,7 +75,8 @@ def test_the_flow_and_the_upkeep_of_its_lake(hazeline, output, rough_dir, tmp_pa
     published = output("topic").count()
 
     hazeline("train-network --history :weather_history --artifacts @artifacts --epochs 1")
-    hazeline("score-sequences --topic @topic --model @artifacts/network --output @lake --checkpoint @checkpoint --drain")
+    resumed = "--topic @topic --output @lake --checkpoint @checkpoint --drain"
+    hazeline(f"score-sequences --model @artifacts/network {resumed}")
     hazeline("compact-lake --lake @lake --target @compacted")
     hazeline("merge-lake --lake @compacted --version 3 --table @merged")
     hazeline("backfill-lake --lake @merged --model @artifacts/network --target @backfilled")

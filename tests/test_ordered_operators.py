@@ -11,7 +11,7 @@ from hazeline.operators.ordering import last_rows, tail_rows, top_rows
 from hazeline.operators.running import with_running_maxima, with_running_sums
 from hazeline.operators.trailing import with_trailing
 from tests.builders import table
-from tests.support import keyed, records
+from tests.support import keyed, records, setting
 
 LAYOUT = {"id": "bigint", "key": "string", "time": "bigint", "value": "bigint"}
 ORDER = ["time", "id"]
@@ -70,9 +70,8 @@ def test_last_rows_per_key(spark, count):
 @pytest.fixture
 def unmerged_ranges(spark):
     """Keeps Spark from merging the ranges of a small table into one."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 @pytest.mark.parametrize(("with_running", "combine"), [(with_running_sums, int.__add__), (with_running_maxima, max)])
