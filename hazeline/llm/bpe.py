@@ -1,27 +1,24 @@
 """Byte-level byte-pair encoding and decoding. One pass over the texts, without a shuffle.
 
-A pattern splits a text into pre-tokens. A minimal perfect hash resolves those that are whole tokens; the others are
+A text is cut into pre-tokens. A minimal perfect hash resolves those that are whole tokens; the others are
 merged from their bytes, which are kept as a linked list with a heap of the possible merges.
 """
 
 import base64
 import heapq
 import os
+from array import array
 from collections.abc import Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import column, lists, offsets, per_text
+from hazeline.llm.frames import column, lists, per_text
 from hazeline.llm.perfect_hash import PerfectHash
-
-# The split pattern that the rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from hazeline.llm.pretokens import pretokens
 
 # A worker remembers the merges of this many pre-tokens of up to this many bytes, about 100 MB at most.
 _REMEMBERED, _REMEMBERED_BYTES = 500_000, 32
@@ -67,21 +64,20 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 class BytePairCodec:
     """A vocabulary in which a token's rank is also its id. Special tokens are ordinary text."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
         tokens = {rank: token for token, rank in ranks.items()}
         if len(tokens) < len(ranks) or min(tokens) < 0 or max(tokens) > _MAX_TOKEN_ID:
             raise ValueError(f"Ranks must differ and lie between 0 and {_MAX_TOKEN_ID}.")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
         self._whole_tokens = PerfectHash(list(ranks))
         self._ids = np.fromiter(ranks.values(), np.int32)
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-        self._merged: dict[bytes, tuple[int, ...]] = {}
+        self._merged: dict[bytes, bytes] = {}
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        tokens = tuple(merge_bytes(piece, self._ranks))
+    def _merge(self, piece: bytes) -> bytes:
+        tokens = array("i", merge_bytes(piece, self._ranks)).tobytes()
         if len(piece) <= _REMEMBERED_BYTES:
             if len(self._merged) >= _REMEMBERED:
                 self._merged.clear()
@@ -90,21 +86,20 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each different pre-token of the texts is resolved once."""
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        different = pieces.dictionary.cast(pa.large_binary())
-        entries = self._whole_tokens.find(different)
+        pieces, text_starts = pretokens(texts)
+        pieces = pieces.dictionary_encode()
+        entries = self._whole_tokens.find(pieces.dictionary)
         misses = np.flatnonzero(entries < 0)
         remembered = self._merged.get
-        merged = [remembered(piece) or self._merge(piece) for piece in different.take(misses).to_numpy(False)]
+        merged = [remembered(piece) or self._merge(piece) for piece in pieces.dictionary.take(misses).to_numpy(False)]
         # One table holds the whole tokens, then the merged pre-tokens.
         entries[misses] = len(self._ids) + np.arange(len(misses))
         table = lists(
-            np.concatenate([self._ids, np.fromiter(chain.from_iterable(merged), np.int32)]),
-            np.concatenate([np.ones_like(self._ids), np.fromiter(map(len, merged), np.int32)]),
+            np.concatenate([self._ids, np.frombuffer(b"".join(merged), np.int32)]),
+            np.concatenate([np.ones_like(self._ids), np.fromiter(map(len, merged), np.int32) // self._ids.itemsize]),
         )
         tokens = table.take(entries[pieces.indices.to_numpy()])
-        return pa.ListArray.from_arrays(tokens.offsets.take(offsets([len(text) for text in split])), tokens.values)
+        return pa.ListArray.from_arrays(tokens.offsets.take(text_starts), tokens.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but a token's id."""
