@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _SERIAL_NUMBER = re.compile(r"(?<=\.)(.*)[-_]\d{3,}$|(?<=#)(.*)[-_]\d+$")
 _NAME_WORD = re.compile("[a-z0-9]+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none")
 
 
@@ -86,7 +88,7 @@ class Page:
         self._pieces: list[str] = []
         self._linked, self._muted, self._has_headline = 0, False, False
         parts = _MARKUP.split(html)
-        self._add_text(parts[0].lstrip("﻿"))
+        self._add_text(parts[0].lstrip("\ufeff"))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if closing:
                 self._close(tag.lower())
@@ -100,7 +102,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             if self._open_tags["a"]:
                 self._linked += len(self._pieces[-1])
 
