@@ -136,7 +136,7 @@ class TextCnn:
         self.filters *= self._reach
         self.weights[first_filters], self.bias[0] = 6 / len(settings.widths), -2
 
-    def gradients(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], tuple]:
+    def _gradients(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], tuple]:
         """The mean log loss's gradients by filters, filter biases, weights and bias, and by the embedding rows used."""
         peak_rows, peak_windows = [], []
         for rows in examples:
@@ -160,7 +160,7 @@ class TextCnn:
         means, squares = ([np.zeros(values.shape) for values in dense] for _ in range(2))
         for step in range(1, settings.steps + 1):
             batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-            gradients, (rows, by_vector) = self.gradients([examples[index] for index in batch], labels[batch])
+            gradients, (rows, by_vector) = self._gradients([examples[index] for index in batch], labels[batch])
             for values, gradient, mean, square in zip(dense, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)

@@ -30,7 +30,7 @@ class SampleBounds:
     bytes_per_label: int = 16 << 20
 
 
-def _training_sample(texts: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
+def training_sample(texts: DataFrame, labels: DataFrame, bounds: SampleBounds) -> pa.Table:
     """``text`` and ``label`` of the sample, in a fixed order. Copies of a text count once."""
     known = labels.join(texts.select("id"), "id", "left_semi")
     negative, positive = (
@@ -58,7 +58,7 @@ def fit_toxicity(
     If one label doesn't occur, every text gets the smoothed share of ones, which is a half without any labels.
     """
     texts = docs.select(column(id_column).alias("id"), whole_text(text_column).alias("text"))
-    sample = _training_sample(texts, binary_labels(labels, id_column, label_column), bounds)
+    sample = training_sample(texts, binary_labels(labels, id_column, label_column), bounds)
     return TextCnn.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
 
 
