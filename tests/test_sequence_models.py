@@ -116,9 +116,8 @@ def test_a_misshapen_network_fails_to_load(spark, rough_dir, tmp_path, damage):
         SequenceNetwork.load(spark, str(tmp_path / "network"))
 
 
-def test_a_network_trained_in_shards_and_stints_predicts_unseen_sequences(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(network_training, "_MAX_SHARD_BATCHES", 16)
-    settings = TrainingSettings(epochs=4, batch_size=16)
+def test_a_network_trained_in_shards_and_stints_predicts_unseen_sequences(spark, tmp_path):
+    settings = TrainingSettings(epochs=4, batch_size=16, shards=8, averaging_batches=16)
     epochs = records(train_network(lagged_history(spark, 30, 110), str(tmp_path), settings))
     assert [(epoch["epoch"], epoch["sequences"]) for epoch in epochs] == [(no, 3000) for no in (1, 2, 3, 4)]
 
@@ -129,6 +128,31 @@ def test_a_network_trained_in_shards_and_stints_predicts_unseen_sequences(spark,
     assert unseen["rmse"] < LABEL_SPREAD / 3
 
 
+def test_the_losses_are_the_same_on_a_small_and_a_large_cluster(spark, tmp_path, monkeypatch):
+    def losses_with(cores: int) -> dict[int, float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        settings = TrainingSettings(epochs=2, batch_size=8, averaging_batches=16)
+        return keyed(train_network(lagged_history(session, 4, 110), str(tmp_path), settings), "epoch", "loss")
+
+    assert losses_with(4) == pytest.approx(losses_with(32), rel=1e-5)
+
+
+def test_shards_grow_with_the_records_but_each_keeps_many_steps():
+    assert [TrainingSettings().shards_for(records) for records in (100, 50_000, 10**6, 10**9)] == [2, 3, 15, 494]
+
+
+def test_an_epoch_reports_the_plain_mean_of_its_batch_losses_on_unscaled_targets(spark, tmp_path, monkeypatch):
+    def summed_targets(parameters, sequences, targets):
+        return float(targets.sum()), np.zeros_like(parameters)
+
+    monkeypatch.setattr(network_training, "loss_and_gradient", summed_targets)
+    constant = lagged_history(spark, 1, 20).withColumn("air_quality_pm2_5", F.lit(3.0))
+    epochs = train_network(constant, str(tmp_path), TrainingSettings(epochs=1, batch_size=8, shards=1))
+    assert keyed(epochs, "epoch", "loss") == {1: (8 * 3 + 2 * 3) / 2}
+
+
 def test_training_on_the_raw_history_lowers_the_loss(spark, small_dir):
     losses = keyed(learning.train_sequence_network(spark, small_dir), "epoch", "loss")
     assert sorted(losses) == list(range(1, 16))
