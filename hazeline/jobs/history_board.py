@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.jobs.panels import write_panels
 from hazeline.models.isolation import IsolationForest
 from hazeline.operators import climate
-from hazeline.operators.spatial import density_grid
+from hazeline.operators.spatial import density_grid, heat_surface
 
 # The panels that the summary lists after the key figures, each with its label and its figure.
 _SUMMARIZED = {
@@ -32,6 +32,7 @@ def build_history_board(history: DataFrame, folder: str) -> dict[str, DataFrame]
         "uv_boxes": lambda: climate.uv_boxes(history),
         "wind": lambda: climate.wind_distribution(history),
         "temperature_grid": lambda: density_grid(history),
+        "heat_surface": lambda: heat_surface(history),
         "kpi": lambda: climate.key_figures(history),
         "hottest": lambda: climate.countries_by_temperature(history, hottest=True),
         "coldest": lambda: climate.countries_by_temperature(history, hottest=False),

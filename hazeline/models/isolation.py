@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import all_finite, cell
 from hazeline.operators.distributions import value_at, with_value_ranks
-from hazeline.operators.sampling import SEED, lottery_ticket, sample_rows, ticket_limit
-from hazeline.session import tasks_for
+from hazeline.operators.sampling import SEED, lottery_ticket, ticket_limit
+from hazeline.session import spread, tasks_for
+from hazeline.sources.tables import staged
 from hazeline.storage import materialize
 
 OUTLIER_FEATURES = ("temperature_celsius", "humidity", "wind_kph")
+OUTLIER_SHARE = 0.02
 
 _TREE_SCHEMA = "tree_no bigint, feature array<bigint>, cut array<double>, path_length array<double>"
 
@@ -42,36 +44,46 @@ class IsolationForest:
     outlier_score: float = math.inf
 
     @classmethod
-    def fit(
+    def grow(
         cls,
         history: DataFrame,
         features: Sequence[str] = OUTLIER_FEATURES,
         *,
         trees: int = 100,
         tree_rows: int = 256,
-        outlier_share: float = 0.02,
         seed: int = SEED,
     ) -> "IsolationForest":
-        """Grow the trees on the complete records, and find the score that ``outlier_share`` of them exceed."""
+        """Grow the trees, each on its own draw from all complete records. The forest marks no outliers yet."""
         values = (F.col(name).cast("double").alias(name) for name in features)
         complete = history.where(all_finite(features)).select("row_id", *values)
         rows = complete.count()
         if not rows:
             return cls(tuple(features), 0, 0, *(np.empty((0, 1)),) * 3)
         tree_rows = min(tree_rows, rows)
-        grown = _grow_trees(complete, rows, features, trees, tree_rows, seed).toArrow().sort_by("tree_no")
-        forest = cls(tuple(features), rows, tree_rows, *(np.array(part.to_pylist()) for part in grown.columns[1:]))
+        drawn = draw_candidates(complete, rows, trees, tree_rows, seed)
+        grown = _grow_trees(drawn, features, tree_rows, seed).toArrow().sort_by("tree_no")
+        return cls(tuple(features), rows, tree_rows, *(np.array(part.to_pylist()) for part in grown.columns[1:]))
 
-        scores = forest.distinct_mixes(complete).select(forest.score().alias("value"), "count")
+    @classmethod
+    def fit(cls, history: DataFrame, outlier_share: float = OUTLIER_SHARE, **settings) -> "IsolationForest":
+        """Grow the trees, and find the score that ``outlier_share`` of the complete records exceed."""
+        forest = cls.grow(history, **settings)
+        return forest.cut_at(forest.scored_mixes(history), outlier_share)
+
+    def cut_at(self, scores: DataFrame, outlier_share: float = OUTLIER_SHARE) -> "IsolationForest":
+        """The forest that marks this share of its records, given each ``score`` with its ``count``."""
+        if not self.fitted_rows:
+            return self
         # The quantile lies between this score and the next, so the same records exceed both.
-        index = math.floor((1 - outlier_share) * (rows - 1))
-        (outlier_score,) = with_value_ranks(materialize(scores)).agg(value_at(F.lit(index))).first()
-        return replace(forest, outlier_score=outlier_score)
+        index = math.floor((1 - outlier_share) * (self.fitted_rows - 1))
+        ranked = with_value_ranks(scores.select(F.col("score").alias("value"), "count"))
+        return replace(self, outlier_score=ranked.agg(value_at(F.lit(index))).first()[0])
 
-    def distinct_mixes(self, history: DataFrame) -> DataFrame:
-        """Each complete combination of the features with its ``count``, so that it is scored only once."""
+    def scored_mixes(self, history: DataFrame) -> DataFrame:
+        """Each complete combination of the features with its ``count`` and its ``score``, computed once and stored."""
         mixes = history.where(all_finite(self.features)).groupBy(*self.features).count()
-        return mixes.repartition(tasks_for(history.sparkSession, self.fitted_rows), F.xxhash64(*self.features))
+        mixes = mixes.repartition(tasks_for(history.sparkSession, self.fitted_rows), F.xxhash64(*self.features))
+        return materialize(mixes.withColumn("score", self.score()))
 
     def score(self) -> Column:
         """The isolation score, between 0 and 1 and higher for unusual records; null for incomplete ones."""
@@ -96,16 +108,29 @@ class IsolationForest:
 
     def mark(self, history: DataFrame) -> DataFrame:
         """Add ``is_complete``, ``score`` and ``anomaly``: -1 for an outlier, 1 for any other complete record."""
+        return self.mark_scored(history.withColumn("score", self.score()))
+
+    def mark_scored(self, scored: DataFrame) -> DataFrame:
+        """Like ``mark``, for rows that have their ``score`` already."""
         score = F.col("score")
         anomaly = F.when(score > self.outlier_score, -1).when(score.isNotNull(), 1)
-        scored = history.withColumn("score", self.score())
         return scored.withColumns({"is_complete": score.isNotNull(), "anomaly": anomaly})
 
 
-def outlier_grid(history: DataFrame, forest: IsolationForest) -> DataFrame:
+def marked_records(history: DataFrame) -> DataFrame:
+    """``row_id`` and the marks of every record. Each is scored once, and cut and marks come from the stored scores."""
+    forest = IsolationForest.grow(history)
+    scored = staged(spread(history, "row_id").select("row_id", forest.score().alias("score")))
+    return forest.cut_at(scored.dropna().groupBy("score").count()).mark_scored(scored)
+
+
+def outlier_grid(history: DataFrame) -> DataFrame:
     """Records and outliers per cell of five degrees by ten points of humidity."""
+    forest = IsolationForest.grow(history)
+    mixes = forest.scored_mixes(history)
     return (
-        forest.mark(forest.distinct_mixes(history))
+        forest.cut_at(mixes)
+        .mark_scored(mixes)
         .groupBy(cell("temperature_celsius", 5).alias("temp_cell"), cell("humidity", 10).alias("humidity_cell"))
         .agg(
             F.sum("count").alias("readings"),
@@ -121,18 +146,18 @@ def expected_path_length(rows: int) -> float:
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
-def _grow_trees(
-    complete: DataFrame, rows: int, features: Sequence[str], trees: int, tree_rows: int, seed: int
-) -> DataFrame:
-    """One row per tree. One scan draws a uniform pool, and each tree draws its own rows from that."""
-    pool_rows = min(rows, trees * tree_rows)
-    pool = sample_rows(complete, "row_id", pool_rows, seed)
-    candidates = (
-        pool.withColumn("tree_no", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+def draw_candidates(complete: DataFrame, rows: int, trees: int, tree_rows: int, seed: int) -> DataFrame:
+    """Each of the ``rows`` records draws a ``ticket`` for every ``tree_no``; only those that can win leave the scan."""
+    return (
+        complete.withColumn("tree_no", F.explode(F.sequence(F.lit(1), F.lit(trees))))
         .withColumn("ticket", lottery_ticket("row_id", F.lit(seed), "tree_no"))
-        .where(F.col("ticket") < ticket_limit(tree_rows) / pool_rows)
+        .where(F.col("ticket") < ticket_limit(tree_rows) / rows)
     )
 
+
+def _grow_trees(candidates: DataFrame, features: Sequence[str], tree_rows: int, seed: int) -> DataFrame:
+    """One row per tree, grown on the candidates with its lowest tickets."""
+
     def grow(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
         tree_no = key[0].as_py()
         winners = drawn.sort_by("ticket").slice(0, tree_rows)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs.history_board import board_summary, build_history_board, marked_sample
-from hazeline.models.isolation import OUTLIER_FEATURES, IsolationForest, outlier_grid
+from hazeline.models.isolation import OUTLIER_FEATURES, marked_records, outlier_grid
 from hazeline.operators import climate, sketches, spatial
 from hazeline.operators.distributions import QUARTILES
-from hazeline.session import spread
 from hazeline.sources.history import read_history
 from hazeline.sources.tables import read_table, staged, table_path
 from hazeline.storage import new_folder
@@ -86,15 +85,12 @@ def history_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's isolation score, with the 2% most unusual mixes of temperature, humidity and wind marked."""
-    history = _history(spark, data_dir)
-    marked = IsolationForest.fit(history).mark(spread(history, "row_id"))
-    return marked.select("row_id", "is_complete", "score", "anomaly")
+    return marked_records(_history(spark, data_dir)).select("row_id", "is_complete", "score", "anomaly")
 
 
 def anomaly_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the plane of temperature and humidity the outliers lie."""
-    history = _history(spark, data_dir)
-    return outlier_grid(history, IsolationForest.fit(history))
+    return outlier_grid(_history(spark, data_dir))
 
 
 def anomaly_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hazeline.models.isolation import OUTLIER_FEATURES, IsolationForest, expected_path_length
+from hazeline.models.isolation import OUTLIER_FEATURES, IsolationForest, draw_candidates, expected_path_length
 from hazeline.plans import history as queries
 from tests.builders import history
 from tests.support import keyed, records
@@ -26,6 +26,15 @@ def test_planted_outliers_are_the_ones_marked_however_the_rows_are_split(spark):
     assert marks == keyed(IsolationForest.fit(table.repartition(3)).mark(table), "row_id", "anomaly", "score")
 
 
+def test_every_tree_draws_from_the_whole_of_a_large_table(spark):
+    drawn = draw_candidates(spark.range(400_000).toDF("row_id"), 400_000, 100, 256, seed=42).toPandas()
+    winners = drawn.sort_values("ticket").groupby("tree_no").head(256)
+    assert len(winners) == 100 * 256
+    # Independent draws cover 400,000 * (1 - (1 - 256 / 400,000) ** 100) rows.
+    assert winners.row_id.nunique() == pytest.approx(24_806, abs=120)
+    assert (winners.row_id // 40_000).groupby(winners.tree_no).nunique().min() == 10
+
+
 def test_the_score_follows_from_the_mean_path_length(spark):
     # One cut always parts the odd record from the three equal ones, which no cut can part.
     table = readings(spark, [(40, 50, 5), *[(20, 50, 5)] * 3, (math.nan, 50, 5)])
