@@ -1,28 +1,48 @@
 """Strict parsing of text that is meant to be exactly one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazeline.schemas import Layout, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+# Like the boundary of a multipart message, this name is random so that no payload can imitate it.
+_BOUNDARY = f"b{secrets.token_hex(8)}"
 
 
 def parse_object(text: Column, layout: Layout) -> Column:
-    """Parse ``text`` into a struct whose ``fields`` follow the layout; ``is_clean`` tells how it went.
+    """Parse ``text`` by the layout, for ``fields_of`` and ``is_clean``.
 
-    ``from_json`` stops after the first value, so the text is wrapped in an outer object whose last field
-    is reached only if nothing trails it.
+    ``from_json`` stops after the first value and ignores what trails it. So the text is put into a list ahead of a
+    marker, which is that list's second entry only if the text is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"closed":true}'))
-    return F.from_json(wrapped, f"fields struct<{ddl(layout)}>, closed boolean, error string", _STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_BOUNDARY}":['), text, F.lit(f',{{"{_BOUNDARY}":true}}]}}'))
+    entry = ddl({**layout, _BOUNDARY: "boolean"})
+    return F.from_json(wrapped, f"{_BOUNDARY} array<struct<{entry}>>, error string", _STRICT_JSON)
+
+
+def fields_of(parsed: Column) -> Column:
+    """The struct of the fields that ``parse_object`` could read."""
+    return F.get(parsed[_BOUNDARY], 0)
 
 
 def is_clean(parsed: Column) -> Column:
     """Whether ``parse_object`` found one whole object in which every declared field had its type."""
-    return parsed["fields"].isNotNull() & parsed["closed"].isNotNull() & parsed["error"].isNull()
+    marker = F.get(parsed[_BOUNDARY], 1)[_BOUNDARY]
+    return fields_of(parsed).isNotNull() & marker.isNotNull() & parsed["error"].isNull()
+
+
+def with_marked_strings(text: Column) -> Column:
+    """JSON text in which strings that are a field's value, or first in a list, begin with one more space.
+
+    A field that is read as text loses its quotes, so only this mark tells ``"3"`` from ``3``. Where the pattern
+    meets the end of a string instead, the space falls between two tokens and changes nothing.
+    """
+    return F.regexp_replace(text, r'([:\[]\s*+")', "$1 ")
 
 
-def json_string(variant: Column) -> Column:
-    """The text of a variant that is a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
+def marked_string(value: Column) -> Column:
+    """What a value of ``with_marked_strings`` was before, if it is a JSON string; null for any other value."""
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))

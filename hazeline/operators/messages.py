@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import finite
 from hazeline.functions.once import computed_once
-from hazeline.functions.payloads import is_clean, json_string, parse_object
+from hazeline.functions.payloads import fields_of, is_clean, marked_string, parse_object, with_marked_strings
 from hazeline.functions.times import parse_instant
 from hazeline.schemas import LIVE_FEATURES, MESSAGE_V2, MESSAGE_V3, READINGS, Layout
 
 MESSAGE_CLASSES = ("malformed", "incomplete", "mistyped", "usable")
 
 _FREE_TEXT = ("city", "weather")
-# How JSON values other than strings begin.
-_OTHER_JSON = r"^(?:[-\d\[{]|true|false|NaN|Infinity)"
+# How JSON values other than strings begin when read as text. A number beyond the doubles gets quotes.
+_OTHER_JSON = r'^(?:[-\d\[{"]|true|false|NaN|Infinity)'
 
 
 def decode(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -32,14 +32,14 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     typed, loose = F.col("_typed"), F.col("_loose")
-    second_look = parse_object(F.when(~is_clean(typed), text), dict.fromkeys(layout, "string"))
+    second_look = parse_object(F.when(~is_clean(typed), with_marked_strings(text)), dict.fromkeys(layout, "string"))
     given = ((typed[name].isNotNull() | loose[name].isNotNull()).alias(name) for name in layout)
     parsed = (
         messages.drop(*layout)
         .select("*", computed_once(_typed=parse_object(text, layout)))
         .select("*", computed_once(_fits=is_clean(typed), _loose=second_look))
         .withColumn("is_object", F.col("_fits") | is_clean(loose))
-        .withColumns({"_typed": F.when(F.col("is_object"), typed["fields"]), "_loose": loose["fields"]})
+        .withColumns({"_typed": F.when(F.col("is_object"), fields_of(typed)), "_loose": fields_of(loose)})
         .withColumn("given", F.struct(*given))
     )
 
@@ -48,7 +48,8 @@ def decode(messages: DataFrame, layout: Layout) -> DataFrame:
         values[name] = finite(typed[name]) if sql_type == "double" else typed[name]
         if sql_type in ("double", "int"):
             # Of a repeated field the last counts, but the typed parse keeps the last that fitted.
-            values[name] = F.when(F.col("_fits") | (loose[name].try_cast(sql_type) == typed[name]), values[name])
+            is_last = ~loose[name].startswith(" ") & (loose[name].try_cast(sql_type) == typed[name])
+            values[name] = F.when(F.col("_fits") | is_last, values[name])
     if "timestamp" in layout:
         values["event_time"] = parse_instant(typed["timestamp"])
     return parsed.select("*", computed_once(**values)).drop("_typed", "_fits", "_loose")
@@ -80,15 +81,17 @@ def model_ready_events(messages: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def validate(messages: DataFrame, layout: Layout = MESSAGE_V3) -> DataFrame:
+def validate(messages: DataFrame, layout: Layout = MESSAGE_V3, optional: Sequence[str] = ()) -> DataFrame:
     """Decode messages and add why each is rejected; ``reason`` is null for a good one.
 
     The reason is ``malformed``, or ``missing`` or ``invalid`` with the first failing field as ``bad_field``.
+    The ``optional`` fields are decoded but not checked.
     """
     first_fault = F.coalesce(
         *(
             F.when(F.col(column).isNull(), F.struct(F.lit(name).alias("field"), F.col("given")[name].alias("given")))
             for name, column in zip(layout, event_columns(layout))
+            if name not in optional
         )
     )
     fault = F.col("_fault")
@@ -104,10 +107,10 @@ def validate(messages: DataFrame, layout: Layout = MESSAGE_V3) -> DataFrame:
 def _without_false_text(decoded: DataFrame) -> DataFrame:
     """Make a free-text field null if it only holds the JSON text of a number, a boolean, a list or an object."""
     is_doubtful = reduce(or_, (F.col(name).rlike(_OTHER_JSON) for name in _FREE_TEXT))
-    as_sent = parse_object(F.when(is_doubtful, F.col("payload").cast("string")), dict.fromkeys(_FREE_TEXT, "variant"))
-    sent = F.col("_sent")
-    texts = {name: F.when(sent.isNull(), F.col(name)).otherwise(json_string(sent[name])) for name in _FREE_TEXT}
-    return decoded.select("*", computed_once(_sent=as_sent["fields"])).withColumns(texts).drop("_sent")
+    marked = F.when(is_doubtful, with_marked_strings(F.col("payload").cast("string")))
+    as_sent, sent = fields_of(parse_object(marked, dict.fromkeys(_FREE_TEXT, "string"))), F.col("_sent")
+    texts = {name: F.when(sent.isNull(), F.col(name)).otherwise(marked_string(sent[name])) for name in _FREE_TEXT}
+    return decoded.select("*", computed_once(_sent=as_sent)).withColumns(texts).drop("_sent")
 
 
 def _message_class(needed: Sequence[str]) -> Column:
