@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob pattern, relative to that folder."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
+def move_all(spark: SparkSession, source: str, target: str, files: Iterable[str]) -> None:
+    """Move files, given relative to the folder ``source``, to the same places within ``target``."""
+    for file in files:
+        make_folder(spark, f"{target}/{file}".rpartition("/")[0])
+        move(spark, f"{source}/{file}", f"{target}/{file}")
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """How the file at a URI begins."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    stream = location.getFileSystem(spark._jsc.hadoopConfiguration()).open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies in the source, since replacing it would damage the source."""
     first, second = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, target))

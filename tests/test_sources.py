@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from hazeline.operators.sampling import sample_rows
 from hazeline.schemas import HISTORY_CSV, LAKE
 from hazeline.sources.history import infer_column_types, read_history, records_from_files
 from hazeline.sources.lake import read_lake
 from hazeline.sources.tables import read_table, replace_table, table_path
 from hazeline.storage import materialize, new_folder, require_apart, shared_folder
 from tests.builders import START, events, table
-from tests.support import assert_same_rows, keyed, records
+from tests.support import assert_same_rows, keyed, records, setting
 
 
 def csv_file(folder, *lines: str) -> str:
@@ -31,20 +32,50 @@ def test_csv_files_and_their_lines_give_the_same_history(spark, rough_dir, tmp_p
     assert_same_rows(from_files.drop("row_id"), from_lines.drop("row_id"))
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path):
-    path = csv_file(tmp_path, "moon,air_quality_PM2.5,country", 'full,7.5," A, ""B"" "', "new,high,C,extra", "", "new")
-    found = keyed(read_history(spark, path), "country", "air_quality_pm2_5", "humidity")
-    assert found == {' A, "B" ': (7.5, None), "C": (None, None), None: (None, None)}
+def test_sixteen_columns_are_read_by_position_whatever_their_names(spark, tmp_path):
+    record = '" A, ""B"" "' + "," * 14 + "7.5,laser"
+    for header in ("\ufeff" + ",".join(HISTORY_CSV), ",".join(f"c{no}" for no in range(16))):
+        found = read_history(spark, csv_file(tmp_path, header, record))
+        assert keyed(found, "country", "air_quality_pm2_5", "sensor_kind") == {' A, "B" ': (7.5, "laser")}
 
 
-def test_no_csv_line_fails_the_read(spark, tmp_path):
+def test_any_other_layout_must_name_the_needed_columns(spark, tmp_path):
+    names = ["moon", "tide", *list(HISTORY_CSV)[-2::-1]]
+    found = read_history(spark, csv_file(tmp_path, ",".join(names), "full,low,7.5" + "," * 14 + "C"))
+    assert keyed(found, "country", "air_quality_pm2_5", "sensor_kind") == {"C": (7.5, None)}
+    with pytest.raises(ValueError, match="lacks location_name, latitude"):
+        read_history(spark, csv_file(tmp_path, "moon,air_quality_PM2.5,country", "full,7.5,C"))
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    csv_file(tmp_path, ",".join(HISTORY_CSV))
+    (tmp_path / "other.csv").write_text(",".join(reversed(HISTORY_CSV)))
+    with pytest.raises(ValueError, match="different headers"):
+        read_history(spark, str(tmp_path))
+
+
+def test_ids_and_so_samples_are_the_same_however_the_files_are_split(spark, tmp_path):
+    for name, numbers in (("a.csv", range(2, 401)), ("b.csv", range(402, 601))):
+        (tmp_path / name).write_text("\n".join([",".join(HISTORY_CSV), *(f"{no},somewhere" for no in numbers)]))
+    samples = []
+    for split_bytes in ("1m", "500"):
+        with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            history = read_history(spark, str(tmp_path))
+            assert keyed(history, "row_id", "country") == {no: str(no) for no in range(2, 601) if no != 401}
+            samples.append(set(keyed(sample_rows(history, "row_id", 50), "country")))
+    assert samples[0] == samples[1]
+
+
+@pytest.mark.parametrize("as_file", [True, False])
+def test_no_csv_line_fails_the_read(spark, tmp_path, as_file):
     lines = [",".join(HISTORY_CSV), '"open,1,2', 'a"b,"c"d,1', " ", "#x,y", "," * 30_000, "x" * 100_000, '""']
     rows = [{"line_no": no, "line_text": text} for no, text in enumerate(lines, start=1)]
-    path = table_path(tmp_path, "lines")
+    path = str(tmp_path / "lines")
     table(spark, {"line_id": "bigint", "line_no": "bigint", "line_text": "string"}, rows).write.parquet(path)
-    countries = keyed(read_history(spark, path), "row_id", "country")
+    history = read_history(spark, csv_file(tmp_path, *lines) if as_file else path)
+    countries = [row["country"] for row in records(history.orderBy("row_id"))]
     assert len(countries) == len(lines) - 1
-    assert [countries[no] for no in (3, 4, 5, 6, 7)] == [" ", "#x", None, "x" * 100_000, None]
+    assert countries[2:] == [" ", "#x", None, "x" * 100_000, None]
 
 
 def test_one_misfit_widens_an_inferred_type(spark, tmp_path):
