@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.labels import ANOMALY_VOLATILITY, is_anomalous
-from hazeline.functions.times import interval
+from hazeline.functions.times import interval, shifted
 from hazeline.operators.ordering import event_order, first_value
 
 WINDOW_LENGTH = timedelta(minutes=5)
 ALLOWED_LATENESS = timedelta(minutes=10)
 
+# A new stream's watermark stands at 1970 and would drop all earlier events, such as those of a reset clock. So windows
+# are cut on a clock that runs ahead by about this much, which is more than lies between the year 1 and 1970.
+_CLOCK_LEAD = timedelta(days=730_485)
+
 
 def summarize_windows(
     events: DataFrame,
@@ -25,10 +29,12 @@ def summarize_windows(
     On a stream, a window takes events until the newest event time is ``lateness`` past its end; then its
     state is released.
     """
+    lead = _CLOCK_LEAD // length * length
+    events = events.withColumn("_clock", shifted("event_time", lead))
     if events.isStreaming:
-        events = events.withWatermark("event_time", interval(lateness))
-    summary = events.groupBy(F.window("event_time", interval(length)), *keys).agg(*measures)
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+        events = events.withWatermark("_clock", interval(lateness))
+    summary = events.groupBy(F.window("_clock", interval(length)), *keys).agg(*measures)
+    bounds = (shifted(f"window.{bound}", -lead).alias(f"window_{bound}") for bound in ("start", "end"))
     return summary.select(*bounds, *summary.columns[1:])
 
 
