@@ -14,7 +14,7 @@ from hazeline.schemas import LAKE
 from hazeline.session import spread
 from hazeline.sources.lake import FILE_ROW, read_stored_lake, typed_events, with_event_date, write_dated
 from hazeline.sources.tables import read_output, replace_table
-from hazeline.storage import require_apart, require_replaceable
+from hazeline.storage import exists, require_apart, require_replaceable
 
 MERGED_LAKE = {
     "lake_version": "int",
@@ -27,17 +27,29 @@ MERGED_LAKE = {
 _MERGE_KEY = ["lake_version", "event_id"]
 
 
-def merge_lakes(spark: SparkSession, lakes: Mapping[int, str], table: str) -> DataFrame:
-    """Add to a dated table the events that it lacks from the lakes, given by version, and return it as read back."""
+def unmerged_events(spark: SparkSession, lakes: Mapping[int, str], table: str) -> DataFrame:
+    """The events of the lakes, given by version, that a merged table lacks.
+
+    Copies of an event share their date, so only the days that the lakes offer are read from the table.
+    """
     versions = (
         with_event_date(typed_events(read_stored_lake(spark, path)))
         .withColumn("lake_version", F.lit(version))
         .select(*MERGED_LAKE)
         for version, path in lakes.items()
     )
-    offered = reduce(DataFrame.unionByName, versions).dropDuplicates(_MERGE_KEY)
-    held = read_output(spark, table, MERGED_LAKE).where(F.col("lake_version").isin(list(lakes)))
-    write_dated(offered.join(held, _MERGE_KEY, "left_anti"), table, "append")
+    offered = reduce(DataFrame.unionByName, versions)
+    if not exists(spark, table):
+        return offered.dropDuplicates(_MERGE_KEY)
+    days = [day for (day,) in offered.select(F.unix_date("event_date")).distinct().collect()]
+    is_offered = F.unix_date("event_date").isin(days) | (F.col("event_date").isNull() & F.lit(None in days))
+    held = read_output(spark, table, MERGED_LAKE).where(is_offered & F.col("lake_version").isin(list(lakes)))
+    return offered.dropDuplicates(_MERGE_KEY).join(held, _MERGE_KEY, "left_anti")
+
+
+def merge_lakes(spark: SparkSession, lakes: Mapping[int, str], table: str) -> DataFrame:
+    """Add to a dated table the events that it lacks from the lakes, given by version, and return it as read back."""
+    write_dated(unmerged_events(spark, lakes, table), table, "append")
     return read_output(spark, table, MERGED_LAKE)
 
 

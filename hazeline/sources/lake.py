@@ -1,21 +1,36 @@
 """Lakes of scored events."""
 
+from threading import Event
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import finite, parse_decimal
 from hazeline.functions.times import parse_instant, utc_date
-from hazeline.schemas import LAKE, LAKE_NUMBERS
+from hazeline.schemas import LAKE, LAKE_NUMBERS, ddl
 from hazeline.sources.tables import small_table
 
 # A row's place in its file. It tells replayed copies apart, so that a long run of them can be split.
 FILE_ROW = "file_row"
+# In a lake that stores ``event_time`` as text, the instant that the text names.
+EVENT_INSTANT = "event_instant"
+# The files of a lake with a folder per UTC day.
+DAY_FILES = "event_date=*/[^_.]*"
 
 # A lake that doesn't exist, and one to which no file has been committed yet.
 _NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def _committed_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_WRITTEN:
+            raise
+        return None
+
+
 def read_stored_lake(spark: SparkSession, path: str) -> DataFrame:
     """A lake's rows with their values as stored, plus ``file_row``.
 
@@ -23,12 +38,8 @@ def read_stored_lake(spark: SparkSession, path: str) -> DataFrame:
     committed are ignored. A lake may call its time ``timestamp`` and its id ``message_id``; one without
     ids gets them from the rows' places in their files.
     """
-    try:
-        return _identified(spark.read.parquet(path))
-    except AnalysisException as error:
-        if error.getCondition() not in _NOTHING_WRITTEN:
-            raise
-        return small_table(spark, [], {**LAKE, FILE_ROW: "bigint"})
+    lake = _committed_rows(spark, path)
+    return small_table(spark, [], {**LAKE, FILE_ROW: "bigint"}) if lake is None else _identified(lake)
 
 
 def _identified(lake: DataFrame) -> DataFrame:
@@ -52,7 +63,9 @@ def typed_events(lake: DataFrame) -> DataFrame:
             converted[name] = parsers[sql_type](name)
         elif stored[name] != sql_type:
             converted[name] = F.col(name).try_cast(sql_type)
-    return lake.withColumns(converted)
+    if EVENT_INSTANT in stored:
+        converted["event_time"] = F.col(EVENT_INSTANT)
+    return lake.withColumns(converted).drop(EVENT_INSTANT)
 
 
 def finite_events(events: DataFrame) -> DataFrame:
@@ -65,9 +78,21 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     return finite_events(typed_events(read_stored_lake(spark, path)))
 
 
+def wait_for_lake(spark: SparkSession, path: str, stop: Event) -> bool:
+    """Wait until the lake has its first file or ``stop`` is set, and tell whether it has one."""
+    while _committed_rows(spark, path) is None:
+        if stop.wait(1):
+            return False
+    return True
+
+
 def stream_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_lake``, but as a stream of the folder's present and future files. It must have a first one."""
-    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+    """Like ``read_lake``, but as a stream of the folder's present and future files. See ``wait_for_lake``."""
+    layout = dict(spark.read.parquet(path).dtypes)
+    if "event_date" in layout:
+        # While all events are undated, the folders' names show no type.
+        layout["event_date"] = "date"
+    files = spark.readStream.schema(ddl(layout)).parquet(path)
     return finite_events(typed_events(_identified(files)))
 
 

@@ -4,6 +4,8 @@ A sink's ``every`` is its trigger interval. With ``DRAIN`` it processes what is
 """
 
 import logging
+import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.functions.times import interval
-from hazeline.sources.lake import with_event_date
-from hazeline.storage import exists
+from hazeline.schemas import ENVELOPE
+from hazeline.sources.lake import DAY_FILES, with_event_date
+from hazeline.sources.topics import FolderTopic, Topic
+from hazeline.storage import exists, find, move, move_all
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +32,7 @@ LAKE_PACE = timedelta(seconds=10)
 REPORT_PACE = timedelta(seconds=15)
 
 _LOGGED_ROWS = 20
+_ROWS_PER_FILE = 2_000_000
 _SECTION = "section"
 
 
@@ -76,25 +81,43 @@ def for_filled_batches(
     return for_every_batch(stream, handle_cached, checkpoint, every, mode)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> str:
-    """Write a batch's rows to its own folder under ``path``, and return that folder.
+def write_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> str:
+    """Commit a batch's rows as one folder under ``path``, with subfolders by the given columns, and return that.
 
-    A replay replaces an unfinished folder but leaves a finished one alone, so that a job which follows ``path``
-    doesn't get the rows again. The folder is also named after the stream, so a new checkpoint replaces nothing.
+    The rows are written under a name that readers skip, and a rename commits them. A replay leaves a committed
+    folder alone, so that a job which follows ``path`` doesn't get the rows again. The folder is also named after
+    the stream, so the batches of a new checkpoint aren't taken for replays.
     """
-    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    folder = f"{path}/batch={stream_id}-{batch_id}"
-    if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(folder)
+    spark = rows.sparkSession
+    folder = f"{path}/batch={spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+    if not exists(spark, folder):
+        unfinished = f"{path}/_unfinished-{uuid.uuid4().hex}"
+        rows.write.parquet(unfinished, partitionBy=list(folders) or None)
+        move(spark, unfinished, folder)
     return folder
 
 
-def write_and_log_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch, and log its number and first rows as they were stored."""
-    folder = write_batch(rows, path, batch_id)
-    if log.isEnabledFor(logging.INFO):
-        first_rows = rows.sparkSession.read.schema(rows.schema).parquet(folder).head(_LOGGED_ROWS)
-        log.info("Batch %d:\n%s", batch_id, "\n".join(str(row.asDict()) for row in first_rows))
+def publish_batch(messages: DataFrame, topic: Topic, batch_id: int) -> None:
+    """Publish a batch: exactly once to a folder, and at least once to Kafka."""
+    if isinstance(topic, FolderTopic):
+        write_batch(messages.select(*ENVELOPE), topic.path, batch_id)
+    else:
+        topic.publish(messages)
+
+
+def add_batch_to_lake(events: DataFrame, lake: str, batch_id: int, rows: int) -> None:
+    """Add about so many events to the lake's day folders, and log the batch's number and first rows as stored.
+
+    The batch is committed out of the readers' sight, and then its files move in. A replay moves those that are left.
+    """
+    spark, dated = events.sparkSession, with_event_date(events)
+    sized = dated.repartition(math.ceil(rows / _ROWS_PER_FILE), events.columns[0])
+    committed = write_batch(sized, f"{lake}/_batches", batch_id, "event_date")
+    files = find(spark, committed, DAY_FILES)
+    move_all(spark, committed, lake, files)
+    if files and log.isEnabledFor(logging.INFO):
+        stored = spark.read.schema(events.schema).parquet(*(f"{lake}/{file}" for file in files))
+        log.info("Batch %d:\n%s", batch_id, "\n".join(str(row.asDict()) for row in stored.head(_LOGGED_ROWS)))
 
 
 def report_changes(summary: DataFrame, path: str | None, checkpoint: str, every: Pace = REPORT_PACE) -> StreamingQuery:
