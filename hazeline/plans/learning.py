@@ -11,7 +11,7 @@ from hazeline.models.network import SequenceNetwork
 from hazeline.models.scaler import Scaler, feature_shift
 from hazeline.models.sequence_regressor import SequenceRegressor
 from hazeline.models.trees import NoTrainingData, fit_boosted, load_model
-from hazeline.operators.features import boosted_training_table, complete_records, forest_training_table
+from hazeline.operators.features import boosted_training_table, complete_records
 from hazeline.operators.sequences import labelled_sequences, lake_buffers, sequences_per_location
 from hazeline.schemas import HISTORY_FEATURES
 from hazeline.sources.history import read_history
@@ -71,27 +71,25 @@ def live_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_shift(typed_events(read_stored_lake(spark, table_path(data_dir, "lake_v3"))), scaler)
 
 
-def _fitted_values(
-    history: DataFrame, train: Callable[[DataFrame, str], None], training_table: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _fitted_values(history: DataFrame, train: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Train and save a tree model, and apply it, as loaded back, to its own training table."""
     path = new_folder(history.sparkSession, "model")
     try:
-        train(history, path)
+        table = train(history, path)
     except NoTrainingData:
         return small_table(history.sparkSession, [], _FITTED_VALUES)
-    fitted = load_model(path).transform(training_table(history))
+    fitted = load_model(path).transform(table)
     return fitted.withColumnRenamed("row_id", "line_id").select(*_FITTED_VALUES)
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the random forest on the raw CSV, save it, and return its prediction for every training record."""
-    return _fitted_values(_raw_history(spark, data_dir), training.train_forest, forest_training_table)
+    return _fitted_values(_raw_history(spark, data_dir), training.train_forest)
 
 
 def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted trees on the raw CSV, save them, and return their prediction for every training record."""
-    return _fitted_values(_raw_history(spark, data_dir), training.train_boosted, boosted_training_table)
+    return _fitted_values(_raw_history(spark, data_dir), training.train_boosted)
 
 
 def train_sequence_network(spark: SparkSession, data_dir: str) -> DataFrame:
