@@ -1,11 +1,13 @@
 """The commands that run once over stored data."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.cli.commands import WIND_FACTOR, Command, command, optional, required, seconds, stop_request
 from hazeline.jobs import lakes, training
+from hazeline.jobs.archive import archive_old_days
 from hazeline.jobs.flow import FlowLocations, run_flow
 from hazeline.jobs.history_board import board_summary, build_history_board
 from hazeline.jobs.live_board import refresh_basic_board, refresh_volatility_board
@@ -26,17 +28,18 @@ from hazeline.storage import require_apart
 
 COMMANDS: list[Command] = []
 
-_HISTORY = required("--history", "CSV file or folder, or a table whose path ends in .parquet")
+_HISTORY = required("--history", "CSV file or folder, or a Parquet table")
 _LAKE = required("--lake", "folder of scored events")
 _TARGET = required("--target", "output folder; an earlier output is replaced")
 _MODEL_NO = optional("--model-no", "number that the model stamps on every row it scores", type=int)
 _BOARD = required("--board", "folder for the panels; earlier ones are replaced")
 
-_SHOWN_ROWS = 100
+_PREVIEW_ROWS, _ALL_ROWS = 100, 2**30
 
 
 def _show(report: DataFrame) -> None:
-    report.show(_SHOWN_ROWS, truncate=False)
+    """Print all of a report whose length doesn't depend on the data's size."""
+    report.show(_ALL_ROWS, truncate=False)
 
 
 @command(
@@ -92,16 +95,18 @@ def train_boosted(spark: SparkSession, args: Namespace) -> None:
     _HISTORY,
     required("--artifacts", "folder for the network and the scaler; older ones are replaced"),
     optional("--epochs", "passes over the sequences", type=int, default=TrainingSettings.epochs),
+    optional("--shards", "tasks that train side by side; by default they follow from the number of records", type=int),
 )
 def train_network(spark: SparkSession, args: Namespace) -> None:
     """Train the version 3 model, a recurrent network on ten readings."""
-    _show(training.train_network(read_history(spark, args.history), args.artifacts, TrainingSettings(args.epochs)))
+    settings = TrainingSettings(args.epochs, shards=args.shards)
+    _show(training.train_network(read_history(spark, args.history), args.artifacts, settings))
 
 
 @command(COMMANDS, _HISTORY)
 def compare_models(spark: SparkSession, args: Namespace) -> None:
     """Compare forest and boosted trees on the history's last 60 days."""
-    _show(compare_tree_models(read_history(spark, args.history)))
+    _show(compare_tree_models(staged(read_history(spark, args.history))))
 
 
 @command(COMMANDS, _HISTORY, required("--model", "saved network"), _TARGET)
@@ -155,10 +160,26 @@ def merge_lake(spark: SparkSession, args: Namespace) -> None:
     lakes.merge_lakes(spark, {args.version: args.lake}, args.table)
 
 
-@command(COMMANDS, _LAKE, _TARGET)
+@command(COMMANDS, _LAKE, _TARGET, optional("--report", "folder for the report per day; by default TARGET-report"))
 def compact_lake(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a lake without the rows that replayed batches wrote twice."""
-    _show(lakes.compact_lake(spark, args.lake, args.target).orderBy("event_date"))
+    report = args.report or f"{args.target.rstrip('/')}-report"
+    for lake in (args.lake, args.target):
+        require_apart(spark, lake, report)
+    days = replace_table(lakes.compact_lake(spark, args.lake, args.target), report)
+    _show(days.selectExpr("count(*) AS days", "sum(stored_rows) AS stored_rows", "sum(kept_rows) AS kept_rows"))
+    print(f"The report per day is in {report}.")
+
+
+@command(
+    COMMANDS,
+    _LAKE,
+    required("--summaries", "table of daily summaries, which may exist"),
+    required("--cutoff", "the first UTC day that stays in the lake, as YYYY-MM-DD", type=date.fromisoformat),
+)
+def archive_lake(spark: SparkSession, args: Namespace) -> None:
+    """Replace the events of a version 3 lake's old days by daily summaries per city."""
+    archive_old_days(spark, args.lake, args.summaries, args.cutoff)
 
 
 @command(COMMANDS, _LAKE, required("--model", "saved forest or boosted trees"), _TARGET, WIND_FACTOR)
@@ -195,7 +216,7 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     if args.target is None:
-        _show(QUERIES[args.name](spark, args.tables))
+        QUERIES[args.name](spark, args.tables).show(_PREVIEW_ROWS, truncate=False)
     else:
         require_apart(spark, args.tables, args.target)
         replace_table(QUERIES[args.name](spark, args.tables), args.target)

@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 
 from hazeline.cli.commands import WIND_FACTOR, Command, Option, command, optional, required, seconds, stop_request
 from hazeline.operators.snapshots import ALL_CITIES
-from hazeline.sources.lake import stream_lake
+from hazeline.sources.lake import stream_lake, wait_for_lake
 from hazeline.sources.topics import topic_at
 from hazeline.streaming import monitors, scoring
 from hazeline.streaming.board import BOARD_PACE, start_live_board
 from hazeline.streaming.sinks import DRAIN, LAKE_PACE, REPORT_PACE, await_all, await_any
+from hazeline.streaming.upgrade import start_upgrade
 
 COMMANDS: list[Command] = []
 
@@ -94,6 +95,17 @@ def validate_messages(spark: SparkSession, args: Namespace) -> None:
     _follow(spark, args, monitors.start_validation, quarantine=args.quarantine)
 
 
+@command(
+    COMMANDS,
+    *_stream_options("the geo topic: kafka://host:port/name, or a folder", LAKE_PACE),
+    required("--coordinates", "Parquet table of city, lat, lon"),
+    required("--rejected", "folder for the messages that can't be upgraded"),
+)
+def upgrade_topic(spark: SparkSession, args: Namespace) -> None:
+    """Republish basic messages in the geo format, which versions 2 and 3 can score."""
+    _follow(spark, args, start_upgrade, coordinates=spark.read.parquet(args.coordinates), rejected=args.rejected)
+
+
 @command(
     COMMANDS,
     *_stream_options("table with one row per city", REPORT_PACE),
@@ -138,5 +150,10 @@ def raise_alerts(spark: SparkSession, args: Namespace) -> None:
     optional("--city", "the selected city", default=ALL_CITIES),
 )
 def follow_lake(spark: SparkSession, args: Namespace) -> None:
-    """Keep a live board current, reading only the lake's new files."""
+    """Keep a live board current, reading only the lake's new files. The lake needn't exist yet."""
+    with stop_request() as stop:
+        if args.drain:
+            stop.set()
+        if not wait_for_lake(spark, args.lake, stop):
+            return
     _run(args, partial(start_live_board, stream_lake(spark, args.lake), args.board, selection=args.city))

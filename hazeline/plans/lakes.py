@@ -1,18 +1,20 @@
 """Queries on the lakes of scored events: upkeep, the live boards, and each of their panels alone."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.labels import is_buffering
+from hazeline.jobs.archive import archive_old_days, daily_figures
 from hazeline.jobs.lakes import compact_lake, merge_lakes
 from hazeline.jobs.live_board import refresh_basic_board, refresh_volatility_board
 from hazeline.operators import snapshots, telemetry, trends, volatility
 from hazeline.operators.rankings import most_frequent
 from hazeline.operators.sketches import approximate_quantiles
 from hazeline.schemas import LAKE
-from hazeline.sources.lake import read_lake, read_stored_lake, typed_events
+from hazeline.sources.lake import read_lake, read_stored_lake, typed_events, with_event_date, write_dated
 from hazeline.sources.tables import read_table, table_path
 from hazeline.storage import new_folder
 
@@ -48,6 +50,15 @@ def compact_replayed_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_lake(spark, _path(data_dir, 3), new_folder(spark, "compacted"))
 
 
+def archive_old_lake_days(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 4, 1)) -> DataFrame:
+    """Archive the old days of a working copy of the version 3 lake, and list every day and city of both parts."""
+    folder = new_folder(spark, "archive")
+    lake, summaries = f"{folder}/lake", f"{folder}/summaries"
+    write_dated(with_event_date(read_table(spark, data_dir, "lake_v3")), lake, "error")
+    archive_old_days(spark, lake, summaries, cutoff)
+    return daily_figures(spark, lake, summaries)
+
+
 def live_board_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the version 1 board for all cities and return its headline."""
     coordinates = read_table(spark, data_dir, "city_coords")

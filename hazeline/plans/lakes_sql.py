@@ -83,6 +83,13 @@ GROUP BY event_date
 
 _THROUGHPUT = "total_events, events_last_minute, latest_clock"
 _MEANS = "avg_temp, avg_pm2_5, avg_humidity"
+ARCHIVE_OLD_LAKE_DAYS = f"""
+SELECT event_time::DATE AS event_date, city, coalesce(event_time::DATE < DATE '2026-04-01', false) AS archived,
+    count(*) AS events, {each("min, avg, max", f"@({finite('temperature')}) AS @_temp")},
+    avg({finite("predicted_pm2_5")}) FILTER (NOT contains(buffer_status, 'Buffering')) AS avg_pm2_5
+FROM {events(3)} GROUP BY ALL
+"""
+
 LIVE_BOARD_V1 = _headline(1, f"{_THROUGHPUT}, cities, {_MEANS}")
 LIVE_BOARD_V2 = _headline(2, f"status, {_THROUGHPUT}, {_MEANS}, avg_volatility, {_BAND}")
 LIVE_BOARD_V3 = _headline(3, f"status, {_THROUGHPUT}, {_MEANS}, avg_volatility, memory_state")

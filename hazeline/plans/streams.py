@@ -15,20 +15,21 @@ from hazeline.jobs.flow import FlowLocations, run_flow
 from hazeline.jobs.training import train_boosted, train_forest
 from hazeline.models.trees import fit_forest, numbered, save_model
 from hazeline.operators.features import forest_training_table
-from hazeline.operators.messages import decode_fields
+from hazeline.operators.messages import decode, decode_fields, event_columns
 from hazeline.operators.sketches import active_cities_per_window
 from hazeline.operators.snapshots import GAUGES
 from hazeline.operators.windows import window_averages, window_volatility
-from hazeline.schemas import Layout
+from hazeline.schemas import ENVELOPE, MESSAGE_V2, Layout
 from hazeline.session import run_together
 from hazeline.sources.history import read_history
 from hazeline.sources.lake import finite_events, read_lake
-from hazeline.sources.tables import read_output, read_table, stream_table, table_path
+from hazeline.sources.tables import read_output, read_table, staged, stream_table, table_path
 from hazeline.storage import new_folder
 from hazeline.streaming import monitors, scoring
 from hazeline.streaming.board import start_live_board
 from hazeline.streaming.replay import Replay, by_clock_hour, by_elapsed_time, by_equal_spans
 from hazeline.streaming.sinks import DRAIN, await_all
+from hazeline.streaming.upgrade import start_upgrade
 
 
 def _replay(log: DataFrame, delivery: Column, start_job: Callable) -> str:
@@ -74,7 +75,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the first hour of basic messages with last year's forest, then swap in this year's and go on."""
     folder, log = new_folder(spark, "model-refresh"), read_table(spark, data_dir, "basic_messages")
     histories = (read_history(spark, table_path(data_dir, name)) for name in ("history_csv", "weather_history"))
-    forests = run_together(spark, [partial(fit_forest, forest_training_table(history)) for history in histories])
+    tables = [staged(forest_training_table(history)) for history in histories]
+    forests = run_together(spark, [partial(fit_forest, table) for table in tables])
 
     start = _with_stored_report(scoring.start_forest_scoring, folder)
     start = partial(start, lake=f"{folder}/lake", checkpoint=f"{folder}/checkpoint", every=DRAIN)
@@ -105,6 +107,15 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, quarantine, monitors.QUARANTINE).select("message_id", "reason", "bad_field")
 
 
+def stream_upgrade_basic_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the basic messages with coordinates, month and hour, and list the topic as version 2 reads it."""
+    coordinates, rejected = read_table(spark, data_dir, "city_coords"), new_folder(spark, "not-upgraded")
+    start = partial(start_upgrade, coordinates=coordinates, rejected=rejected)
+    topic = _output_after_restart(read_table(spark, data_dir, "basic_messages"), start, ENVELOPE)
+    as_text = {"event_time": F.col("timestamp"), "payload": F.col("payload").cast("string")}
+    return decode(topic, MESSAGE_V2).withColumns(as_text).select("message_id", *event_columns(MESSAGE_V2), "payload")
+
+
 def stream_lake_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake of model-ready geo events, filled with a stop and a restart halfway."""
     log = read_table(spark, data_dir, "geo_messages")

@@ -50,6 +50,20 @@ FROM (
 WHERE doc IS NULL OR bad_field IS NOT NULL
 """
 
+# The result of ``stream_upgrade_basic_topic`` without its payload, whose spacing is open.
+UPGRADED_MESSAGES = f"""
+SELECT message_id, city, if(is_placed, latitude, lat) AS latitude, if(is_placed, longitude, lon) AS longitude,
+    temperature, humidity, cut_pressure AS pressure, wind_speed, cut_cloud AS cloud, weather,
+    doc ->> '$.timestamp' AS event_time, {each("month, hour", "@(sent.event_time)::INTEGER AS @")}
+FROM (
+    SELECT *, latitude IS NOT NULL AND longitude IS NOT NULL AS is_placed,
+        {each("pressure, cloud", "TRY_CAST(trunc(@) AS INTEGER) AS cut_@")}
+    FROM {messages("basic_messages")}
+) sent LEFT JOIN city_coords USING (city)
+WHERE {each("city, weather", "json_type(doc, '$.@') = 'VARCHAR'", " AND ")} AND (is_placed OR lat IS NOT NULL)
+    AND {each("sent.event_time, temperature, humidity, cut_pressure, wind_speed, cut_cloud", "@ IS NOT NULL", " AND ")}
+"""
+
 STREAM_LAKE_RESTART = f"""
 SELECT message_id, city, event_time, latitude, longitude, month, hour, temperature AS temperature_celsius, humidity,
     pressure, wind_speed, cloud

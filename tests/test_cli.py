@@ -8,6 +8,7 @@ import pytest
 
 from hazeline import cli
 from hazeline.sources.tables import read_table, table_path
+from tests.builders import at, events
 from tests.support import keyed, records
 
 
@@ -41,9 +42,10 @@ def test_from_csv_files_to_the_history_board(hazeline, output, spark, rough_dir,
     (tmp_path / "history.csv").write_text("\n".join(line["line_text"] for line in lines), encoding="utf-8")
 
     assert "air_quality_PM2_5" in hazeline("infer-history --history @history.csv")
-    hazeline("load-history --history @history.csv --target @history.parquet")
-    assert "hottest" in hazeline("history-board --history @history.parquet --board @board")
+    hazeline("load-history --history @history.csv --target @typed")
+    assert "hottest" in hazeline("history-board --history @typed --board @board")
     assert output("board/kpi").first().total_records == sum(bool(line["line_text"]) for line in lines[1:])
+    assert not output("board/heat_surface").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -82,6 +84,9 @@ def test_the_flow_and_the_upkeep_of_its_lake(hazeline, output, rough_dir, tmp_pa
     hazeline("backfill-lake --lake @merged --model @artifacts/network --target @backfilled")
     assert output("backfilled").count() == published
 
+    hazeline("archive-lake --lake @lake --summaries @summaries --cutoff 2100-01-01")
+    assert sum(day["events"] for day in records(output("summaries"))) == published
+
     hazeline("backtest --history :weather_history --model @artifacts/network --target @errors")
     assert "Arden" in keyed(output("errors"), "location_name")
 
@@ -91,6 +96,7 @@ def test_the_flow_and_the_upkeep_of_its_lake(hazeline, output, rough_dir, tmp_pa
     [
         "clean-events",
         "validate-messages --quarantine @rejected",
+        "upgrade-topic --coordinates :city_coords --rejected @rejected",
         "track-readings",
         "track-windows --keep closed",
         "track-buffers --idle-limit 1800",
@@ -116,6 +122,28 @@ def test_a_live_job_stops_cleanly_on_a_signal(hazeline, output, spark, tmp_path)
     assert output("lake").count() == output("topic").count()
 
 
+def test_a_follower_waits_for_its_lake(hazeline, output, spark, tmp_path):
+    def fill_lake_then_interrupt() -> None:
+        time.sleep(2)
+        events(spark, [{}] * 3).coalesce(1).write.parquet(str(tmp_path / "lake"))
+        while not (tmp_path / "state/commits/0").exists():
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGINT)
+
+    hazeline("follow-lake --lake @lake --board @board --checkpoint @state --drain")
+    Thread(target=fill_lake_then_interrupt, daemon=True).start()
+    hazeline("follow-lake --lake @lake --board @board --checkpoint @state")
+    assert output("board/headline").first().total_events == 3
+
+
+def test_a_compaction_report_is_stored_whole(hazeline, output, spark, tmp_path):
+    lake = events(spark, [{"event_time": at(days=day)} for day in range(200)])
+    lake.union(lake).write.parquet(str(tmp_path / "lake"))
+    assert "400" in hazeline("compact-lake --lake @lake --target @compacted --report @report")
+    report = keyed(output("report"), "event_date", "stored_rows", "kept_rows")
+    assert report == {at(days=day).date(): (2, 1) for day in range(200)}
+
+
 def test_a_command_says_which_option_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.main(["train-forest", "--history", "history.csv"])

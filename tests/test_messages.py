@@ -10,6 +10,7 @@ from hazeline.operators.messages import model_ready_events, schema_losses, typed
 from hazeline.operators.responses import MESSAGE_FORMATS, flatten_responses, outcomes_by_city
 from hazeline.schemas import MESSAGE_V1, MESSAGE_V2, MESSAGE_V3
 from hazeline.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, topic_at
+from hazeline.streaming.upgrade import upgraded_messages
 from tests.builders import GOOD_FIELDS, RESPONSES, START, at, body, messages, payload, table
 from tests.support import keyed, records
 
@@ -27,6 +28,15 @@ def test_a_payload_that_is_not_one_object_gives_only_nulls(spark):
     assert [set(row.values()) for row in decoded] == [{None}] * len(broken)
 
 
+def test_text_that_trails_a_good_object_makes_it_malformed(spark):
+    tails = [',"x":1', ',"closed":true} junk', ',"fields":{"city":"Evil"}', ",{}", ",{}]}", '],"x":[1', "]}", ","]
+    sent = messages(spark, [payload() + tail.encode() for tail in tails])
+    assert {value for row in records(typed_messages(sent, MESSAGE_V3)) for value in list(row.values())[1:]} == {None}
+    assert set(keyed(validate(sent), "message_id", "reason").values()) == {"malformed"}
+    assert set(keyed(schema_losses(sent), "schema_version", "malformed").values()) == {len(tails)}
+    assert flatten_responses(responses(spark, [{"body": body() + tail} for tail in tails]), MESSAGE_V2).isEmpty()
+
+
 def test_an_unfit_field_is_null_and_the_others_stay(spark):
     unfit = ["21.5", "NaN", True, [21.5], {"value": 21.5}, None, math.nan, math.inf]
     decoded = typed_messages(messages(spark, [payload(temperature=value) for value in unfit]), MESSAGE_V3)
@@ -35,8 +45,9 @@ def test_an_unfit_field_is_null_and_the_others_stay(spark):
 
 def test_the_last_of_a_repeated_field_counts(spark):
     sent = [b'{"cloud": 1, "cloud": 2}', b'{"cloud": 1, "cloud": "x"}', b'{"cloud": "x", "cloud": 3}', b'{"Cloud": 4}']
+    sent += [b'{"cloud": 3, "cloud": "3"}', b'{"note": "a:", "cloud": "3", "cloud": 3}']
     decoded = typed_messages(messages(spark, sent), MESSAGE_V3)
-    assert keyed(decoded, "message_id", "cloud") == {0: 2.0, 1: None, 2: 3.0, 3: None}
+    assert keyed(decoded, "message_id", "cloud") == {0: 2.0, 1: None, 2: 3.0, 3: None, 4: None, 5: 3.0}
 
 
 def test_text_is_unescaped_and_other_values_read_as_json(spark):
@@ -60,6 +71,8 @@ def test_validation_names_the_first_field_that_fails(spark):
         payload(city="12", weather="true"): (None, None),
         b"[]": ("malformed", None),
         payload(city=12): ("invalid", "city"),
+        payload().replace(b'"Arden"', b"1e999"): ("invalid", "city"),
+        payload(city='"Infinity"', extra={"nested": math.nan}, more=1): (None, None),
         payload(city="7 Hills", weather={"main": "Rain"}): ("invalid", "weather"),
         payload(city=None, cloud="x"): ("missing", "city"),
         payload("hour", cloud="40"): ("invalid", "cloud"),
@@ -79,6 +92,44 @@ def test_numbers_may_be_text_and_integers_are_cut_toward_zero(spark):
     assert found == {0: (-3.5, 1013, 0, "2026-04-01T00:00:00.000005+00:00", 4, 0)}
 
 
+def test_the_weather_is_the_last_main_of_the_first_entry_if_that_is_text(spark):
+    entries = {
+        '{"main": "Snow", "id": 1, "id": 2, "main": "Rain"}': "Rain",
+        '{"main": " a: "}, 7, {"main": 1}': " a: ",
+        '{"main": "12["}': "12[",
+        '{"main": "Rain", "main": 12}': None,
+        json.dumps('{"main": " Rain"}'): None,
+    }
+    logged = responses(spark, [{"body": body().replace('{"main": "Rain"}', entry)} for entry in entries])
+    found = keyed(flatten_responses(logged, MESSAGE_V2), "response_id", "weather")
+    assert [found.get(no) for no in range(len(entries))] == list(entries.values())
+
+
+def test_basic_messages_are_upgraded_or_kept_with_a_reason(spark):
+    def basic(**changes) -> bytes:
+        return payload(*({"latitude", "longitude", "month", "hour"} - set(changes)), **changes)
+
+    listed = GOOD_FIELDS | {"latitude": 1.0, "longitude": 2.0}
+    shifted = {"timestamp": "2026-03-31T22:00:00-03:00", "pressure": 1013.9, "cloud": -0.5}
+    outcomes = {
+        basic(latitude=5.0, longitude="6"): listed,
+        payload(city="7: ", month="x"): GOOD_FIELDS | {"city": "7: "},
+        basic(**shifted): listed | shifted | {"pressure": 1013, "cloud": 0, "month": 4, "hour": 1},
+        basic(city="arden"): ("unplaced", "city"),
+        basic(cloud=2**31): ("invalid", "cloud"),
+        basic(weather=3): ("invalid", "weather"),
+        basic()[:-1]: ("malformed", None),
+    }
+    layout = {"city": "string", "lat": "double", "lon": "double"}
+    coordinates = table(spark, layout, [{"city": "Arden", "lat": 1.0, "lon": 2.0}] * 2)
+    rows = keyed(upgraded_messages(messages(spark, list(outcomes)), coordinates), "message_id")
+    for (sent, outcome), (_, row) in zip(outcomes.items(), sorted(rows.items()), strict=True):
+        if isinstance(outcome, dict):
+            assert (row["reason"], repr(json.loads(row["payload"]))) == (None, repr(outcome))
+        else:
+            assert (row["reason"], row["bad_field"], row["payload"]) == (*outcome, sent)
+
+
 def test_failed_and_incomplete_responses_are_skipped_and_counted(spark):
     failed = [{"http_status": 400}, {"http_status": None, "body": None}]
     incomplete = [{"body": text} for text in (body("coord"), body(weather=[]), body("wind"), body()[:-2], "<html>")]
