@@ -3,8 +3,8 @@
 Services often log the whole conversation again after every turn. Training on all those snapshots would repeat early
 turns many times, so only maximal conversations are rendered: those that no longer one begins with.
 
-A conversation is always handled in parts of a bounded range of turn numbers, and only one summary per part meets the
-others. So no task holds an endless conversation, and texts are shuffled once, for rendering.
+A conversation is always handled in parts of bounded size, and only one summary per part meets the others. So no task
+holds an endless conversation, and texts are shuffled once, for rendering.
 """
 
 from dataclasses import dataclass
@@ -33,18 +33,31 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
 
-def _parts(turns: DataFrame, turns_per_part: int, *carried: str) -> DataFrame:
-    """The different ``turns`` of each conversation and range of turn numbers, in order."""
+def _digested(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with a ``digest`` of their role and text, and the ``range`` that their number lies in."""
     rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").fillna({"turn": -1, "text": ""})
-    # The marks keep a null role apart from an empty one, and the length keeps role and text apart.
+    # The length keeps role and text apart, and a null role apart from an empty one.
     content = F.concat_ws(":", F.coalesce(F.length("role"), F.lit(-1)), "role", "text")
-    rows = rows.withColumns({"range": F.expr(f"turn div {turns_per_part}"), "digest": F.unhex(F.sha1(content))})
+    return rows.withColumns({"range": F.expr(f"turn div {turns_per_part}"), "digest": F.unhex(F.sha1(content))})
+
+
+def _crowded_ranges(digests: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ranges in which so many different turns share their numbers that they need several ``slices``."""
+    slices = digests.groupBy(_PART).agg(F.ceil(F.count("*") / turns_per_part).alias("slices"))
+    return staged(slices.where("slices > 1"))
+
+
+def _parts(rows: DataFrame, crowded: DataFrame, *carried: str) -> DataFrame:
+    """The different ``turns`` of each part, in order. A crowded range is cut further along that order."""
+    share = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint") / 2**32
+    cut = F.when(F.col("slices").isNotNull(), F.array("range", "turn", F.floor(share * F.col("slices"))))
+    rows = rows.join(crowded, _PART, "left").withColumn("range", F.coalesce(cut, F.array("range")))
     return rows.groupBy(_PART).agg(F.sort_array(F.collect_set(F.struct("turn", "digest", *carried))).alias("turns"))
 
 
-def _placed_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _placed_parts(digests: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each part's turn digests, its number, and how many turns lie before it and in its whole conversation."""
-    parts = staged(_parts(turns, turns_per_part).select(*_PART, F.col("turns.digest").alias("digests")))
+    parts = staged(_parts(digests, crowded).select(*_PART, F.col("turns.digest").alias("digests")))
     conversation = Window.partitionBy("conv_id")
     so_far = conversation.orderBy("range")
     places = parts.select(*_PART, F.size("digests").alias("size")).select(
@@ -106,15 +119,18 @@ def format_chats(
     """Render the maximal conversations of ``(conv_id, turn, role, text)``; of equal ones, that with the smallest id.
 
     The columns are ``conv_id``, ``part``, the conversation's ``n_turns`` and equal ``copies``, ``text`` and the
-    ``trained_spans`` in it. A conversation is one row, or, if its turn numbers cross multiples of ``turns_per_part``,
-    several that are numbered from 0 and join up to the whole.
+    ``trained_spans`` in it. A conversation is one row. If it has more than ``turns_per_part`` turns, or their numbers
+    cross a multiple of that, it is several rows, which are numbered from 0 and join up to the whole.
 
     Conversations are compared by their roles and whole texts in order of ``turn``; the numbers themselves don't count.
     A null text is empty, a null role is rendered as the template says, and a null number counts as -1. Repeated
     rows count once. Different rows with one number all stay, in an order fixed by their content. Rows without a
     ``conv_id`` belong to no conversation. An empty table gives no rows, and other columns are ignored.
     """
-    parts = _placed_parts(turns, turns_per_part)
+    rows = _digested(turns, turns_per_part)
+    digests = staged(rows.drop("role", "text").distinct())
+    crowded = _crowded_ranges(digests, turns_per_part)
+    parts = _placed_parts(digests, crowded)
     kept = parts.drop("digests").join(_maximal(parts), "conv_id")
-    rows = _parts(turns, turns_per_part, "role", "text").join(kept, _PART)
-    return rows.select("conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template))
+    filled = _parts(rows, crowded, "role", "text").join(kept, _PART)
+    return filled.select("conv_id", "part", "n_turns", "copies", *_rendered(F.col("turns"), template))

@@ -50,13 +50,23 @@ def test_conversations_in_parts_equal_a_comparison_of_all_pairs(spark):
     expected = {
         no: "".join(f"<{role}>{text};" for role, text in turns)
         for no, turns in enumerate(conversations)
-        if conversations.index(turns) == no and not any(turns == other[: len(turns)] != other for other in conversations)
+        if conversations.index(turns) == no
+        if not any(turns == other[: len(turns)] != other for other in conversations)
     }
     result = format_chats(logs(spark, conversations), SHORT, turns_per_part=4)
     assert whole_texts(result) == expected
     assert max(row["text"].count(";") for row in records(result)) == 4
 
 
+def test_many_turns_under_few_numbers_are_cut_into_parts_in_the_same_order(spark):
+    rows = [(conv_id, no % 3, "u", str(no)) for conv_id in (0, 1) for no in range(300) if no % 3 <= 1 + conv_id]
+    turns = small_table(spark, rows, TURNS)
+    cut = format_chats(turns, SHORT, turns_per_part=16)
+    assert max(row["text"].count(";") for row in records(cut)) <= 16
+    assert whole_texts(cut) == keyed(format_chats(turns, SHORT), "conv_id", "text")
+    assert list(whole_texts(cut)) == [1]
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long = "word " * 300_000
     rows = [
