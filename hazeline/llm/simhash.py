@@ -152,6 +152,11 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that have the smallest id of their group, or no id."""
-    groups = near_copy_groups(docs, shingle_words, max_distance, id_column, text_column)
-    return without_ids(docs, groups.where(column(id_column) != F.col("component_id")), id_column)
+    """The unchanged rows that have the smallest id of their group, each once, and the rows without an id."""
+    groups = near_copy_groups(docs, shingle_words, max_distance, id_column, text_column).toDF("id", "print", "first")
+    ids = groups.dropna().groupBy("id").agg(F.bool_or(F.col("id") == F.col("first")).alias("kept"), F.count("*"))
+    unusual = staged(ids.toDF(id_column, "kept", "rows").where("NOT kept OR rows > 1"))
+    single, repeated = without_ids(docs, unusual, id_column), unusual.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, [id_column], "left_semi").dropDuplicates([id_column, text_column]))

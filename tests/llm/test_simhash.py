@@ -90,7 +90,7 @@ def test_odd_rows_have_their_defined_results(spark):
     long, other = prose(20_000, 1), prose(50, 2)
     docs = documents(spark, [None, "", long, f"{long} more", other, other, other], [0, 1, 2, 3, 4, 4, None])
     docs = docs.withColumns({"fingerprint": F.lit("x"), "component_id": F.lit(7), "id": F.lit(7)})
-    assert_same_rows(drop_near_copies(docs), docs.where("doc_id IS NULL OR doc_id IN (0, 2, 4)"))
+    assert_same_rows(drop_near_copies(docs), docs.where("doc_id IS NULL OR doc_id IN (0, 2, 4)").distinct())
     assert near_copy_groups(documents(spark, [])).isEmpty()
 
 
