@@ -60,6 +60,7 @@ _KEYS = {
 _SHIFTED = frozenset("".join(SHIFTED_KEYBOARD))
 _DIRECTIONS = frozenset({(0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1)})
 _LONGEST_UNIT = 32
+_PIECE = 1 << 16
 
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19\d\d|20[0-4]\d)"
 _DATE_FORMS = (
@@ -159,8 +160,9 @@ class Guesser:
         return chosen[::-1]
 
     def bits(self, value: str) -> float:
-        """The cost of the cheapest segmentation."""
-        return sum(segment.bits + SEGMENT_BITS for segment in self.segments(value))
+        """The cost of the cheapest segmentation. To bound memory, segments also end after every 65,536 characters."""
+        pieces = (value[start : start + _PIECE] for start in range(0, len(value), _PIECE))
+        return sum(segment.bits + SEGMENT_BITS for piece in pieces for segment in self.segments(piece))
 
     def _words(self, value: str) -> Iterator[Segment]:
         """Listed words, at one more bit for each capital or look-alike character."""

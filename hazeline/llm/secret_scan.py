@@ -30,12 +30,10 @@ _BASE_PATTERNS = {
 
 _NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[-_ ]?key)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<${][^\s"']*[^\s"'.,;)]))"""
-# Assignments, command-line options, prose, authorisation headers and URLs.
-_CONTEXT = re.compile(
-    rf"""(?:{_NAME}["']? *+(?::=|=>|[:=]) *+|--{_NAME} ++|password is ++|authorization: *+(?:bearer|basic) ++){_VALUE}"""
-    r"|://[^\s/:@]++:([^\s/@]++)@",
-    re.ASCII | re.IGNORECASE,
-)
+# What announces a value: an assignment, a command-line option, prose, or an authorisation header.
+_LEAD = rf"""(?:{_NAME}["']? *+(?::=|=>|[:=]) *+|--{_NAME} ++|password is ++|authorization: *+(?:bearer|basic) ++)"""
+_URL_PASSWORD = r"://[^\s/:@]++:([^\s/@]++)@"
+_CONTEXT = re.compile(f"{_LEAD}{_VALUE}|{_URL_PASSWORD}", re.ASCII | re.IGNORECASE)
 # Every secret needs one of these, and most texts have none.
 _HINT = rf"(?i:{_NAME}|authorization:)|AKIA|[0-9a-f]{{16}}|://[^ /:@]+:"
 
