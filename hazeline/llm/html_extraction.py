@@ -26,10 +26,14 @@ def _is_menu_entry(block: Node) -> bool:
 
 
 def _main_text(html: str, slot: int | None, fixed: list[int] | None) -> str:
-    """The blocks in the slot, after the headline if that stands before it. Without a slot the page finds its own."""
+    """The blocks in the slot, after the headline if that stands before it.
+
+    A host's slot ends where its layouts part. From there, or else from the root, each page descends on its own.
+    """
     page, left_out = Page(html), set(fixed or ())
-    if all(node.token != slot for node in page.nodes):
-        slot = RoleTree(roles_of(page)).content_slot(left_out).token
+    shared = next((node for node in page.nodes if node.token == slot), page.nodes[0])
+    if shared.tag != "article":
+        slot = RoleTree(roles_of(page)).content_slot(left_out, shared.token).token
     inside, headline, blocks = {slot}, [], []
     for node in page.nodes[1:]:
         if node.token in left_out or node.parent.token in left_out:

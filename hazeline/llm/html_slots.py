@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from hazeline.llm.html_tokens import CONTAINERS, ROOT, TEXT, Page
 
-# How much more a box's text counts if the box holds the headline, and again if it holds an article or main element.
+# How much more a box's text counts if the box holds the headline, and again if it holds an article or main element;
+# and how much less if it is a list of records, as comments and teasers are.
 _CUE = 3
 # A box is the slot itself if its own paragraphs have this share of its text.
 _OWN_PROSE = 0.05
@@ -66,9 +67,9 @@ class RoleTree:
             role = self.roles[role.parent]
             yield role
 
-    def content_slot(self, fixed: Container[int]) -> Role:
-        """Descend from the root for as long as one box that doesn't repeat holds most of the text that isn't fixed."""
-        slot = self.roles[ROOT]
+    def content_slot(self, fixed: Container[int], top: int = ROOT) -> Role:
+        """Descend from ``top`` for as long as one box that doesn't repeat holds most of the text that isn't fixed."""
+        slot = self.roles[top]
         weights = {token: role.weight for token, role in self.roles.items()}
         headed, marked = set(), set()
         for role in self.below(slot)[:0:-1]:
@@ -80,6 +81,8 @@ class RoleTree:
                 marked.update((role.token, role.parent))
             if role.tag == "h1":
                 weights[role.token] = 0
+            elif self._is_record(role):
+                weights[role.token] //= _CUE
             weights[role.parent] -= role.weight - weights[role.token]
 
         def score(role: Role) -> int:
@@ -90,16 +93,27 @@ class RoleTree:
             others = weights[slot.token] + sum(score(role) - weights[role.token] for role in inner) - score(best)
             own_prose = sum(weights[role.token] for role in inner if role.tag not in CONTAINERS)
             leads = best.token in headed or best.token in marked
-            if best.tag not in CONTAINERS or score(best) <= others or self._repeats(best, best.token in headed):
+            if not self._is_box(best) or score(best) <= others or self._repeats(best, best.token in headed):
                 break
             if not leads and own_prose >= _OWN_PROSE * weights[slot.token]:
                 break
             slot = best
         return slot
 
+    def _is_box(self, role: Role) -> bool:
+        """Whether an element may be a slot. Nameless ones that hold bare text are paragraphs."""
+        is_paragraph = role.tag == "div" and role.token != role.kin
+        inner = self.children[role.token]
+        return role.tag in CONTAINERS and not (is_paragraph and all(child.tag == TEXT for child in inner))
+
+    def _is_record(self, role: Role) -> bool:
+        """Whether an element repeats and has several fields."""
+        repeats = role.tag in ("div", "li") and role.occurrences > self.roles[role.parent].occurrences
+        return repeats and sum(field.tag != TEXT for field in self.children[role.token]) > 1
+
     def _repeats(self, role: Role, headed: bool) -> bool:
         """Whether a box is one of a run, whose length varies, rather than a field of its own."""
         if role.tag == "tr" or role.token != role.kin and headed:
             return False
-        kin = (other for other in self.children[role.parent] if other.kin == role.kin and other.tag != TEXT)
+        kin = (other for other in self.children[role.parent] if other.kin == role.kin)
         return role.occurrences > self.roles[role.parent].occurrences or any(role.vector != like.vector for like in kin)

@@ -2,7 +2,8 @@
 
 Tokens that a template writes together occur equally often on every page: they have the same occurrence vector. Spark
 sums a hash of each token's vector, so no task ever sees a host's pages side by side. A class counts if it is frequent
-and its tokens keep their order, and a text belongs to the template if its class is nested around it. All else is a slot.
+and its tokens keep their order. Such classes nest as their elements do, and a text belongs to the template if its
+class includes an element around it. What remains are the slots.
 """
 
 from collections import Counter
@@ -78,12 +79,12 @@ def _unordered(tokens: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def _fixed_texts(tree: RoleTree, unordered: set[int]) -> set[int]:
-    """The texts of ordered classes that include an element around them: where that element is, they are."""
-    nested = [
-        role
-        for role in tree.roles.values()
-        if role.tag == TEXT and role.token not in unordered and any(up.vector == role.vector for up in tree.above(role))
-    ]
+    """The texts of ordered classes that include an element around them: where that element is, they are.
+
+    An element that is known only by its place doesn't count, since the last of a long run is on few pages.
+    """
+    texts = (role for role in tree.roles.values() if role.tag == TEXT and role.token not in unordered)
+    nested = [text for text in texts if any(up.vector == text.vector and up.token == up.kin for up in tree.above(text))]
     weights = Counter()
     for role in nested:
         weights[role.parent] += role.weight

@@ -47,7 +47,11 @@ _UNDISPLAYED = re.compile(r"display\s*:\s*none")
 
 @dataclass(slots=True)
 class Node:
-    """An element or a block of text. ``kin`` is the token it shares with siblings of the same name."""
+    """An element or a block of text.
+
+    ``kin`` is the token it shares with siblings of the same name. ``size`` counts the characters inside it, ``linked``
+    those of a text that are in links, and ``leads`` tells whether a headline or a main element is inside it.
+    """
 
     token: int
     kin: int
@@ -57,6 +61,8 @@ class Node:
     in_article: bool = False
     text: str = ""
     linked: int = 0
+    size: int = 0
+    leads: bool = False
 
 
 def _token(name: str, parent: int) -> int:
@@ -86,7 +92,7 @@ class Page:
         self._open: list[tuple[str, Node, bool]] = []
         self._open_tags, self._siblings = Counter(), Counter()
         self._pieces: list[str] = []
-        self._linked, self._muted, self._has_headline = 0, False, False
+        self._linked, self._muted = 0, False
         parts = _MARKUP.split(html)
         self._add_text(parts[0].lstrip("\ufeff"))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
@@ -97,8 +103,7 @@ class Page:
             if text:
                 self._add_text(text)
         self._end_block()
-        for node in self.nodes[1:]:
-            node.furniture |= node.parent.furniture
+        self._settle_furniture()
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
@@ -151,15 +156,14 @@ class Page:
         furniture |= tag == "article" and parent.in_article
         self._element = Node(token, kin, tag, parent, furniture, parent.in_article or tag == "article")
         self.nodes.append(self._element)
-        if tag == "main" and self._open_tags[tag] == 1:
-            self._acquit(CONTAINERS)
-        elif tag == "h1" and not self._has_headline:
-            self._has_headline = parent.in_article
-            self._acquit({"form", "header", "div"} if parent.in_article else {"form"})
-
-    def _acquit(self, tags: frozenset[str] | set[str]) -> None:
-        """Whatever they call themselves, these elements around the main content aren't furniture."""
-        node = self._element
-        while node:
-            node.furniture &= node.tag not in tags
-            node = node.parent
+
+    def _settle_furniture(self) -> None:
+        """All inside furniture is furniture. But whatever they call themselves, wrappers and an article's head aren't."""
+        for node in self.nodes[:0:-1]:
+            node.parent.size += node.size + len(node.text)
+            node.parent.leads |= node.leads or node.tag in ("h1", "main")
+        for node in self.nodes[1:]:
+            if node.furniture and node.leads:
+                wraps = node.tag in ("div", "form", "section") and 2 * node.size > self.nodes[0].size
+                node.furniture = not (wraps or node.in_article and node.tag != "article")
+            node.furniture |= node.parent.furniture
