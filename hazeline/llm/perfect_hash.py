@@ -61,6 +61,6 @@ class PerfectHash:
         return np.where(stored < 0, ~stored, displaced.astype(np.int32))
 
     def find(self, strings: pa.LargeBinaryArray) -> np.ndarray:
-        """The index of each string among the keys, or -1. The key in the slot is compared, so there are no false hits."""
+        """The index of each string among the keys, or -1. The key in the slot is compared, so no hit is false."""
         indices = self._key_in_slot[self.slots(strings)]
         return np.where(pc.equal(self._keys.take(indices), strings), indices, -1)

@@ -120,5 +120,5 @@ def judge_toxicity(
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The unchanged rows whose id :func:`judge_toxicity`, given ``options``, doesn't reject. Rows without an id stay."""
+    """The unchanged rows whose id :func:`judge_toxicity` with ``options`` doesn't reject. Rows without an id stay."""
     return without_ids(docs, judge_toxicity(docs, labels, id_column=id_column, **options).where("rejected"), id_column)

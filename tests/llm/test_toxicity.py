@@ -49,19 +49,17 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(network):
 
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(network):
     texts = ["grexnob", "", prose(20_000, 1), "the", f"{prose(16_380, 2)} plonkerix snarfwit", "é"]
-    assert network.scores(pa.array(texts)) == pytest.approx([network.scores(pa.array([text]))[0] for text in texts], 1e-4)
+    alone = [network.scores(pa.array([text]))[0] for text in texts]
+    assert network.scores(pa.array(texts)) == pytest.approx(alone, 1e-4)
 
 
 def test_training_learns_a_phrase_that_only_the_wider_filters_can_see():
-    def texts(seed: int) -> pa.Array:
-        phrases = ("blip zorg", "zorg blip")
-        return pa.array([f"{words(1, seed + no)[0]} {phrases[no % 2]} {words(1, -no)[0]}" for no in range(200)])
-
-    labels = np.arange(200) % 2
-    for widths, least, most in (((1,), 0.3, 0.7), ((1, 2, 3), 0.98, 1)):
-        network = TextCnn.fit(texts(1000), labels, NetworkSettings(widths=widths))
-        unseen = pa.array([f"of {phrase} it" for phrase in ("blip zorg", "zorg blip") * 100])
-        assert least <= np.mean((network.scores(unseen) >= 0.5) == labels) <= most
+    phrases, labels = ["blip zorg", "zorg blip"] * 100, np.arange(200) % 2
+    seen = pa.array([f" {phrase} ".join(words(2, no)) for no, phrase in enumerate(phrases)])
+    unseen = pa.array([f"of {phrase} it" for phrase in phrases])
+    for widths, accuracy in (((1,), 0.5), ((1, 2, 3), 1)):
+        network = TextCnn.fit(seen, labels, NetworkSettings(widths=widths))
+        assert np.mean((network.scores(unseen) >= 0.5) == labels) == accuracy
 
 
 def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
@@ -72,10 +70,8 @@ def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
 
 
 def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
-    rows = [
-        *[("shy", 0.405, 1), ("shy", 0.1, 0), (None, 0.99, 1), (None, 0.855, 0), ("clear", 1.0, 1), ("clear", 0.0, 0)] * 9,
-        ("scarce", 0.05, 1),
-    ]
+    rows = [("shy", 0.405, 1), ("shy", 0.1, 0), (None, 0.99, 1), (None, 0.855, 0), ("clear", 1.0, 1), ("clear", 0.0, 0)]
+    rows = [*rows * 9, ("scarce", 0.05, 1)]
     scored = small_table(spark, rows, {"language": "string", "score": "double", "label": "int"})
     expected = {"shy": 0.4, None: 0.86, "clear": 0.7, "scarce": 0.7}
     assert keyed(language_thresholds(scored), "language", "threshold") == expected
