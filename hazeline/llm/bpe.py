@@ -5,10 +5,11 @@ merged from their bytes, which are kept as a linked list with a heap of the poss
 """
 
 import base64
-import heapq
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Mapping
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import column, lists, per_text
+from hazeline.llm.frames import chunks, column, lists, offsets, per_text
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import pretokens
 
 # A worker remembers the merges of this many pre-tokens of up to this many bytes, about 100 MB at most.
-_REMEMBERED, _REMEMBERED_BYTES = 500_000, 32
+_REMEMBERED, _REMEMBERED_BYTES = 600_000, 32
+# Equal pre-tokens are resolved together within so many bytes of text.
+_RESOLVED_TOGETHER = 4 << 20
 # The vocabulary is broadcast, and those of today's models have a tenth of this.
 _MAX_TOKEN_ID = 1 << 21
 
@@ -35,30 +38,43 @@ def read_ranks(file_name: str, folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The tokens of one pre-token: neighbours are joined while they form a token, the lowest rank and leftmost first.
+class Merger:
+    """Joins the bytes of a pre-token while neighbours form a token, the lowest rank and then the leftmost first."""
 
-    Parts are named by their first byte. A heap entry whose two parts have changed since is skipped, so ``n`` bytes
-    take ``O(n log n)``.
-    """
-    size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, left, right, end = heapq.heappop(heap)
-        if following[left] != right or following[right] != end:
-            continue
-        following[left], following[right], preceding[end] = end, -1, left
-        if left and (rank := rank_of(piece[preceding[left] : end])) is not None:
-            heapq.heappush(heap, (rank, preceding[left], left, end))
-        if end < size and (rank := rank_of(piece[left : following[end]])) is not None:
-            heapq.heappush(heap, (rank, left, end, following[end]))
-    tokens, at = [], 0
-    while at < size:
-        tokens.append(ranks[piece[at : following[at]]])
-        at = following[at]
-    return tokens
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
+        joins = defaultdict(dict)
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    joins[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+        # By left id, the token that it forms with each right id. The last entry is for -1, which stands for no part.
+        nothing = {}
+        self._joins = [joins.get(left, nothing) for left in range(max(ranks.values()) + 2)]
+
+    def __call__(self, piece: bytes) -> list[int]:
+        """The ids of a pre-token's tokens, in ``O(n log n)`` for ``n`` bytes.
+
+        Parts are named by their first byte. A heap entry packs a rank and a left part into one integer, and is skipped
+        if the parts have changed since.
+        """
+        size, joins = len(piece), self._joins
+        ids = [*map(self._byte_ids.__getitem__, piece), -1]
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        heap = [rank * size + at for at in range(size - 1) if (rank := joins[ids[at]].get(ids[at + 1])) is not None]
+        heapify(heap)
+        while heap:
+            merged, left = divmod(heappop(heap), size)
+            right = following[left]
+            if joins[ids[left]].get(ids[right]) == merged:
+                ids[left], ids[right] = merged, -1
+                following[left] = after = following[right]
+                preceding[after], before = left, preceding[left]
+                if (rank := joins[ids[before]].get(merged)) is not None:
+                    heappush(heap, rank * size + before)
+                if (rank := joins[merged].get(ids[after])) is not None:
+                    heappush(heap, rank * size + left)
+        return [token for token in ids if token >= 0]
 
 
 class BytePairCodec:
@@ -70,24 +86,27 @@ class BytePairCodec:
         tokens = {rank: token for token, rank in ranks.items()}
         if len(tokens) < len(ranks) or min(tokens) < 0 or max(tokens) > _MAX_TOKEN_ID:
             raise ValueError(f"Ranks must differ and lie between 0 and {_MAX_TOKEN_ID}.")
-        self._ranks = dict(ranks)
+        self._merger = Merger(ranks)
         self._whole_tokens = PerfectHash(list(ranks))
         self._ids = np.fromiter(ranks.values(), np.int32)
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._merged: dict[bytes, bytes] = {}
 
     def _merge(self, piece: bytes) -> bytes:
-        tokens = array("i", merge_bytes(piece, self._ranks)).tobytes()
+        tokens = array("i", self._merger(piece)).tobytes()
         if len(piece) <= _REMEMBERED_BYTES:
             if len(self._merged) >= _REMEMBERED:
-                self._merged.clear()
+                # Frequent pre-tokens are met early, so the later half makes room.
+                for _ in range(_REMEMBERED // 2):
+                    self._merged.popitem()
             self._merged[piece] = tokens
         return tokens
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each different pre-token of the texts is resolved once."""
-        pieces, text_starts = pretokens(texts)
-        pieces = pieces.dictionary_encode()
+        pieces, text_starts = zip(*map(pretokens, chunks(texts)), strict=True)
+        pieces = pa.concat_arrays(pieces).dictionary_encode()
+        text_starts = offsets(np.concatenate([np.diff(starts) for starts in text_starts]))
         entries = self._whole_tokens.find(pieces.dictionary)
         misses = np.flatnonzero(entries < 0)
         remembered = self._merged.get
@@ -117,7 +136,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") ->
     stays empty. Other columns pass through, but for an existing ``token_ids``, which is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    ids = per_text(lambda texts: shared.value.encode(texts), pa.list_(pa.int32()), text_column)
+    ids = per_text(lambda texts: shared.value.encode(texts), pa.list_(pa.int32()), text_column, _RESOLVED_TOGETHER)
     return docs.withColumn("token_ids", ids)
 
 
@@ -130,6 +149,6 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids")
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
+        return pa.concat_arrays([shared.value.decode(chunk) for chunk in chunks(ids)])
 
     return rows.withColumn("decoded", decoded(column(ids_column)))

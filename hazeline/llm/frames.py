@@ -24,19 +24,22 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``CHUNK_BYTES``, at least one. No text is cut."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // CHUNK_BYTES
-    for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]):
-        yield texts[start:end]
+def chunks(rows: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices, at least one, with about so many bytes of texts or entries of lists. No row is cut."""
+    lengths = rows.value_lengths() if isinstance(rows, pa.ListArray) else pc.binary_length(rows)
+    filled = np.cumsum(lengths.fill_null(0).to_numpy() + 1, dtype=np.int64) // size
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(rows)]):
+        yield rows[start:end]
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: pa.DataType, text_column: str) -> Column:
+def per_text(
+    kernel: Callable[[pa.Array], pa.Array], result_type: pa.DataType, text_column: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that ``kernel`` computes inside tasks, one value for each whole text of a chunk."""
 
     @F.arrow_udf(from_arrow_type(result_type))
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(chunk).cast(result_type) for chunk in chunks(texts)])
+        return pa.concat_arrays([kernel(chunk).cast(result_type) for chunk in chunks(texts, chunk_bytes)])
 
     return over_texts(whole_text(text_column))
 

@@ -44,9 +44,8 @@ def test_the_hash_is_minimal_and_perfect_and_knows_strangers(ranks):
 
 
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
-    ranks = {b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"ab": 4, b"aa": 5}
-    assert bpe.merge_bytes(b"abc", ranks) == [0, 3]
-    assert bpe.merge_bytes(b"aaa", ranks) == [5, 0]
+    merge = bpe.Merger({b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"ab": 4, b"aa": 5})
+    assert (merge(b"abc"), merge(b"aaa")) == ([0, 3], [5, 0])
 
 
 def test_a_whole_token_is_used_even_if_no_merges_lead_to_it():
