@@ -64,7 +64,8 @@ def typed_events(lake: DataFrame) -> DataFrame:
         elif stored[name] != sql_type:
             converted[name] = F.col(name).try_cast(sql_type)
     if EVENT_INSTANT in stored:
-        converted["event_time"] = F.col(EVENT_INSTANT)
+        # Older files of the same lake may have only the text.
+        converted["event_time"] = F.coalesce(EVENT_INSTANT, converted.get("event_time", "event_time"))
     return lake.withColumns(converted).drop(EVENT_INSTANT)
 
 

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from hazeline.operators.sampling import sample_rows
 from hazeline.schemas import HISTORY_CSV, LAKE
 from hazeline.sources.history import infer_column_types, read_history, records_from_files
-from hazeline.sources.lake import read_lake
+from hazeline.sources.lake import EVENT_INSTANT, read_lake, typed_events
 from hazeline.sources.tables import read_table, replace_table, table_path
 from hazeline.storage import materialize, new_folder, require_apart, shared_folder
 from tests.builders import START, events, table
@@ -123,6 +123,12 @@ def test_a_lake_without_ids_may_store_its_values_as_text(spark, tmp_path):
     assert found == {0.0: (START, 20.5, 50.0, None), 1.0: (None, None, None, None)}
 
 
+def test_the_time_text_is_parsed_only_where_no_instant_is_stored(spark):
+    layout = {"event_id": "bigint", "event_time": "string", EVENT_INSTANT: "timestamp"}
+    rows = [{"event_time": "not read", EVENT_INSTANT: START}, {"event_time": "2026-03-31T22:00:00Z"}]
+    assert keyed(typed_events(table(spark, layout, rows)), "event_id", "event_time") == {0: START, 1: START}
+
+
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     replace_table(events(spark, [{}, {}]), str(tmp_path))
     assert replace_table(events(spark, [{}]), str(tmp_path)).count() == 1
