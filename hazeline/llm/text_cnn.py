@@ -6,7 +6,7 @@ forms and compounds share. Only hashes seen in training have a row; all others a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from hazeline.llm.words import Words, span_hashes
 
 _STEM_LETTERS = (3, 5, 7)
 _WINDOWS_AT_ONCE = 1 << 14
+_TEXTS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -53,20 +54,38 @@ def _hashed_one_by_one(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (hashes[:, first:end] for first, end in pairwise(bounds))
 
 
-def _cause_chances(rows_of_texts: list[np.ndarray], labels: np.ndarray, rows: int) -> np.ndarray:
+def _frequent_hashes(texts: pa.Array, most: int) -> np.ndarray:
+    """The hashes that the most texts have, at least two."""
+    packed = bytearray()
+    for own in _hashed_one_by_one(texts):
+        packed += pd.unique(own.ravel()).data
+    hashes = np.frombuffer(packed, np.uint64)
+    hashes.sort()
+    firsts = np.flatnonzero(np.append(len(hashes) > 0, hashes[1:] != hashes[:-1]))
+    counts = np.diff(firsts, append=len(hashes))
+    return hashes[firsts[np.argsort(-counts, kind="stable")[: min(most, (counts > 1).sum())]]]
+
+
+def _cause_chances(examples: list[np.ndarray], labels: np.ndarray, rows: int) -> np.ndarray:
     """For each row, the chance that it alone makes a text positive: a noisy-or, fitted by expectation maximisation.
 
     Max pooling passes a gradient to one window in thousands, so from a random start a network memorises long texts
     before it finds the words that matter. These chances tell it where to look first. Unlike plain frequency ratios,
     they give nothing to words that merely keep company with the telling ones.
     """
-    occurrences = np.bincount(np.concatenate(rows_of_texts), minlength=rows)
-    positives = [own for own, label in zip(rows_of_texts, labels, strict=True) if label]
-    row, text = np.concatenate(positives), np.repeat(np.arange(len(positives)), [len(own) for own in positives])
+    occurrences, positives = np.zeros(rows), []
+    for some in batched(zip(examples, labels, strict=True), _TEXTS_AT_ONCE):
+        different = [pd.unique(own.ravel()) for own, _ in some]
+        occurrences += np.bincount(np.concatenate(different), minlength=rows)
+        if positive := list(compress(different, (label for _, label in some))):
+            positives.append((np.concatenate(positive), [len(own) for own in positive]))
     chances = np.where(np.arange(rows) > 0, 0.01, 0.0)
     for _ in range(40):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-chances)[row], len(positives)))
-        chances = chances * np.bincount(row, (1 / explained)[text], rows) / (occurrences + 2)
+        harmless, blame = np.log1p(-chances), np.zeros(rows)
+        for own, sizes in positives:
+            explained = 1 - 0.99 * np.exp(np.add.reduceat(harmless[own], offsets(sizes)[:-1]))
+            blame += np.bincount(own, np.repeat(1 / explained, sizes), rows)
+        chances = chances * blame / (occurrences + 2)
     return chances
 
 
@@ -93,13 +112,9 @@ class TextCnn:
             network = cls(np.empty(0, np.uint64), settings)
             network.bias[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
             return network
-        hashes = np.concatenate([pd.unique(own.ravel()) for own in _hashed_one_by_one(texts)])
-        hashes, counts = np.unique(hashes, return_counts=True)
-        frequent = np.argsort(-counts, kind="stable")[: min(settings.max_rows, (counts > 1).sum())]
-        network = cls(hashes[frequent], settings)
+        network = cls(_frequent_hashes(texts, settings.max_rows), settings)
         examples = [network._padded_rows(own, np.array([0, own.shape[1]]))[0] for own in _hashed_one_by_one(texts)]
-        chances = _cause_chances([pd.unique(rows.ravel()) for rows in examples], labels, len(network.embeddings))
-        network._start_from(chances, settings)
+        network._start_from(_cause_chances(examples, labels, len(network.embeddings)), settings)
         network._train(examples, labels, settings)
         return network
 
