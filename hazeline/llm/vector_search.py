@@ -82,7 +82,10 @@ def build_index(
     shard_rows: int = 16_384,
     page_entries: int = 128,
 ) -> VectorIndex:
-    """Index every row, except those with a null id or vector or with a null, NaN or infinite component."""
+    """Index every row, except those with a null id or vector or with a null, NaN or infinite component.
+
+    A task holds a few copies of a shard in doubles, so vectors of thousands of components call for fewer rows.
+    """
     if page_entries < 2:
         raise ValueError("A page must have room for two entries.")
     shards = max(1, ceil(vectors.count() / shard_rows))
@@ -103,7 +106,7 @@ def top_inner_products(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     skip_own_id: bool = True,
-    block_rows: int = 1024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all if fewer.
 
