@@ -16,7 +16,7 @@ from hazeline.llm.frames import offsets
 
 _TABLES_PER_WALK = 4
 _STEPS_PER_KEY = 3
-_WALKS_PER_ROUND = 4
+_WALKS_AT_A_TIME = 4
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -61,10 +61,10 @@ class WindowHashes:
         originals, copies, copy_starts = _edited_copies(size, edits, trials, np.random.default_rng([size, edits, seed]))
         missed, walks = np.arange(trials), 0
         while len(missed) > trials * (1 - recall) / 2:
-            more = cls.draw(size, range(walks, walks + _WALKS_PER_ROUND), seed)
+            more = cls.draw(size, range(walks, walks + _WALKS_AT_A_TIME), seed)
             original_keys = more.keys(originals, missed * size, len(originals))
             missed = missed[(original_keys != more.keys(copies, copy_starts[missed], len(copies))).all(axis=1)]
-            walks += _WALKS_PER_ROUND
+            walks += _WALKS_AT_A_TIME
         return cls.draw(size, range(walks), seed)
 
     @property
