@@ -14,13 +14,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.cgk import WindowHashes, closest_passage
-from hazeline.llm.frames import column, per_text, ranges, whole_text, without_ids
+from hazeline.llm.frames import column, per_text, ranges, whole_text
 from hazeline.llm.words import Words, mix
-from hazeline.storage import materialize
+from hazeline.sources.tables import staged
 
 # Longer items are indexed in pieces, since walks drift apart over long distances. If an item is within its share of
 # edits, so is one of its pieces.
@@ -167,19 +167,23 @@ class _BenchmarkIndex:
         return matches
 
 
-def _search_block(
-    docs: DataFrame, block: DataFrame, settings: MatchSettings, id_column: str, text_column: str
-) -> DataFrame:
+def _blocks(benchmark: DataFrame, settings: MatchSettings) -> list[DataFrame]:
+    """The different items, hashed into at least one block."""
+    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    blocks = ceil(size / settings.block_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def _matches(block: DataFrame, settings: MatchSettings, text_column: str) -> Column:
+    """The list of each text's matches with the items of a block."""
     items = block.toArrow()
-    index = docs.sparkSession.sparkContext.broadcast(
+    index = block.sparkSession.sparkContext.broadcast(
         _BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), settings)
     )
     figures = dict.fromkeys(("item_words", "edits", "start", "end"), pa.int32())
     matches_type = pa.list_(pa.struct({"item_id": items["item_id"].type, **figures}))
-    matches = per_text(lambda texts: pa.array(index.value.search(texts), matches_type), matches_type, text_column)
-    found = materialize(docs.select(column(id_column), F.inline(matches)))
-    index.unpersist()
-    return found
+    return per_text(lambda texts: pa.array(index.value.search(texts), matches_type), matches_type, text_column)
 
 
 def find_contamination(
@@ -198,20 +202,17 @@ def find_contamination(
     on either side. Repeated benchmark rows count once, and a repeated document row repeats its matches. Other columns
     are ignored.
     """
-    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    blocks = ceil(size / settings.block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_search_block(docs, items.where(block_of == n), settings, id_column, text_column) for n in range(blocks))
-    return reduce(DataFrame.union, found)
+    matches = (_matches(block, settings, text_column) for block in _blocks(benchmark, settings))
+    return reduce(DataFrame.union, (staged(docs.select(column(id_column), F.inline(found))) for found in matches))
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: MatchSettings = MatchSettings(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_column: str = "text"
 ) -> DataFrame:
-    """The unchanged rows whose id :func:`find_contamination` doesn't report. Rows without an id stay."""
-    return without_ids(docs, find_contamination(docs, benchmark, settings, id_column, text_column), id_column)
+    """The unchanged rows that :func:`find_contamination` doesn't report, filtered in the scan.
+
+    Between blocks the remaining rows are stored, so that a task needs the index of one block only.
+    """
+    for number, block in enumerate(_blocks(benchmark, settings)):
+        docs = (staged(docs) if number else docs).where(F.size(_matches(block, settings, text_column)) == 0)
+    return docs

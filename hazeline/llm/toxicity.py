@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import column, per_text, whole_text, without_ids
+from hazeline.llm.frames import column, per_text, whole_text, with_fields
 from hazeline.llm.labels import binary_labels
 from hazeline.llm.text_cnn import NetworkSettings, TextCnn
 from hazeline.sources.tables import staged
 
 DEFAULT_THRESHOLD = 0.7
 
+# So many ids, about 16 MB, may be broadcast to pick the labelled documents in the scan.
+_BROADCAST_IDS = 1_000_000
 _STEPS = 100
 # A threshold moves this far from the default for each error that it saves, so that a few labels can't swing it.
 _SHIFT_PER_ERROR = 0.25
@@ -62,15 +64,18 @@ def fit_toxicity(
     return TextCnn.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
 
 
+def _score(docs: DataFrame, network: TextCnn, text_column: str) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    return per_text(lambda texts: pa.array(shared.value.scores(texts)), pa.float64(), text_column)
+
+
 def score_toxicity(docs: DataFrame, network: TextCnn, text_column: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, for each whole text however long. A null text scores as the empty one does.
 
     Every row is scored on its own, so repeated rows stay and an empty table stays empty. Other columns pass through,
     but for an existing ``score``, which is replaced. The broadcast network is bounded by its ``max_rows``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
-    score = per_text(lambda texts: pa.array(shared.value.scores(texts)), pa.float64(), text_column)
-    return docs.withColumn("score", score)
+    return with_fields(docs, F.struct(_score(docs, network, text_column).alias("score")), ["score"])
 
 
 def language_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -94,6 +99,14 @@ def language_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD) -
     return histograms.select("language", (best.cut / _STEPS).alias("threshold"))
 
 
+def _calibrated(rows: DataFrame, known: DataFrame, network: TextCnn | None) -> tuple[TextCnn, DataFrame, DataFrame]:
+    """For ``(id, language, text)`` and its labels: the network, the stored scores and the stored thresholds."""
+    if network is None:
+        network = fit_toxicity(rows, known, id_column="id", label_column="label")
+    scored = staged(rows.select("id", "language", _score(rows, network, "text").alias("score")))
+    return network, scored, staged(language_thresholds(scored.join(known, "id")))
+
+
 def judge_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -108,17 +121,34 @@ def judge_toxicity(
     Unless a network is given, one is fitted to ``labels``. Languages without labels get the default threshold. Odd
     rows are treated as :func:`fit_toxicity` and :func:`score_toxicity` say, and other columns are ignored.
     """
-    if network is None:
-        network = fit_toxicity(docs, labels, id_column=id_column, text_column=text_column, label_column=label_column)
     rows = docs.select(*map(column, (id_column, language_column, text_column))).toDF("id", "language", "text")
-    scored = staged(score_toxicity(rows, network).drop("text"))
-    thresholds = staged(language_thresholds(scored.join(binary_labels(labels, id_column, label_column), "id")))
+    _, scored, thresholds = _calibrated(rows, binary_labels(labels, id_column, label_column), network)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     rejected = F.col("score") >= threshold
     judged = scored.join(thresholds, scored.language.eqNullSafe(thresholds.language), "left")
     return judged.select(scored.id.alias(id_column), "score", threshold.alias("threshold"), rejected.alias("rejected"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The unchanged rows whose id :func:`judge_toxicity` with ``options`` doesn't reject. Rows without an id stay."""
-    return without_ids(docs, judge_toxicity(docs, labels, id_column=id_column, **options).where("rejected"), id_column)
+def drop_toxic(
+    docs: DataFrame,
+    labels: DataFrame,
+    network: TextCnn | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+    label_column: str = "toxic",
+) -> DataFrame:
+    """The unchanged rows that :func:`judge_toxicity` doesn't reject.
+
+    Network and thresholds come first, so that the documents are filtered in the scan and no text is shuffled. If the
+    labelled ones are too many to pick by a broadcast, all documents are scored for the thresholds as well.
+    """
+    rows = docs.select(*map(column, (id_column, language_column, text_column))).toDF("id", "language", "text")
+    known = staged(binary_labels(labels, id_column, label_column))
+    if known.count() <= _BROADCAST_IDS:
+        rows = staged(rows.join(F.broadcast(known.select("id")), "id", "left_semi"))
+    network, _, thresholds = _calibrated(rows, known, network)
+    wrapped = docs.select(F.struct("*"), column(language_column), column(text_column)).toDF("row", "own", "text")
+    judged = wrapped.join(thresholds, F.col("own").eqNullSafe(F.col("language")), "left")
+    is_clean = _score(docs, network, "text") < F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
+    return judged.where(is_clean).select("row.*")

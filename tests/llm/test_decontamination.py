@@ -94,9 +94,10 @@ def test_a_passage_does_not_reach_across_documents(spark):
 @pytest.mark.parametrize("changed", [{"block_bytes": 600}, {"edit_share": 0.4}])
 def test_blocks_of_the_benchmark_and_unscreened_windows_find_the_same_copies(spark, changed):
     items = [prose(20, seed) for seed in range(10)]
-    docs = documents(spark, [f"{prose(30, 50 + no)} {item}" for no, item in enumerate(items)])
+    docs = documents(spark, [f"{prose(30, 50 + no)} {item}" for no, item in enumerate([*items, ""])])
     found = find_contamination(docs, benchmark(spark, items), MatchSettings(**changed))
     assert keyed(found, "doc_id", "item_id", "edits") == {no: (no, 0) for no in range(10)}
+    assert list(keyed(drop_contaminated(docs, benchmark(spark, items), MatchSettings(**changed)), "doc_id")) == [10]
 
 
 def test_odd_rows_have_their_defined_results(spark):
@@ -106,7 +107,7 @@ def test_odd_rows_have_their_defined_results(spark):
     items = benchmark(spark, [item, None, "", "Yes."])
     found = records(find_contamination(docs, items.union(items)))
     assert sorted(str(row["doc_id"]) for row in found) == ["3", "4", "4", "None"]
-    assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id IS NULL OR doc_id < 3"))
+    assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id < 3"))
     assert find_contamination(docs, benchmark(spark, [])).isEmpty()
     assert find_contamination(documents(spark, []), items).isEmpty()
 

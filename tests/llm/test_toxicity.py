@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.llm import queries
+from hazeline.llm import queries, toxicity
 from hazeline.llm.text_cnn import NetworkSettings, TextCnn
 from hazeline.llm.toxicity import (
     SampleBounds,
@@ -77,6 +77,19 @@ def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
     assert keyed(language_thresholds(scored), "language", "threshold") == expected
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_a_language_in_which_a_word_is_harmless_keeps_its_documents(spark, monkeypatch, broadcast_ids):
+    class Unsure:
+        def scores(self, texts: pa.Array) -> np.ndarray:
+            return np.array([{"grexnob": 0.8}.get(text, 0.1) for text in texts.to_pylist()])
+
+    monkeypatch.setattr(toxicity, "_BROADCAST_IDS", broadcast_ids)
+    docs = documents(spark, ["grexnob", "fine"] * 20).withColumn("lang", F.when(F.col("doc_id") < 20, "en"))
+    labels = small_table(spark, [(no, int(no < 20 and no % 2 == 0)) for no in range(10, 30)], LABELS)
+    rejected = set(keyed(judge_toxicity(docs, labels, Unsure()).where("rejected"), "doc_id"))
+    assert rejected == set(range(0, 20, 2)) == set(range(40)) - set(keyed(drop_toxic(docs, labels, Unsure()), "doc_id"))
+
+
 def test_odd_rows_have_their_defined_results(spark, network):
     docs = documents(spark, [None, "", "grexnob", "grexnob", "grexnob"], [0, 1, 2, 2, None])
     docs = docs.withColumns({"lang": F.lit(None).cast("string"), "score": F.lit("x"), "label": F.lit("x")})
@@ -85,7 +98,7 @@ def test_odd_rows_have_their_defined_results(spark, network):
     assert 0 <= scores[0] == scores[1] < 0.7 <= scores[2] == scores[3] <= 1
 
     kept = drop_toxic(docs, labels, network=network)
-    assert (kept.columns, set(keyed(kept, "doc_id"))) == (docs.columns, {0, 1, None})
+    assert (kept.columns, set(keyed(kept, "doc_id"))) == (docs.columns, {0, 1})
     for known, share in ((labels, 1 / 3), (labels.limit(0), 1 / 2)):
         assert [row["score"] for row in records(judge_toxicity(docs, known))] == pytest.approx([share] * 5)
     assert judge_toxicity(docs.limit(0), labels).isEmpty()
