@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import chunks, column, lists, offsets, per_text
+from hazeline.llm.frames import chunks, column, lists, offsets, per_text, share
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import pretokens
 
@@ -135,7 +135,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") ->
     Null and empty texts have no tokens. Every row is encoded on its own, so repeated rows stay and an empty table
     stays empty. Other columns pass through, but for an existing ``token_ids``, which is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
     ids = per_text(lambda texts: shared.value.encode(texts), pa.list_(pa.int32()), text_column, _RESOLVED_TOGETHER)
     return docs.withColumn("token_ids", ids)
 
@@ -145,7 +145,7 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids")
 
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(codec)
+    shared = share(rows.sparkSession, codec)
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.cgk import WindowHashes, closest_passage
-from hazeline.llm.frames import column, per_text, ranges, whole_text
+from hazeline.llm.frames import column, per_text, ranges, share, whole_text
 from hazeline.llm.words import Words, mix
 from hazeline.sources.tables import staged
 
@@ -178,12 +178,11 @@ def _blocks(benchmark: DataFrame, settings: MatchSettings) -> list[DataFrame]:
 def _matches(block: DataFrame, settings: MatchSettings, text_column: str) -> Column:
     """The list of each text's matches with the items of a block."""
     items = block.toArrow()
-    index = block.sparkSession.sparkContext.broadcast(
-        _BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), settings)
-    )
+    index = _BenchmarkIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), settings)
+    shared = share(block.sparkSession, index)
     figures = dict.fromkeys(("item_words", "edits", "start", "end"), pa.int32())
     matches_type = pa.list_(pa.struct({"item_id": items["item_id"].type, **figures}))
-    return per_text(lambda texts: pa.array(index.value.search(texts), matches_type), matches_type, text_column)
+    return per_text(lambda texts: pa.array(shared.value.search(texts), matches_type), matches_type, text_column)
 
 
 def find_contamination(

@@ -1,12 +1,14 @@
 """The Spark side that the corpus operators share: whole texts in, typed columns out."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -14,6 +16,21 @@ from pyspark.sql.pandas.types import from_arrow_type
 CHUNK_BYTES = 1 << 19
 
 
+class _WithCode:
+    """Pickles as its value does, but with the code of its classes, which a broadcast would only name."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size. Each worker loads it once, and needs no copy of this package for that."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def column(name: str) -> Column:
     """The top-level column of that name, which may hold dots and backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import column, per_text, whole_text, with_fields
+from hazeline.llm.frames import column, per_text, share, whole_text, with_fields
 from hazeline.llm.labels import binary_labels
 from hazeline.llm.text_cnn import NetworkSettings, TextCnn
 from hazeline.sources.tables import staged
@@ -65,7 +65,7 @@ def fit_toxicity(
 
 
 def _score(docs: DataFrame, network: TextCnn, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = share(docs.sparkSession, network)
     return per_text(lambda texts: pa.array(shared.value.scores(texts)), pa.float64(), text_column)
 
 
