@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import chunks, column, lists, offsets, per_text, share
+from hazeline.llm.frames import chunks, column, lists, offsets, per_text, share, with_fields
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import pretokens
 
@@ -137,7 +137,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") ->
     """
     shared = share(docs.sparkSession, codec)
     ids = per_text(lambda texts: shared.value.encode(texts), pa.list_(pa.int32()), text_column, _RESOLVED_TOGETHER)
-    return docs.withColumn("token_ids", ids)
+    return with_fields(docs, F.struct(ids.alias("token_ids")), ["token_ids"])
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids") -> DataFrame:
