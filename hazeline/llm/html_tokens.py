@@ -158,7 +158,7 @@ class Page:
         self.nodes.append(self._element)
 
     def _settle_furniture(self) -> None:
-        """All inside furniture is furniture. But whatever they call themselves, wrappers and an article's head aren't."""
+        """All inside furniture is furniture. Wrappers and an article's head aren't, whatever they call themselves."""
         for node in self.nodes[:0:-1]:
             node.parent.size += node.size + len(node.text)
             node.parent.leads |= node.leads or node.tag in ("h1", "main")

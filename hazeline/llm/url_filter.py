@@ -29,7 +29,8 @@ class Propagation:
 
     A host passes ``damping`` of its score on, evenly over its edges. Steps go on until less than ``tolerance`` of
     either score's seed weight can still arrive. Scores are in units of one full seed, so that they don't shrink as
-    the graph grows, and a host is blocked if its distrust exceeds its trust by more than ``threshold``.
+    the graph grows. A host is blocked if its distrust exceeds its trust by more than ``threshold`` of one seed, and
+    also of that trust, since a hub gathers much of both.
     """
 
     damping: float = 0.85
@@ -109,7 +110,8 @@ def judge_urls(
     all_seeds = ruled_seeds if seeds is None else ruled_seeds.union(seeds.select(ruled_seeds.columns))
     scores = staged(propagate(host_links(pages, url_column, html_column), all_seeds, settings))
 
-    by_links = F.when(F.col("distrust") - F.col("trust") > settings.threshold, "block").otherwise("allow")
+    excess = (F.col("distrust") - F.col("trust")) / F.greatest("trust", F.lit(1.0))
+    by_links = F.when(excess > settings.threshold, "block").otherwise("allow")
     verdict = F.coalesce("fit.verdict", by_links).alias("verdict")
     judged = ruled.join(scores, "host", "left").fillna(0.0, ["trust", "distrust"])
     return judged.select(F.col("id").alias(id_column), "host", "path", "fit.rule", verdict, "trust", "distrust")

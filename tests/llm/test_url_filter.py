@@ -76,6 +76,13 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_unless_they_are_trust
     }
 
 
+def test_the_threshold_grows_with_the_trust_of_a_hub(spark):
+    scores = {"a": (0.0, 0.5), "b": (0.0, 0.51), "c": (100.0, 150.0), "d": (100.0, 151.0)}
+    seeds = small_table(spark, [(host, *pair) for host, pair in scores.items()], SEEDS)
+    judged = judge_urls(pages(spark, [(f"http://{host}/", None) for host in scores]), [], seeds)
+    assert keyed(judged, "host", "verdict") == {"a": "allow", "b": "block", "c": "allow", "d": "block"}
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     table = pages(spark, [("http://a.net/", "")]).withColumns({"host": F.lit(1), "verdict": F.lit(1), "id": F.lit(1)})
     assert [row["verdict"] for row in records(judge_urls(table.union(table), queries.URL_RULES))] == ["block"] * 2
