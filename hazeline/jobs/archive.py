@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.labels import is_buffering
 from hazeline.sources.lake import DAY_FILES, finite_events, read_lake, typed_events, with_event_date
 from hazeline.sources.tables import read_output, small_table
-from hazeline.storage import exists, find, make_folder, move, move_all, require_apart
+from hazeline.storage import find, move, move_all, require_apart
 
 _DAY = ("event_date", "city")
 # What a run stores. Unlike means, these can be combined with those of other runs.
