@@ -15,6 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Array kernels need some tens of bytes per character, so they get a batch's texts about this many bytes at a time.
 CHUNK_BYTES = 1 << 19
 
+# A batch and its result lie outside the heap several times over, in the JVM and in Python. At Spark's default of 64 MB
+# that adds hundreds of megabytes per core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 class _WithCode:
     """Pickles as its value does, but with the code of its classes, which a broadcast would only name."""
@@ -52,11 +56,19 @@ def chunks(rows: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
 def per_text(
     kernel: Callable[[pa.Array], pa.Array], result_type: pa.DataType, text_column: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """The column that ``kernel`` computes inside tasks, one value for each whole text of a chunk."""
+    """The column that ``kernel`` computes inside tasks, one value for each whole text of a chunk.
+
+    A session that hasn't chosen a size for its Arrow batches gets a small one, on which no result depends.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(from_arrow_type(result_type))
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(chunk).cast(result_type) for chunk in chunks(texts, chunk_bytes)])
+        values = pa.concat_arrays([kernel(chunk).cast(result_type) for chunk in chunks(texts, chunk_bytes)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return over_texts(whole_text(text_column))
 
