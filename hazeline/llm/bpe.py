@@ -6,7 +6,6 @@ merged from their bytes, which are kept as a linked list with a heap of the poss
 
 import base64
 import os
-from array import array
 from collections import defaultdict
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
@@ -18,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.frames import chunks, column, lists, offsets, per_text, share, with_fields
+from hazeline.llm.merge_cache import MergeCache
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import pretokens
 
-# A worker remembers the merges of this many pre-tokens of up to this many bytes, about 100 MB at most.
-_REMEMBERED, _REMEMBERED_BYTES = 600_000, 32
 # Equal pre-tokens are resolved together within so many bytes of text.
 _RESOLVED_TOGETHER = 4 << 20
 # The vocabulary is broadcast, and those of today's models have a tenth of this.
@@ -86,21 +84,10 @@ class BytePairCodec:
         tokens = {rank: token for token, rank in ranks.items()}
         if len(tokens) < len(ranks) or min(tokens) < 0 or max(tokens) > _MAX_TOKEN_ID:
             raise ValueError(f"Ranks must differ and lie between 0 and {_MAX_TOKEN_ID}.")
-        self._merger = Merger(ranks)
+        self._merges = MergeCache(Merger(ranks))
         self._whole_tokens = PerfectHash(list(ranks))
-        self._ids = np.fromiter(ranks.values(), np.int32)
+        self._whole_ids = lists(np.fromiter(ranks.values(), np.int32), np.ones(len(ranks), np.int32))
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-        self._merged: dict[bytes, bytes] = {}
-
-    def _merge(self, piece: bytes) -> bytes:
-        tokens = array("i", self._merger(piece)).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            if len(self._merged) >= _REMEMBERED:
-                # Frequent pre-tokens are met early, so the later half makes room.
-                for _ in range(_REMEMBERED // 2):
-                    self._merged.popitem()
-            self._merged[piece] = tokens
-        return tokens
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Each different pre-token of the texts is resolved once."""
@@ -109,14 +96,9 @@ class BytePairCodec:
         text_starts = offsets(np.concatenate([np.diff(starts) for starts in text_starts]))
         entries = self._whole_tokens.find(pieces.dictionary)
         misses = np.flatnonzero(entries < 0)
-        remembered = self._merged.get
-        merged = [remembered(piece) or self._merge(piece) for piece in pieces.dictionary.take(misses).to_numpy(False)]
         # One table holds the whole tokens, then the merged pre-tokens.
-        entries[misses] = len(self._ids) + np.arange(len(misses))
-        table = lists(
-            np.concatenate([self._ids, np.frombuffer(b"".join(merged), np.int32)]),
-            np.concatenate([np.ones_like(self._ids), np.fromiter(map(len, merged), np.int32) // self._ids.itemsize]),
-        )
+        table = pa.concat_arrays([self._whole_ids, self._merges.tokens(pieces.dictionary.take(misses))])
+        entries[misses] = len(self._whole_ids) + np.arange(len(misses))
         tokens = table.take(entries[pieces.indices.to_numpy()])
         return pa.ListArray.from_arrays(tokens.offsets.take(text_starts), tokens.values)
 

@@ -13,7 +13,8 @@ _SPREAD = 0xD6E8FEB86659FD93
 _WORD = (1 << 64) - 1
 
 
-def _hashes(keys: pa.LargeBinaryArray) -> np.ndarray:
+def key_hashes(keys: pa.LargeBinaryArray) -> np.ndarray:
+    """A 64-bit hash of each byte string."""
     _, bounds, data = keys.buffers()
     bounds = np.frombuffer(bounds, np.int64)[keys.offset : keys.offset + len(keys) + 1]
     return span_hashes(np.frombuffer(data, np.uint8)[: bounds[-1]] + np.uint16(1), bounds[:-1], bounds[1:])
@@ -32,7 +33,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         slots = len(keys)
-        hashes = _hashes(pa.array(keys, pa.large_binary()))
+        hashes = key_hashes(pa.array(keys, pa.large_binary()))
         if not keys or len(np.unique(hashes)) < slots:
             raise ValueError("Needs at least one key, and no two keys with the same hash.")
         self._displacements = np.zeros(slots // 2 + 1, np.int32)
@@ -55,7 +56,7 @@ class PerfectHash:
 
     def slots(self, keys: pa.LargeBinaryArray) -> np.ndarray:
         """The slot of each key. Strings that aren't keys get an arbitrary one."""
-        hashes = _hashes(keys)
+        hashes = key_hashes(keys)
         stored = self._displacements[hashes % len(self._displacements)]
         displaced = _displaced(hashes, stored.astype(np.uint64), len(self._keys))
         return np.where(stored < 0, ~stored, displaced.astype(np.int32))

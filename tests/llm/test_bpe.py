@@ -3,6 +3,7 @@
 import hashlib
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -11,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hazeline.llm import bpe, queries
+from hazeline.llm import bpe, merge_cache, queries
+from hazeline.llm.merge_cache import MergeCache
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import SPLIT_PATTERN, pretokens
 from hazeline.sources.tables import read_table, small_table
@@ -48,6 +50,25 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert (merge(b"abc"), merge(b"aaa")) == ([0, 3], [5, 0])
 
 
+def test_a_remembered_pretoken_is_not_merged_again():
+    merged = []
+    cache = MergeCache(lambda piece: merged.append(piece) or list(piece))
+    for pieces in ([b"ab", b"c"], [], [b"de", b"c", b"ab"]):
+        assert cache.tokens(pa.array(pieces, pa.large_binary())).to_pylist() == list(map(list, pieces))
+    assert sorted(merged) == [b"ab", b"c", b"de"]
+
+
+@pytest.mark.parametrize("hash_bits", [1, 64])
+def test_neither_a_full_cache_nor_equal_hashes_change_the_ids(monkeypatch, hash_bits):
+    whole_hashes = merge_cache.key_hashes
+    monkeypatch.setattr(merge_cache, "key_hashes", lambda keys: whole_hashes(keys) >> (64 - hash_bits))
+    cache, random = MergeCache(list, max_bytes=1000), np.random.default_rng(1)
+    for _ in range(50):
+        pieces = [b"%d" % number * (1 if number else 2000) for number in random.choice(100, 20, replace=False)]
+        assert cache.tokens(pa.array(pieces, pa.large_binary())).to_pylist() == list(map(list, pieces))
+        assert cache.nbytes <= 1000
+
+
 def test_a_whole_token_is_used_even_if_no_merges_lead_to_it():
     codec = bpe.BytePairCodec({bytes([byte]): byte for byte in range(256)} | {b"abc": 300})
     assert codec.encode(pa.array(["abc", "abcd"])).to_pylist() == [[300], list(b"abcd")]
