@@ -2,9 +2,12 @@
 
 A word's vector is the sum of those under its hash and under the hashes of its first few letters, which its inflected
 forms and compounds share. Only hashes seen in training have a row; all others are zero and collide with nothing.
+
+Pooling keeps each filter's few largest responses (Kalchbrenner, Grefenstette and Blunsom, 2014), so that several
+doubtful words can weigh more than one, however far apart they stand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, compress, pairwise
 
@@ -23,16 +26,22 @@ _TEXTS_AT_ONCE = 500
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The network's shape and training. At most ``max_rows`` hashes, the most frequent, get an embedding."""
+    """The network's shape and training. At most ``max_rows`` hashes, the most frequent, get an embedding.
+
+    Pooling keeps ``peaks`` responses of each filter. Training hides a share ``dropout`` of a text's hashes, so that
+    the network learns to judge a word by its stems too, as it must for the forms that it has never seen.
+    """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 3
     max_rows: int = 1 << 18
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.3
+    dropout: float = 0.2
     seed: int = 42
 
 
@@ -66,7 +75,7 @@ def _frequent_hashes(texts: pa.Array, most: int) -> np.ndarray:
     return hashes[firsts[np.argsort(-counts, kind="stable")[: min(most, (counts > 1).sum())]]]
 
 
-def _cause_chances(examples: list[np.ndarray], labels: np.ndarray, rows: int) -> np.ndarray:
+def _cause_chances(examples: Sequence[np.ndarray], labels: np.ndarray, rows: int) -> np.ndarray:
     """For each row, the chance that it alone makes a text positive: a noisy-or, fitted by expectation maximisation.
 
     Max pooling passes a gradient to one window in thousands, so from a random start a network memorises long texts
@@ -75,7 +84,7 @@ def _cause_chances(examples: list[np.ndarray], labels: np.ndarray, rows: int) ->
     """
     occurrences, positives = np.zeros(rows), []
     for some in batched(zip(examples, labels, strict=True), _TEXTS_AT_ONCE):
-        different = [pd.unique(own.ravel()) for own, _ in some]
+        different = [pd.unique(own) for own, _ in some]
         occurrences += np.bincount(np.concatenate(different), minlength=rows)
         if positive := list(compress(different, (label for _, label in some))):
             positives.append((np.concatenate(positive), [len(own) for own in positive]))
@@ -89,6 +98,14 @@ def _cause_chances(examples: list[np.ndarray], labels: np.ndarray, rows: int) ->
     return chances
 
 
+def _largest(responses: np.ndarray, count: int) -> np.ndarray:
+    """Where each row has its largest value, its second largest, and so on. Those values are overwritten."""
+    places = np.empty((count, len(responses)), np.intp)
+    for place in places:
+        responses[np.arange(len(responses)), responses.argmax(axis=1, out=place)] = -np.inf
+    return places
+
+
 class TextCnn:
     """The classifier. Row 0 of the embeddings, always zero, stands for padding and for unknown hashes."""
 
@@ -102,7 +119,8 @@ class TextCnn:
         self._reach = np.arange(self._span * settings.dimensions) < widths[:, None] * settings.dimensions
         self.filters = (random.normal(0, 0.3, self._reach.shape) * self._reach).astype(np.float32)
         self.filter_biases = np.zeros(len(widths))
-        self.weights = random.normal(0, 0.1, len(widths))
+        # A row of weights for the filters' largest responses, one for their second largest, and so on.
+        self.weights = np.tile(random.normal(0, 0.1, len(widths)) / settings.peaks, (settings.peaks, 1))
         self.bias = np.zeros(1)
 
     @classmethod
@@ -114,24 +132,32 @@ class TextCnn:
             return network
         network = cls(_frequent_hashes(texts, settings.max_rows), settings)
         examples = [network._padded_rows(own, np.array([0, own.shape[1]]))[0] for own in _hashed_one_by_one(texts)]
-        network._start_from(_cause_chances(examples, labels, len(network.embeddings)), settings)
+        # Words and each length of stem are fitted apart, or the words seen would leave no blame for their stems.
+        chances = [_cause_chances(kind, labels, len(network.embeddings)) for kind in zip(*examples, strict=True)]
+        network._start_from(np.max(chances, axis=0), settings)
         network._train(examples, labels, settings)
         return network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. Memory for the filters doesn't grow with a text's length."""
         rows, starts = self._padded_rows(*_hashed(texts))
-        pooled = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
+        peaks = len(self.weights)
+        pooled = np.full((len(texts), len(self.filters), peaks), -np.inf, np.float32)
         for first in range(0, starts[-1], _WINDOWS_AT_ONCE):
             responses = self.filters @ self._windows(rows[:, first : first + _WINDOWS_AT_ONCE + self._span - 1]).T
-            own = slice(starts.searchsorted(first, "right") - 1, starts.searchsorted(first + responses.shape[1]))
-            peaks = np.maximum.reduceat(responses, np.maximum(starts[own] - first, 0), axis=1)
-            pooled[:, own] = np.maximum(pooled[:, own], peaks)
-        return sigmoid(np.maximum(pooled.T + self.filter_biases, 0) @ self.weights + self.bias)
+            for text in range(starts.searchsorted(first, "right") - 1, starts.searchsorted(first + responses.shape[1])):
+                own = responses[:, max(starts[text] - first, 0) : starts[text + 1] - first]
+                pooled[text] = np.partition(np.concatenate([pooled[text], own], axis=1), -peaks)[:, -peaks:]
+        pooled = np.sort(pooled)[..., ::-1].swapaxes(1, 2)
+        return self._output(np.maximum(pooled + self.filter_biases, 0))
+
+    def _output(self, pooled: np.ndarray) -> np.ndarray:
+        """The probabilities for responses by text, peak and filter."""
+        return sigmoid((pooled * self.weights).sum(axis=(1, 2)) + self.bias)
 
     def _padded_rows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Embedding rows with enough padding around each text that no window sees two, and each text's first window."""
-        padding, sizes = max(self._span - 1, 1), np.diff(bounds)
+        padding, sizes = max(self._span - 1, len(self.weights)), np.diff(bounds)
         starts = offsets(sizes + padding)
         rows = np.zeros((len(hashes), starts[-1] + self._span - 1), np.int32)
         rows[:, ranges(starts[:-1] + padding, sizes)] = self._rows.get_indexer(hashes.ravel()).reshape(hashes.shape) + 1
@@ -149,23 +175,24 @@ class TextCnn:
         self.filters[first_filters] = 0
         self.filters[first_filters, :: settings.dimensions] = 1
         self.filters *= self._reach
-        self.weights[first_filters], self.bias[0] = 6 / len(settings.widths), -2
+        self.weights[:, first_filters], self.bias[0] = 6 / len(settings.widths) / settings.peaks, -2
 
     def _gradients(self, examples: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], tuple]:
         """The mean log loss's gradients by filters, filter biases, weights and bias, and by the embedding rows used."""
         peak_rows, peak_windows = [], []
         for rows in examples:
             windows = self._windows(rows)
-            peaks = (self.filters @ windows.T).argmax(axis=1)
-            peak_rows.append(rows[:, peaks[:, None] + np.arange(self._span)])
+            peaks = _largest(self.filters @ windows.T, len(self.weights))
+            peak_rows.append(rows[:, peaks[..., None] + np.arange(self._span)])
             peak_windows.append(windows[peaks])
         peak_rows, peak_windows = np.stack(peak_rows, axis=1), np.stack(peak_windows)
-        pooled = np.maximum((peak_windows * self.filters).sum(axis=2) + self.filter_biases, 0)
-        errors = (sigmoid(pooled @ self.weights + self.bias) - labels) / len(labels)
-        by_peak = errors[:, None] * self.weights * (pooled > 0)
-        by_filter = (by_peak[..., None] * peak_windows).sum(axis=0) * self._reach
+        pooled = np.maximum((peak_windows * self.filters).sum(axis=-1) + self.filter_biases, 0)
+        errors = (self._output(pooled) - labels) / len(labels)
+        by_peak = errors[:, None, None] * self.weights * (pooled > 0)
+        by_filter = (by_peak[..., None] * peak_windows).sum(axis=(0, 1)) * self._reach
         by_vector = (by_peak[..., None] * self.filters).reshape(*peak_rows.shape[1:], -1)
-        return [by_filter, by_peak.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)], (peak_rows, by_vector)
+        dense = [by_filter, by_peak.sum(axis=(0, 1)), np.tensordot(errors, pooled, 1), errors.sum(keepdims=True)]
+        return dense, (peak_rows, by_vector)
 
     def _train(self, examples: list[np.ndarray], labels: np.ndarray, settings: NetworkSettings) -> None:
         """Adam for the dense layers, and plain gradient steps for the embeddings, which keep rare words modest."""
@@ -175,7 +202,8 @@ class TextCnn:
         means, squares = ([np.zeros(values.shape) for values in dense] for _ in range(2))
         for step in range(1, settings.steps + 1):
             batch = np.concatenate([random.choice(members, settings.batch_size // 2) for members in classes])
-            gradients, (rows, by_vector) = self._gradients([examples[index] for index in batch], labels[batch])
+            thinned = [examples[index] * (random.random(examples[index].shape) >= settings.dropout) for index in batch]
+            gradients, (rows, by_vector) = self._gradients(thinned, labels[batch])
             for values, gradient, mean, square in zip(dense, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)

@@ -62,6 +62,23 @@ def test_training_learns_a_phrase_that_only_the_wider_filters_can_see():
         assert np.mean((network.scores(unseen) >= 0.5) == labels) == accuracy
 
 
+def test_a_word_that_offends_only_if_repeated_is_counted_however_far_apart():
+    def with_repeats(repeats: int, seed: int, gap: int = 20) -> str:
+        return " grexnob ".join(" ".join(words(gap, seed + part)) for part in range(repeats + 1))
+
+    repeats = np.array([0, 1, 3, 3] * 60)
+    network = TextCnn.fit(pa.array([with_repeats(own, no // 4) for no, own in enumerate(repeats)]), repeats // 3)
+    unseen = [with_repeats(own, 5000, gap) for own, gap in ((0, 80), (1, 40), (3, 20), (3, 20_000))]
+    assert (network.scores(pa.array(unseen)) >= 0.7).tolist() == [False, False, True, True]
+
+
+def test_a_form_that_training_has_not_seen_is_judged_by_its_stem():
+    texts, labels = corpus(240, 0)
+    inflected = [text.replace("snarfwit", "snarfwit" + "aeiou"[no % 5]) for no, text in enumerate(texts)]
+    unseen = pa.array([f" {word} ".join(words(2, 1)) for word in ("snarfwitted", "carpeted")])
+    assert (TextCnn.fit(pa.array(inflected), labels).scores(unseen) >= 0.7).tolist() == [True, False]
+
+
 def test_the_sample_keeps_its_bounds_and_counts_copies_once(spark):
     texts = documents(spark, ["copy"] * 50 + [f"text {no:05}" for no in range(50)]).withColumnRenamed("doc_id", "id")
     labels = texts.select("id", (F.col("id") < 50).cast("int").alias("label"))
