@@ -12,8 +12,8 @@ from hazeline.operators.features import with_calendar
 from hazeline.operators.sequences import lake_buffers
 from hazeline.schemas import LAKE
 from hazeline.session import spread
-from hazeline.sources.lake import FILE_ROW, read_stored_lake, typed_events, with_event_date, write_dated
-from hazeline.sources.tables import read_output, replace_table
+from hazeline.sources.lake import FILE_ROW, read_stored_lake, typed_events, with_event_date, write_dated, write_days
+from hazeline.sources.tables import read_output, replace_table, staged
 from hazeline.storage import exists, require_apart, require_replaceable
 
 MERGED_LAKE = {
@@ -25,6 +25,8 @@ MERGED_LAKE = {
     **LAKE,
 }
 _MERGE_KEY = ["lake_version", "event_id"]
+# So many events make a Parquet file of about 100 MB.
+EVENTS_PER_FILE = 2_000_000
 
 
 def unmerged_events(spark: SparkSession, lakes: Mapping[int, str], table: str) -> DataFrame:
@@ -53,15 +55,10 @@ def merge_lakes(spark: SparkSession, lakes: Mapping[int, str], table: str) -> Da
     return read_output(spark, table, MERGED_LAKE)
 
 
-def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
-    """Write the lake to ``target`` with each event once, and report per day what was stored and what is kept."""
-    require_apart(spark, lake, target)
-    require_replaceable(spark, target)
-    stored = with_event_date(read_stored_lake(spark, lake).drop(FILE_ROW))
-    write_dated(stored.dropDuplicates(["event_id"]), target, "overwrite")
-
+def _replays_per_day(stored: DataFrame) -> DataFrame:
+    """Per ``event_date`` its ``stored_rows``, ``replayed_events`` and ``most_copies``, from dates and ids alone."""
     copies = F.col("count")
-    before = (
+    return (
         stored.groupBy("event_date", "event_id")
         .count()
         .groupBy("event_date")
@@ -71,6 +68,30 @@ def compact_lake(spark: SparkSession, lake: str, target: str) -> DataFrame:
             F.max(copies).alias("most_copies"),
         )
     )
+
+
+def _once_by_file(stored: DataFrame, days: DataFrame, events_per_file: int) -> DataFrame:
+    """Each event once, in the task that is to write it.
+
+    Copies share date and id and thereby their file, so one shuffle both gathers the files and lets copies meet. Only
+    if an event has more copies than a file holds are they reduced beforehand, by a shuffle of their own.
+    """
+    if not days.where(F.col("most_copies") > events_per_file).isEmpty():
+        stored = stored.dropDuplicates(["event_id"])
+    files = days.select(F.col("event_date").alias("_day"), F.ceil(days.stored_rows / events_per_file).alias("_files"))
+    filed = stored.join(files, F.col("event_date").eqNullSafe(F.col("_day")))
+    filed = filed.withColumn("_file", F.pmod(F.xxhash64("event_id"), "_files")).drop("_day", "_files")
+    return filed.repartition("event_date", "_file").dropDuplicates(["event_date", "_file", "event_id"]).drop("_file")
+
+
+def compact_lake(spark: SparkSession, lake: str, target: str, events_per_file: int = EVENTS_PER_FILE) -> DataFrame:
+    """Write the lake to ``target`` with each event once, and report per day what was stored and what is kept."""
+    require_apart(spark, lake, target)
+    require_replaceable(spark, target)
+    stored = with_event_date(read_stored_lake(spark, lake).drop(FILE_ROW))
+    before = staged(_replays_per_day(stored))
+    write_days(_once_by_file(stored, before, events_per_file), target, "overwrite")
+
     after = read_output(spark, target, dict(stored.dtypes)).groupBy(F.col("event_date").alias("kept_date")).count()
     kept_rows = F.coalesce("count", F.lit(0)).alias("kept_rows")
     report = before.join(after, F.col("event_date").eqNullSafe(F.col("kept_date")), "left")

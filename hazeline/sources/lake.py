@@ -105,5 +105,9 @@ def with_event_date(events: DataFrame) -> DataFrame:
 
 def write_dated(events: DataFrame, path: str, mode: str) -> None:
     """Write events with a folder per ``event_date``. A busy day is split over as many tasks as it needs."""
-    writer = events.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
+    write_days(events.hint("rebalance", "event_date"), path, mode)
+
+
+def write_days(events: DataFrame, path: str, mode: str) -> None:
+    """Like ``write_dated``, but without a shuffle: each task writes a file for each day that it has."""
+    events.write.partitionBy("event_date").mode(mode).option("partitionOverwriteMode", "static").parquet(path)

@@ -1,13 +1,14 @@
 """Merging and compacting lakes."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from hazeline.jobs.lakes import compact_lake, merge_lakes
 from hazeline.plans.lakes_sql import MERGE_LAKE_VERSIONS
-from hazeline.sources.tables import table_path
-from tests.support import assert_same_rows, records, sql_result
+from hazeline.sources.tables import small_table, table_path
+from tests.support import assert_same_rows, keyed, records, setting, sql_result
 
 DAY_FOLDERS = {"event_date=2026-03-31", "event_date=__HIVE_DEFAULT_PARTITION__"}
 
@@ -41,6 +42,19 @@ def test_compaction_keeps_each_event_once_and_unchanged(spark, rough_dir, tmp_pa
     assert [(day["stored_rows"] - day["kept_rows"], day["most_copies"]) for day in again] == [(0, 1)] * 2
 
 
+@pytest.mark.parametrize("copies", [2, 150])
+def test_a_busy_day_is_compacted_into_several_files_however_many_copies_an_event_has(spark, tmp_path, copies):
+    lake, target = str(tmp_path / "lake"), tmp_path / "compacted"
+    rows = [(no, "2026-03-31T12:00:00Z") for no in [*range(1, 600), *[0] * copies]] + [(600, None), (601, "junk")]
+    small_table(spark, rows, {"event_id": "bigint", "event_time": "string"}).write.parquet(lake)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        report = compact_lake(spark, lake, str(target), events_per_file=100)
+    figures = keyed(report, "event_date", "stored_rows", "kept_rows", "replayed_events", "most_copies")
+    assert figures == {date(2026, 3, 31): (599 + copies, 600, 1, copies), None: (2, 2, 0, 1)}
+    busy, undated = (len(list((target / day).glob("*.parquet"))) for day in sorted(DAY_FOLDERS))
+    assert (busy > 2, undated) == (True, 1)
+
+
 def test_a_lake_is_not_compacted_onto_itself(spark, rough_dir):
     lake = table_path(rough_dir, "lake_v3")
     with pytest.raises(ValueError, match="overlaps"):
