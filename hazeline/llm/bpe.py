@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import chunks, column, lists, offsets, per_text, share, with_fields
+from hazeline.llm.frames import chunks, column, lists, offsets, per_text, segments, share, with_fields
 from hazeline.llm.merge_cache import MergeCache
 from hazeline.llm.perfect_hash import PerfectHash
 from hazeline.llm.pretokens import pretokens
@@ -90,7 +90,13 @@ class BytePairCodec:
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Each different pre-token of the texts is resolved once."""
+        """The token ids of each text. A long one is encoded a few segments at a time."""
+        parts, firsts = segments(texts)
+        ids = pa.concat_arrays([self._encode_together(some) for some in chunks(parts, _RESOLVED_TOGETHER)])
+        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+
+    def _encode_together(self, texts: pa.Array) -> pa.ListArray:
+        """Each different pre-token of the texts is resolved once."""
         pieces, text_starts = zip(*map(pretokens, chunks(texts)), strict=True)
         pieces = pa.concat_arrays(pieces).dictionary_encode()
         text_starts = offsets(np.concatenate([np.diff(starts) for starts in text_starts]))

@@ -1,8 +1,9 @@
 """The Spark side that the corpus operators share: whole texts in, typed columns out."""
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,19 @@ def chunks(rows: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
         yield rows[start:end]
 
 
+def segments(texts: pa.Array, size: int = CHUNK_BYTES) -> tuple[pa.Array, np.ndarray]:
+    """The texts with the long ones cut into segments, and the offsets of the texts among those.
+
+    A segment ends at the first white space that follows a word after ``size`` characters, so neither a word nor a
+    pre-token is divided. Nothing is left out.
+    """
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= size:
+        return texts, np.arange(len(texts) + 1)
+    segment = re.compile(rf"(?s).{{1,{size}}}.*?(?:(?<=\S)(?=[ \t-\r])|\Z)")
+    cut = [segment.findall(text.as_py()) for text in texts]
+    return pa.array(chain.from_iterable(cut), texts.type), offsets(list(map(len, cut)))
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array], result_type: pa.DataType, text_column: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

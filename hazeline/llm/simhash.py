@@ -6,7 +6,8 @@
 4. The links that span each tile's groups are joined into components.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import combinations, count, pairwise, repeat
 
 import numpy as np
@@ -25,20 +26,30 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
 _HASH_SEED = 42
-_HASHES_AT_ONCE = 1 << 15
+# A stretch of text that ends with a word, and has few enough shingles for their votes to fit 16 bits.
+_SEGMENT = re.compile(rb"(?s).{1,65536}\S*")
 _CHANCE_NEIGHBOURS = 16
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a segment at a time. The last words of each segment open the next."""
+    words, is_short = [], True
+    for segment in _SEGMENT.finditer(text):
+        # On bytes, lower() changes only A-Z and split() cuts only at space and tab to carriage return.
+        words = words[max(len(words) - shingle_words + 1, 0) :] + segment[0].lower().split()
+        is_short &= len(words) < shingle_words
+        yield map(b" ".join, zip(*(words[shift:] for shift in range(shingle_words)), strict=False))
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    # On bytes, lower() changes only A-Z and split() cuts only at space and tab to carriage return.
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    votes, voters = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    return np.packbits(2 * votes > voters).tobytes()
 
 
 def fingerprints(

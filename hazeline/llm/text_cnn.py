@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hazeline.llm.frames import chunks, offsets, ranges
+from hazeline.llm.frames import chunks, offsets, ranges, segments
 from hazeline.llm.words import Words, span_hashes
 
 _STEM_LETTERS = (3, 5, 7)
@@ -131,7 +131,7 @@ class TextCnn:
             network.bias[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
             return network
         network = cls(_frequent_hashes(texts, settings.max_rows), settings)
-        examples = [network._padded_rows(own, np.array([0, own.shape[1]]))[0] for own in _hashed_one_by_one(texts)]
+        examples = [network._padded(network._rows_of(own), [own.shape[1]])[0] for own in _hashed_one_by_one(texts)]
         # Words and each length of stem are fitted apart, or the words seen would leave no blame for their stems.
         chances = [_cause_chances(kind, labels, len(network.embeddings)) for kind in zip(*examples, strict=True)]
         network._start_from(np.max(chances, axis=0), settings)
@@ -139,8 +139,11 @@ class TextCnn:
         return network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 for each whole text. Memory for the filters doesn't grow with a text's length."""
-        rows, starts = self._padded_rows(*_hashed(texts))
+        """The probability of label 1 for each whole text. Of a long one, only the row numbers are held at once."""
+        parts, firsts = segments(texts)
+        found = ((self._rows_of(hashes), np.diff(bounds)) for hashes, bounds in map(_hashed, chunks(parts)))
+        rows, sizes = map(np.hstack, zip(*found, strict=True))
+        rows, starts = self._padded(rows, np.diff(offsets(sizes)[firsts]))
         peaks = len(self.weights)
         pooled = np.full((len(texts), len(self.filters), peaks), -np.inf, np.float32)
         for first in range(0, starts[-1], _WINDOWS_AT_ONCE):
@@ -155,13 +158,16 @@ class TextCnn:
         """The probabilities for responses by text, peak and filter."""
         return sigmoid((pooled * self.weights).sum(axis=(1, 2)) + self.bias)
 
-    def _padded_rows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Embedding rows with enough padding around each text that no window sees two, and each text's first window."""
-        padding, sizes = max(self._span - 1, len(self.weights)), np.diff(bounds)
-        starts = offsets(sizes + padding)
-        rows = np.zeros((len(hashes), starts[-1] + self._span - 1), np.int32)
-        rows[:, ranges(starts[:-1] + padding, sizes)] = self._rows.get_indexer(hashes.ravel()).reshape(hashes.shape) + 1
-        return rows, starts
+    def _rows_of(self, hashes: np.ndarray) -> np.ndarray:
+        return self._rows.get_indexer(hashes.ravel()).astype(np.int32).reshape(hashes.shape) + 1
+
+    def _padded(self, rows: np.ndarray, sizes: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of texts of so many words, padded so that no window sees two texts, and each one's first window."""
+        padding = max(self._span - 1, len(self.weights))
+        starts = offsets(np.add(sizes, padding))
+        padded = np.zeros((len(rows), starts[-1] + self._span - 1), np.int32)
+        padded[:, ranges(starts[:-1] + padding, sizes)] = rows
+        return padded, starts
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """For each position, the vectors of the words from there on, side by side."""

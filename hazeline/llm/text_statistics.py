@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from hazeline.llm.words import Words, code_points, mix, per_character, span_hashes
 
-_CLASSES = _LETTER, _CAPITAL, _DIGIT, _SPACE, _BREAK, _STOP, _COMMA, _SYMBOL = range(8)
+_LETTER, _CAPITAL, _DIGIT, _SPACE, _BREAK, _STOP, _COMMA, _SYMBOL = range(8)
 
 STATISTICS = (
     "words",
@@ -55,12 +55,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     count = len(texts)
     codes, text_starts = code_points(texts)
     classes = per_character(codes, _class_of, np.uint8)
-    cells = np.repeat(np.arange(count) * len(_CLASSES), np.diff(text_starts)) + classes
-    characters = np.bincount(cells, minlength=count * len(_CLASSES)).reshape(count, len(_CLASSES)).T
+    counted = _CAPITAL, _DIGIT, _SPACE, _STOP, _COMMA, _SYMBOL
+    characters = {kind: np.diff(np.flatnonzero(classes == kind).searchsorted(text_starts)) for kind in counted}
     length = np.diff(text_starts) - 1
 
     words = Words.of_code_points(codes, text_starts)
     hashes, sizes, word_count = words.hashes(), words.ends - words.starts, np.diff(words.bounds)
+    del words
     owners = np.repeat(np.arange(count), word_count)
     doubled = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
     within = owners[2:] == owners[:-2]
@@ -70,7 +71,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     line_starts = np.concatenate([[0], line_ends + 1])[:-1]
     line_starts, line_ends = line_starts[line_starts < line_ends], line_ends[line_starts < line_ends]
     line_owners = np.searchsorted(text_starts, line_starts, "right") - 1
-    line_hashes = span_hashes(codes.view(np.uint64) + 1, line_starts, line_ends)
+    line_hashes = span_hashes(codes + 1, line_starts, line_ends)
     line_count = np.bincount(line_owners, minlength=count)
 
     figures = {

@@ -10,6 +10,7 @@ import pyarrow as pa
 from hazeline.llm.frames import offsets
 
 _BASE = 0x9E3779B97F4A7C15
+_VALUES_AT_ONCE = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,27 +20,43 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(_BASE, exponent, 1 << 64))
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each ``values[start:end]``, whatever its position. The values must not be zero."""
-    size = len(values)
-    powers = np.full(size + 1, _BASE, np.uint64).cumprod()
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(values * powers[:size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers[size - starts] * np.uint64(pow(_BASE, -size, 1 << 64)))
+    """A 64-bit polynomial hash of each ``values[start:end]``, whatever its position. The values must not be zero.
+
+    Starts and ends ascend, and there may be several rows of ends. A hash is the difference of two prefix sums, which
+    are taken block by block, so that memory follows the number of spans and not their length.
+    """
+    size = min(len(values), _VALUES_AT_ONCE) + 1
+    powers, inverses = (np.full(size, _power(sign)).cumprod() for sign in (1, -1))
+    hashes, scales, sums = np.zeros(ends.shape, np.uint64), np.empty(len(starts), np.uint64), np.zeros(1, np.uint64)
+    for first in range(0, len(values) + 1, size):
+        block, reach = values[first : first + size], (first, first + size)
+        sums = np.concatenate([sums[-1:], block * powers[: len(block)] * _power(first)]).cumsum()
+        opening = slice(*starts.searchsorted(reach))
+        hashes[..., opening] -= sums[starts[opening] - first]
+        scales[opening] = inverses[starts[opening] - first] * _power(2 - first)
+        for own_ends, own_hashes in zip(*np.atleast_2d(ends, hashes), strict=True):
+            closing = slice(*own_ends.searchsorted(reach))
+            own_hashes[closing] += sums[own_ends[closing] - first]
+    return mix(hashes * scales)
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, each text followed by a line break, and the offsets of the texts."""
     strings = texts.to_pylist()
     codes = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
-    return codes.astype(np.intp), offsets([len(string) + 1 for string in strings])
+    return codes, offsets([len(string) + 1 for string in strings])
 
 
 def per_character(codes: np.ndarray, function: Callable[[str], int], dtype: type) -> np.ndarray:
     """``function`` of every character, called once for each different one."""
-    counts = np.bincount(codes)
-    present = np.flatnonzero(counts)
-    table = np.zeros(len(counts), dtype)
+    table = np.zeros(codes.max(initial=0) + 1, dtype)
+    table[codes] = 1
+    present = np.flatnonzero(table)
     table[present] = [function(chr(code)) for code in present]
     return table[codes]
 
