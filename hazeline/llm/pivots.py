@@ -3,9 +3,11 @@
 By the triangle inequality, two fingerprints differ in at least as many bits as their distances to any pivot do.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def pivot_table(fingerprints: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -22,28 +24,42 @@ def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _close_pairs(
+    sizes: np.ndarray, fingerprints: np.ndarray, pivots: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """For each gap, the indices of the close pairs that lie so far apart within consecutive tiles of falling sizes.
+
+    The tiles that are longer than a gap come first, so each step compares two unbroken stretches of the table.
+    """
+    table = np.ascontiguousarray(pivot_table(fingerprints, pivots).T)
+    ends = sizes.cumsum()
+    following = np.repeat(ends, sizes) - np.arange(len(fingerprints)) - 1
+    gaps = np.arange(1, sizes.max(initial=0))
+    for gap, end in zip(gaps, ends[np.searchsorted(-sizes, -gaps) - 1], strict=True):
+        differences = table[:, gap:end] - table[:, : end - gap]
+        bounds = np.abs(differences, out=differences).max(axis=0)
+        survivors = np.flatnonzero((bounds <= max_distance) & (following[: end - gap] >= gap))
+        close = survivors[np.bitwise_count(fingerprints[survivors] ^ fingerprints[gap:][survivors]) <= max_distance]
+        yield np.stack([close, close + gap])
+
+
 def spanning_links(
     tiles: np.ndarray, fingerprints: np.ndarray, pivots: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of fingerprints that connect whatever close pairs within a tile connect, at most one per fingerprint.
 
-    Rows are sorted by tile and first coordinate, so that only near rows are paired at all. A pair is discarded if
-    its largest difference in any coordinate is above ``max_distance``. Survivors have their bits compared.
+    A pair is discarded if its largest difference in any coordinate is above ``max_distance``. Survivors have their
+    bits compared.
     """
-    table = pivot_table(fingerprints, pivots)
-    order = np.lexsort((fingerprints, table[:, 0], tiles))
-    tiles, fingerprints, table = tiles[order], fingerprints[order], table[order]
-    roots, left = np.arange(len(tiles)), np.arange(len(tiles))
-    links, waiting, gap = [], 0, 0
-    while len(left):
-        gap += 1
-        left = left[left + gap < len(tiles)]
-        left = left[(tiles[left] == tiles[left + gap]) & (table[left + gap, 0] - table[left, 0] <= max_distance)]
-        survivors = left[np.abs(table[left] - table[left + gap]).max(axis=1) <= max_distance]
-        close = survivors[np.bitwise_count(fingerprints[survivors] ^ fingerprints[survivors + gap]) <= max_distance]
-        links.append(np.stack([close, close + gap]))
-        waiting += len(close)
-        if waiting > _PAIRS_AT_ONCE or not len(left):
-            roots, links, waiting = _unite(roots, np.concatenate(links, axis=1)), [], 0
+    _, tiles, sizes = np.unique(tiles, return_inverse=True, return_counts=True)
+    fingerprints = fingerprints[np.lexsort((fingerprints, tiles, -sizes[tiles]))]
+    roots, links, waiting = np.arange(len(tiles)), [], 0
+    for pairs in _close_pairs(np.sort(sizes)[::-1], fingerprints, pivots, max_distance):
+        links.append(pairs)
+        waiting += pairs.shape[1]
+        if waiting > _PAIRS_AT_ONCE:
+            roots, links, waiting = _unite(roots, np.hstack(links)), [], 0
+    if links:
+        roots = _unite(roots, np.hstack(links))
     joined = fingerprints != fingerprints[roots]
     return fingerprints[joined], fingerprints[roots][joined]
