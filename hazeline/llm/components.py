@@ -16,12 +16,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The different edges between different leaders."""
+    """The different edges between different leaders. A node without a leader stands for itself."""
     for end in "ab":
-        edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+        edges = edges.join(leaders.withColumnRenamed("node", end), end, "left")
+        edges = edges.withColumn(end, F.coalesce("root", end)).drop("root")
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _followed(leaders: DataFrame, above: DataFrame) -> DataFrame:
+    """Each node with the root that its leader has ``above``, or else with that leader."""
+    joined = leaders.join(above.toDF("root", "final_root"), "root", "left")
+    return joined.select("node", F.coalesce("final_root", "root").alias("root"))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each end of the edges ``(a, b)``. Connected nodes, and only they, share a root.
 
@@ -38,6 +45,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
             break
     roots = levels.pop()
     for leaders in reversed(levels):
-        above = roots.toDF("root", "final_root")
-        roots = leaders.join(above, "root", "left").select("node", F.coalesce("final_root", "root").alias("root"))
+        roots = _followed(leaders, roots)
     return roots
+
+
+def extended_roots(known: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``known`` result of :func:`component_roots` after further edges, of which only the bridges are worked on."""
+    above = staged(component_roots(_contract(staged(edges), known)))
+    return _followed(known, above).union(above.join(known, "node", "left_anti"))

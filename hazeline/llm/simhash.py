@@ -1,9 +1,11 @@
 """Groups of near copies by SimHash (Charikar, 2002), with no link lost and no pair of documents listed.
 
 1. One pass reduces each text to a 64-bit fingerprint, and equal fingerprints become one node.
-2. Nodes are dealt into buckets such that any two close ones share a bucket. Large buckets are cut into tiles.
-3. In each tile, pivot distances discard pairs and the survivors are verified (:mod:`hazeline.llm.pivots`).
-4. The links that span each tile's groups are joined into components.
+2. Nodes are dealt into buckets such that any two close ones share a bucket. Crowded buckets are cut into slices.
+3. In each slice, pivot distances discard pairs and the survivors are verified (:mod:`hazeline.llm.pivots`). The links
+   that span its groups are joined into components.
+4. A crowded bucket is mostly one group of near copies, which is connected by now. Only its other nodes are searched
+   against all of its slices, in the same way, and their links complete the components.
 """
 
 import re
@@ -13,10 +15,10 @@ from itertools import combinations, count, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.components import component_roots
+from hazeline.llm.components import component_roots, extended_roots
 from hazeline.llm.frames import column, per_text, without_ids
 from hazeline.llm.pivots import spanning_links
 from hazeline.session import most_tasks
@@ -80,22 +82,38 @@ def bucket_masks(max_distance: int, nodes: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, kept)], np.uint64).view(np.int64).tolist()
 
 
-def _tiles(nodes: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
-    """``tile`` and ``fingerprint``, such that any two nodes of a bucket share a tile of about two slices at most.
-
-    A bucket is hashed into slices, and each pair of slices is a tile. Buckets of one node are left out.
-    """
+def _bucketed(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint`` and ``bucket`` of each node under each mask."""
     masks = bucket_masks(max_distance, nodes.count())
     mask = F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    entries = nodes.select("fingerprint", mask).select("fingerprint", bucket)
-    slices = F.ceil(F.col("count") / slice_rows).alias("slices")
-    shared = staged(entries.groupBy("bucket").count().where("count > 1").select("bucket", slices))
-    own = F.pmod(F.xxhash64("fingerprint"), "slices")
-    step = F.explode(F.sequence(F.lit(1), F.greatest(F.col("slices") - 1, F.lit(1))))
-    other = (own + F.col("step")) % F.col("slices")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return entries.join(shared, "bucket").withColumn("step", step).select(tile.alias("tile"), "fingerprint")
+    return nodes.select("fingerprint", mask).select("fingerprint", bucket)
+
+
+def _slice_among(slices: str) -> Column:
+    """A node's slice of a bucket. It has other companions in each of its buckets."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), slices)
+
+
+def open_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
+    """``tile`` and ``fingerprint``, such that any two ``(bucket, fingerprint, root)`` of unlike roots in a bucket meet.
+
+    A bucket's largest component and its loose nodes are sliced apart. Each loose slice forms a tile with every other
+    slice, so the rows grow with the bucket times its loose nodes, and a connected bucket has none.
+    """
+    components = members.groupBy("bucket", "root").count()
+    layouts = components.groupBy("bucket").agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.ceil(F.max("count") / slice_rows).alias("main_slices"),
+        F.ceil((F.sum("count") - F.max("count")) / slice_rows).alias("loose_slices"),
+    )
+    members = members.join(staged(layouts.where("loose_slices > 0")), "bucket")
+    is_loose, loose_slices = F.col("root") != F.col("main_root"), F.col("loose_slices")
+    own = F.when(is_loose, _slice_among("loose_slices")).otherwise(loose_slices + _slice_among("main_slices"))
+    slices_met = F.when(is_loose, loose_slices + F.col("main_slices")).otherwise(loose_slices)
+    met = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), slices_met - 1)).alias("other"))
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return met.where("own != other").select(tile.alias("tile"), "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -108,7 +126,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _links(nodes: DataFrame, max_distance: int, pivot_count: int, slice_rows: int) -> DataFrame:
+def _links(tiled: DataFrame, max_distance: int, pivot_count: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect whatever the close pairs within each tile of ``(tile, fingerprint)`` connect."""
     pivots = np.random.default_rng(_HASH_SEED).integers(1 << 64, size=pivot_count, dtype=np.uint64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +135,25 @@ def _links(nodes: DataFrame, max_distance: int, pivot_count: int, slice_rows: in
             a, b = spanning_links(tiles, prints.view(np.uint64), pivots, max_distance)
             yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    tiled = _tiles(nodes, max_distance, slice_rows).repartition(most_tasks(nodes.sparkSession), "tile")
-    return tiled.sortWithinPartitions("tile").mapInArrow(search, "a long, b long").distinct()
+    ordered = tiled.repartition(most_tasks(tiled.sparkSession), "tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(search, "a long, b long").distinct()
+
+
+def _roots(nodes: DataFrame, max_distance: int, pivot_count: int, slice_rows: int) -> DataFrame:
+    """``fingerprint`` and ``root`` of each node that is close to another. Connected nodes share a root."""
+    entries = _bucketed(nodes, max_distance)
+    slices = F.ceil(F.col("count") / slice_rows).alias("slices")
+    shared = staged(entries.groupBy("bucket").count().where("count > 1").select("bucket", slices))
+    own_slice = F.xxhash64("bucket", _slice_among("slices")).alias("tile")
+    sliced = entries.join(shared, "bucket").select(own_slice, "fingerprint")
+    roots = component_roots(_links(sliced, max_distance, pivot_count))
+    crowded = shared.where("slices > 1").select("bucket")
+    if not crowded.isEmpty():
+        known = staged(roots)
+        members = entries.join(crowded, "bucket").join(known.toDF("fingerprint", "root"), "fingerprint", "left")
+        members = staged(members.withColumn("root", F.coalesce("root", "fingerprint")))
+        roots = extended_roots(known, _links(open_tiles(members, slice_rows), max_distance, pivot_count))
+    return roots.toDF("fingerprint", "root")
 
 
 def group_fingerprints(
@@ -129,8 +165,7 @@ def group_fingerprints(
     """
     prints = staged(prints.select("id", "fingerprint"))
     nodes = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = component_roots(_links(nodes, max_distance, pivot_count, slice_rows))
-    linked = staged(nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    linked = staged(nodes.join(_roots(nodes, max_distance, pivot_count, slice_rows), "fingerprint"))
     # Spark splits a hot key only in joins whose sides are both plain shuffles, so aggregates are stored first.
     smallest = staged(linked.groupBy("root").agg(F.min("first_id").alias("smallest_id")))
     merged = linked.join(smallest, "root").select("fingerprint", "smallest_id")

@@ -10,9 +10,16 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hazeline.llm import queries
-from hazeline.llm.components import component_roots
+from hazeline.llm.components import component_roots, extended_roots
 from hazeline.llm.pivots import pivot_table, spanning_links
-from hazeline.llm.simhash import bucket_masks, drop_near_copies, fingerprints, group_fingerprints, near_copy_groups
+from hazeline.llm.simhash import (
+    bucket_masks,
+    drop_near_copies,
+    fingerprints,
+    group_fingerprints,
+    near_copy_groups,
+    open_tiles,
+)
 from hazeline.sources.tables import read_table, small_table
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, keyed
@@ -67,6 +74,18 @@ def test_a_dense_tile_gives_one_link_per_fingerprint_and_tiles_stay_apart():
     assert len(set(roots)) == 2
 
 
+@pytest.mark.parametrize("sizes", [[], [1], [1, 1], [2, 70, 1, 3, 70, 9]])
+def test_tiles_of_unlike_sizes_are_linked_as_by_all_their_pairs(sizes):
+    draw, tiles = random.Random(2), np.repeat(np.arange(len(sizes)), sizes)
+    prints = np.array(draw.sample(range(1 << 20), len(tiles)), np.uint64)
+    expected = set()
+    for tile in range(len(sizes)):
+        roots = plain_components({value: value for value in prints[tiles == tile].tolist()})
+        expected |= {(value, root) for value, root in roots.items() if value != root}
+    pivots = np.array([draw.getrandbits(64) for _ in range(32)], np.uint64)
+    assert set(zip(*spanning_links(tiles, prints, pivots, 4), strict=True)) == expected
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     edges = [(no, no + 1) for no in range(300)] + [(1000, no) for no in range(1001, 1300)] + [(2000, 2000)]
     roots = keyed(component_roots(small_table(spark, edges, {"a": "bigint", "b": "bigint"})), "node", "root")
@@ -74,6 +93,26 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert len({(node // 1000, root) for node, root in roots.items()}) == len(set(roots.values())) == 3
 
 
+def test_further_edges_join_known_components_and_bring_new_nodes(spark):
+    known = [(1, 1), (2, 1), (3, 4), (4, 4), (11, 12), (12, 12)]
+    edges = small_table(spark, [(2, 3), (3, 5), (11, 12), (21, 22)], {"a": "bigint", "b": "bigint"})
+    found = extended_roots(small_table(spark, known, {"node": "bigint", "root": "bigint"}), edges).collect()
+    assert sorted(node for node, _ in found) == [1, 2, 3, 4, 5, 11, 12, 21, 22]
+    assert len({(node // 10, root) for node, root in found}) == len({root for _, root in found}) == 3
+
+
+def test_loose_nodes_meet_their_whole_bucket_but_its_largest_component_never_meets_itself(spark):
+    connected = [(1, no, 0) for no in range(2000)] + [(2, no, 5000) for no in range(5000, 6000)]
+    loose = [(1, no, no) for no in range(2000, 2030)]
+    members = small_table(spark, connected + loose, dict.fromkeys(("bucket", "fingerprint", "root"), "bigint"))
+    tiles = [row[1] for row in open_tiles(members, 20).groupBy("tile").agg(F.collect_list("fingerprint")).collect()]
+    for _, node, _ in loose:
+        assert {other for tile in tiles if node in tile for other in tile} == set(range(2030))
+    # Two loose slices and a hundred others. All pairs of slices would take 2030 * 101 rows.
+    assert sum(map(len, tiles)) == 2000 * 2 + 30 * 101
+    assert max(map(len, tiles)) <= 60
+
+
 def test_no_link_is_lost_when_hot_buckets_are_cut_into_tiles(spark):
     draw = random.Random(1)
     centre = draw.getrandbits(64)
