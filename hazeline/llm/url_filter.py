@@ -27,10 +27,10 @@ _LINKED_HOST = (
 class Propagation:
     """How scores spread, and where they block.
 
-    A host passes ``damping`` of its score on, evenly over its edges. Steps go on until less than ``tolerance`` of
-    either score's seed weight can still arrive. Scores are in units of one full seed, so that they don't shrink as
-    the graph grows. A host is blocked if its distrust exceeds its trust by more than ``threshold`` of one seed, and
-    also of that trust, since a hub gathers much of both.
+    A host passes ``damping`` of its score on, evenly over its edges. Scores are in units of one full seed, so that
+    they don't shrink as the graph grows. Steps go on until at most ``tolerance`` of one seed can still arrive of either
+    score, at all hosts together and however many seeds there are. A host is blocked if its distrust exceeds its trust
+    by more than ``threshold`` of one seed, and also of that trust, since a hub gathers much of both.
     """
 
     damping: float = 0.85
@@ -73,9 +73,9 @@ def propagate(links: DataFrame, seeds: DataFrame, settings: Propagation = Propag
         return wave, dict(wave.groupBy("trusting").sum("score").collect())
 
     both = "stack(2, true, double(trust), false, double(distrust)) AS (trusting, score)"
-    wave, seeded = gathered(seeds.selectExpr("host", both).where("host IS NOT NULL AND score > 0"))
-    waves, moving, yet_to_come = [wave], seeded, settings.damping / (1 - settings.damping)
-    while any(mass * yet_to_come > settings.tolerance * seeded[kind] for kind, mass in moving.items()):
+    wave, moving = gathered(seeds.selectExpr("host", both).where("host IS NOT NULL AND score > 0"))
+    waves, yet_to_come = [wave], settings.damping / (1 - settings.damping)
+    while any(mass * yet_to_come > settings.tolerance for mass in moving.values()):
         passed = transitions.join(wave, ["trusting", "host"])
         wave, moving = gathered(passed.selectExpr("trusting", "next AS host", "score * share AS score"))
         waves.append(wave)

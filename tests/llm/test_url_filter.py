@@ -58,7 +58,7 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_a_hub(spark):
         moves = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
         exact = np.linalg.solve(np.eye(30) - settings.damping * moves.T, [weights.get(host, 0) for host in range(30)])
         found = [scores.get(str(host), (0, 0))[kind] for host in range(30)]
-        assert np.abs(exact - found).sum() <= settings.tolerance * sum(weights.values())
+        assert np.abs(exact - found).sum() <= settings.tolerance
 
 
 def test_distrust_reaches_those_who_link_to_a_blocked_host_unless_they_are_trusted(spark):
@@ -76,6 +76,22 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_unless_they_are_trust
     }
 
 
+def test_unrelated_seeds_change_no_verdict(spark):
+    links = {"feeder.com": "farm.com", "farm.com": "spam.net", "spam.net": ""}
+    links |= {"good.org": "blog.com", "blog.com": "news.com", "news.com": "scam.net", "scam.net": ""}
+    linked = [(f"http://{host}/", f'<a href="http://{target}/">') for host, target in links.items()]
+    unrelated = [(f"http://lone{no}.{ending}/", None) for no in range(3000) for ending in ("net", "org")]
+
+    def judged(rows: list[tuple]) -> dict:
+        verdicts = judge_urls(pages(spark, rows), [Rule("block", "net"), Rule("allow", "org")])
+        return keyed(verdicts.where(F.col("host").isin(*links)), "host", "verdict", "trust", "distrust")
+
+    crowded = judged(linked + unrelated)
+    assert crowded["feeder.com"] == ("block", 0, pytest.approx(0.85**2))
+    assert crowded["news.com"] == ("allow", pytest.approx(0.85**2), 0.85)
+    assert crowded == judged(linked)
+
+
 def test_the_threshold_grows_with_the_trust_of_a_hub(spark):
     scores = {"a": (0.0, 0.5), "b": (0.0, 0.51), "c": (100.0, 150.0), "d": (100.0, 151.0)}
     seeds = small_table(spark, [(host, *pair) for host, pair in scores.items()], SEEDS)
