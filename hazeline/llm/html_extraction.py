@@ -25,13 +25,34 @@ def _is_menu_entry(block: Node) -> bool:
     return listed and block.linked >= _LINKED_IN_MENUS * len(block.text)
 
 
-def _main_text(html: str, slot: int | None, fixed: list[int] | None) -> str:
+def _narrowed(page: Page, shared: Node, left_out: set[int], layouts: list[dict]) -> tuple[Node, set[int]]:
+    """The slot and the tokens to leave out once the template of the page's layout is added to that of its host.
+
+    The host has seen more pages, so a layout can't move the slot out of the host's, nor into a box without a headline
+    that the host leaves out. Pages whose comments outweigh their article would do that.
+    """
+    tree = RoleTree(roles_of(page))
+    boxes = tree.article_boxes()
+    layout = next((layout for layout in layouts if not boxes.isdisjoint(layout["boxes"])), None)
+    if layout is None or layout["slot"] not in tree.roles:
+        return shared, left_out
+    path = {layout["slot"], *(role.token for role in tree.above(tree.roles[layout["slot"]]))}
+    of_host = left_out - {node.token for node in page.nodes if node.leads}
+    if shared.token not in path or not path.isdisjoint(of_host):
+        return shared, left_out
+    return next(node for node in page.nodes if node.token == layout["slot"]), of_host.union(layout["fixed"])
+
+
+def _main_text(html: str, slot: int | None, fixed: list[int] | None, layouts: list[dict] | None) -> str:
     """The blocks in the slot, after the headline if that stands before it.
 
-    A host's slot ends where its layouts part. From there, or else from the root, each page descends on its own.
+    A template's slot ends where its pages part. From there, or else from the root, each page descends on its own.
     """
     page, left_out = Page(html), set(fixed or ())
     shared = next((node for node in page.nodes if node.token == slot), page.nodes[0])
+    if layouts:
+        shared, left_out = _narrowed(page, shared, left_out, layouts)
+    slot = shared.token
     if shared.tag != "article":
         slot = RoleTree(roles_of(page)).content_slot(left_out, shared.token).token
     inside, headline, blocks = {slot}, [], []
@@ -70,13 +91,15 @@ def extract_main_text(
     rows = pages.select(column(id_column), column(url_column), host_of(column(url_column)), whole_text(html_column))
     rows = rows.toDF("id", "url", "host", "html")
     templates = staged(deduce_templates(rows, min_pages, min_share))
-    size = templates.agg(F.sum(8 * F.size("fixed") + F.octet_length("host") + 64)).first()[0] or 0
+    own = F.coalesce(F.array_size("fixed"), F.lit(0)).cast("long")
+    tokens = F.aggregate("layouts", own, lambda total, layout: total + F.size(layout.fixed) + F.size(layout.boxes) + 12)
+    size = templates.agg(F.sum(8 * tokens + F.octet_length("host") + 80)).first()[0] or 0
     # Beyond the bound, both sides are plain shuffles, in which Spark splits a hot host over several tasks.
     rows = rows.join(F.broadcast(templates) if size <= broadcast_bytes else templates, "host", "left")
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, slots: pa.Array, fixed: pa.Array) -> pa.Array:
-        one_by_one = ((value.as_py() for value in values) for values in (htmls, slots, fixed))
+    def main_text(htmls: pa.Array, slots: pa.Array, fixed: pa.Array, layouts: pa.Array) -> pa.Array:
+        one_by_one = ((value.as_py() for value in values) for values in (htmls, slots, fixed, layouts))
         return pa.array(map(_main_text, *one_by_one), pa.string())
 
-    return rows.select(F.col("id").alias(id_column), "url", main_text("html", "slot", "fixed").alias("text"))
+    return rows.select(F.col("id").alias(id_column), "url", main_text("html", "slot", "fixed", "layouts").alias("text"))

@@ -100,6 +100,16 @@ class RoleTree:
             slot = best
         return slot
 
+    def article_boxes(self) -> set[int]:
+        """Of a single page, the boxes that hold its headline or its main text. They tell its layout."""
+        inner = [self.content_slot(()), *(role for role in self.roles.values() if role.tag == "h1" and role.weight)]
+        boxes = set()
+        for role in inner:
+            while role.token != ROOT and role.token not in boxes:
+                boxes.add(role.token)
+                role = self.roles[role.parent]
+        return {token for token in boxes if self.roles[token].tag in CONTAINERS}
+
     def _is_box(self, role: Role) -> bool:
         """Whether an element may be a slot. Nameless ones that hold bare text are paragraphs."""
         is_paragraph = role.tag == "div" and role.token != role.kin

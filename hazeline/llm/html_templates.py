@@ -4,6 +4,9 @@ Tokens that a template writes together occur equally often on every page: they h
 sums a hash of each token's vector, so no task ever sees a host's pages side by side. A class counts if it is frequent
 and its tokens keep their order. Such classes nest as their elements do, and a text belongs to the template if its
 class includes an element around it. What remains are the slots.
+
+Pages whose article stands in a class of boxes that other pages of the host lack form a layout. Each layout gets a
+further template from its own pages, however small its share of the host is.
 """
 
 from collections import Counter
@@ -11,7 +14,7 @@ from dataclasses import fields
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -36,43 +39,69 @@ _TOKEN = pa.struct(
         "tag": pa.string(),
         "occurrences": pa.int32(),
         "weight": pa.int32(),
+        "holds_article": pa.bool_(),
     }
 )
-_TEMPLATE = pa.schema({"host": pa.string(), "slot": pa.int64(), "fixed": pa.list_(pa.int64())})
+_TEMPLATE = pa.schema({"host": pa.string(), "layout": pa.int64(), "slot": pa.int64(), "fixed": pa.list_(pa.int64())})
+# A template is deduced for each group of pages. One group of each host has all its pages.
+_GROUP, _WHOLE_HOST = ["host", "layout"], 0
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
     """A row for each page and different token, with the ``place`` of its first occurrence. It holds no text."""
-    values = attrgetter(*_TOKEN.names)
+    values = attrgetter(*_TOKEN.names[:-1])
+
+    def rows_of(html: str) -> list[tuple]:
+        roles = roles_of(Page(html))
+        boxes = RoleTree(roles).article_boxes()
+        return [(*values(role), role.token in boxes) for role in roles]
 
     def tokens_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([list(map(values, roles_of(Page(html)))) for html in htmls.to_pylist()], pa.list_(_TOKEN))
+        return pa.array([rows_of(html) for html in htmls.to_pylist()], pa.list_(_TOKEN))
 
     tokens = per_text(tokens_of, pa.list_(_TOKEN), "html").alias("tokens")
     parsed = pages.where("host != ''").select("host", F.xxhash64("html").alias("page"), tokens)
     return parsed.select("*", F.posexplode("tokens").alias("place", "role")).select("host", "page", "place", "role.*")
 
 
+def _support() -> list[Column]:
+    """Over a token's rows, its number of ``pages`` and the hash of its occurrence ``vector``."""
+    return [F.count("*").alias("pages"), F.sum(F.hash("page", "occurrences")).alias("vector")]
+
+
+def _layouts(tokens: DataFrame, min_pages: int) -> DataFrame:
+    """Per page the rarest ``box`` around its article that is on ``min_pages``, and its class as the ``layout``.
+
+    A page gets no row if its host has that box on all pages.
+    """
+    boxes = tokens.where((F.col("token") == ROOT) | F.col("tag").isin(*sorted(CONTAINERS)))
+    counted = staged(boxes.groupBy("host", "token").agg(*_support()).where(F.col("pages") >= min_pages))
+    hosts = counted.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
+    telling = staged(counted.join(hosts, "host").where("pages < host_pages"))
+    held = tokens.where("holds_article").select("host", "page", "token").join(telling, ["host", "token"])
+    rarest = F.min(F.struct("pages", F.col("vector").alias("layout"), F.col("token").alias("box")))
+    return staged(held.groupBy("host", "page").agg(rarest.alias("rarest")).select("host", "page", "rarest.*"))
+
+
 def _frequent_roles(tokens: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """The tokens on enough pages. A host has at most ``1 / min_share`` times as many as its average page."""
-    roles = tokens.groupBy("host", "token", "tag").agg(
+    """The tokens on enough pages. A group has at most ``1 / min_share`` times as many as its average page."""
+    roles = tokens.groupBy(*_GROUP, "token", "tag").agg(
         F.min("parent").alias("parent"),
         F.min("kin").alias("kin"),
         F.sum("occurrences").alias("occurrences"),
         F.sum("weight").alias("weight"),
-        F.count("*").alias("pages"),
-        F.sum(F.hash("page", "occurrences")).alias("vector"),
+        *_support(),
     )
     roles = staged(roles.where(F.col("pages") >= min_pages))
-    hosts = roles.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
-    return staged(roles.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages")))
+    groups = roles.where(F.col("token") == ROOT).select(*_GROUP, F.col("pages").alias("group_pages"))
+    return staged(roles.join(groups, _GROUP).where(F.col("pages") >= min_share * F.col("group_pages")))
 
 
 def _unordered(tokens: DataFrame, roles: DataFrame) -> DataFrame:
     """The classes and parents under which the class's tokens don't come in the same order on every page."""
-    siblings = ["host", "vector", "parent"]
+    siblings = [*_GROUP, "vector", "parent"]
     members = roles.select(*siblings, "token", F.count("*").over(Window.partitionBy(siblings)).alias("size"))
-    placed = tokens.select("host", "page", "place", "token").join(members.where("size > 1"), ["host", "token"])
+    placed = tokens.select(*_GROUP, "page", "place", "token").join(members.where("size > 1"), [*_GROUP, "token"])
     order = F.xxhash64(F.sort_array(F.collect_set(F.struct("place", "token")))["token"])
     orders = placed.groupBy(*siblings, "page").agg(order.alias("order"))
     return orders.groupBy(siblings).agg((F.min("order") != F.max("order")).alias("unordered")).where("unordered")
@@ -110,22 +139,35 @@ def _widgets(tree: RoleTree, slot: Role, fixed: set[int]) -> set[int]:
 
 
 def _template(roles: pa.Table) -> pa.Table:
-    """One host's template from its frequent roles, or no row if its pages show none."""
+    """One group's template from its frequent roles, or no row if its pages show none."""
     tree = RoleTree(Role(**role) for role in roles.select([field.name for field in fields(Role)]).to_pylist())
     fixed = _fixed_texts(tree, set(roles["token"].filter(roles["unordered"]).to_pylist()))
     if _is_one_article(tree, fixed):
         return _TEMPLATE.empty_table()
     slot = tree.content_slot(fixed)
-    return pa.table([roles["host"][:1], [slot.token], [sorted(fixed | _widgets(tree, slot, fixed))]], schema=_TEMPLATE)
+    left_out = sorted(fixed | _widgets(tree, slot, fixed))
+    return pa.table([roles["host"][:1], roles["layout"][:1], [slot.token], [left_out]], schema=_TEMPLATE)
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """From all ``(host, html)``: ``host``, the token of its content ``slot``, and the ``fixed`` tokens to leave out.
 
-    A class must occur on ``min_pages`` pages and on ``min_share`` of its host's pages. Hosts with fewer pages, or
-    with nothing but copies of one article, get no row, and neither does the empty host.
+    ``layouts`` lists the ``slot`` and ``fixed`` tokens of the host's layouts, the rarest first, with the ``boxes`` by
+    which their pages are known. It is empty if there is just one layout.
+
+    A class must occur on ``min_pages`` pages and on ``min_share`` of the pages of its layout or host. Hosts with fewer
+    pages, or with only one article, get no row, and neither does the empty host.
     """
     tokens = staged(_page_tokens(pages))
-    roles = _frequent_roles(tokens, min_pages, min_share)
-    checked = roles.join(_unordered(tokens, roles), ["host", "vector", "parent"], "left")
-    return checked.groupBy("host").applyInArrow(_template, from_arrow_schema(_TEMPLATE))
+    layouts = _layouts(tokens, min_pages)
+    by_layout = tokens.join(layouts.select(*_GROUP, "page"), ["host", "page"])
+    grouped = by_layout.unionByName(tokens.withColumn("layout", F.lit(_WHOLE_HOST)))
+    roles = _frequent_roles(grouped, min_pages, min_share)
+    checked = roles.join(_unordered(grouped, roles), [*_GROUP, "vector", "parent"], "left")
+    templates = checked.groupBy(_GROUP).applyInArrow(_template, from_arrow_schema(_TEMPLATE))
+
+    marks = layouts.groupBy(*_GROUP, "pages").agg(F.collect_set("box").alias("boxes"))
+    whole, layout = F.col("layout") == _WHOLE_HOST, F.struct("pages", "layout", "boxes", "slot", "fixed")
+    of_host = (F.first(F.when(whole, F.col(name)), ignorenulls=True).alias(name) for name in ("slot", "fixed"))
+    of_layouts = F.sort_array(F.collect_list(F.when(~whole, layout))).alias("layouts")
+    return templates.join(marks, _GROUP, "left").groupBy("host").agg(*of_host, of_layouts)
