@@ -48,7 +48,7 @@ _GROUP, _WHOLE_HOST = ["host", "layout"], 0
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
-    """A row for each page and different token, with the ``place`` of its first occurrence. It holds no text."""
+    """A row for each different page and token, with the ``place`` of its first occurrence. It holds no text."""
     values = attrgetter(*_TOKEN.names[:-1])
 
     def rows_of(html: str) -> list[tuple]:
@@ -60,7 +60,7 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
         return pa.array([rows_of(html) for html in htmls.to_pylist()], pa.list_(_TOKEN))
 
     tokens = per_text(tokens_of, pa.list_(_TOKEN), "html").alias("tokens")
-    parsed = pages.where("host != ''").select("host", F.xxhash64("html").alias("page"), tokens)
+    parsed = pages.where("host != ''").select("host", tokens).distinct().withColumn("page", F.xxhash64("tokens"))
     return parsed.select("*", F.posexplode("tokens").alias("place", "role")).select("host", "page", "place", "role.*")
 
 
@@ -107,12 +107,22 @@ def _unordered(tokens: DataFrame, roles: DataFrame) -> DataFrame:
     return orders.groupBy(siblings).agg((F.min("order") != F.max("order")).alias("unordered")).where("unordered")
 
 
+def _copied_articles(tree: RoleTree) -> set[int]:
+    """The classes with a headline and more text where other pages have their own: one article in changing frames."""
+    texts = (role for role in tree.roles.values() if role.tag == TEXT and role.weight)
+    filling = [text for text in texts if text.pages < tree.roles[text.parent].pages]
+    titled = {text.vector for text in filling if tree.roles[text.parent].tag == "h1"}
+    return titled & {text.vector for text in filling if tree.roles[text.parent].tag != "h1"}
+
+
 def _fixed_texts(tree: RoleTree, unordered: set[int]) -> set[int]:
     """The texts of ordered classes that include an element around them: where that element is, they are.
 
     An element that is known only by its place doesn't count, since the last of a long run is on few pages.
     """
+    copied = _copied_articles(tree)
     texts = (role for role in tree.roles.values() if role.tag == TEXT and role.token not in unordered)
+    texts = (text for text in texts if text.vector not in copied)
     nested = [text for text in texts if any(up.vector == text.vector and up.token == up.kin for up in tree.above(text))]
     weights = Counter()
     for role in nested:
@@ -156,7 +166,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     which their pages are known. It is empty if there is just one layout.
 
     A class must occur on ``min_pages`` pages and on ``min_share`` of the pages of its layout or host. Hosts with fewer
-    pages, or with only one article, get no row, and neither does the empty host.
+    pages, or with only one article, get no row, and neither does the empty host. Copies of a page count once.
     """
     tokens = staged(_page_tokens(pages))
     layouts = _layouts(tokens, min_pages)
