@@ -2,7 +2,8 @@
 
 Texts are compared as words, so case, punctuation and spacing don't matter. Item-sized windows of a document are
 embedded and hashed by :mod:`hazeline.llm.cgk`; an item that shares a key with a window is a candidate, and its
-exact edit distance decides. The corpus is never shuffled: blocks of the benchmark go to the documents.
+exact edit distance decides. Short items allow no edits and are looked up by a hash of all their words. The corpus is
+never shuffled: blocks of the benchmark go to the documents.
 """
 
 from collections import defaultdict
@@ -34,8 +35,8 @@ class MatchSettings:
 
     A passage matches if at most ``edit_share`` of the item's words have to be replaced, deleted or inserted.
     Unedited copies are always found, and of those with the most edits allowed a share ``recall``. Items of fewer than
-    ``min_words`` words can't be told from ordinary prose and match nothing. ``block_bytes`` of benchmark text are
-    indexed and broadcast at a time, and each such block takes one pass over the corpus.
+    ``min_words`` words match only word for word, since edited they can't be told from ordinary prose. ``block_bytes``
+    of benchmark text are indexed and broadcast at a time, and each such block takes one pass over the corpus.
     """
 
     edit_share: float = 0.2
@@ -101,18 +102,48 @@ class _SizeIndex:
             yield from zip(texts[windows].tolist(), self.items[pieces].tolist(), origins.tolist(), strict=True)
 
 
+class _ExactIndex:
+    """The hashes of all short items of one size."""
+
+    def __init__(self, size: int, items: np.ndarray, words: Words, symbols: np.ndarray):
+        self.size = size
+        keys = self._keys(symbols)[words.bounds[items]]
+        order = keys.argsort()
+        self.keys, self.items = keys[order], items[order]
+
+    def _keys(self, symbols: np.ndarray) -> np.ndarray:
+        """A hash of each run of ``size`` symbols."""
+        keys = symbols
+        for place in range(1, self.size):
+            keys = keys[:-1] * 0x9FB21C651E98DF25 + symbols[place:]
+        return keys
+
+    def candidates(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the word at which it begins, for each run of words with the hash of an item."""
+        keys = self._keys(symbols)
+        first = np.searchsorted(self.keys, keys)
+        starts = np.flatnonzero(self.keys.take(first, mode="clip") == keys)
+        counts = np.searchsorted(self.keys, keys[starts], "right") - first[starts]
+        items, origins = self.items[ranges(first[starts], counts)], np.repeat(starts, counts)
+        texts = np.searchsorted(words.bounds, origins, "right") - 1
+        return zip(texts.tolist(), items.tolist(), origins.tolist(), strict=True)
+
+
 class _BenchmarkIndex:
     """One block of the benchmark, ready to be searched for."""
 
     def __init__(self, item_ids: list, texts: pa.Array, settings: MatchSettings):
         self.item_ids, self.settings, self.words = item_ids, settings, Words.of(texts)
         symbols = self.words.hashes()
-        pieces = defaultdict(list)
-        for first, end in pairwise(self.words.bounds.tolist()):
+        pieces, short = defaultdict(list), defaultdict(list)
+        for item, (first, end) in enumerate(pairwise(self.words.bounds.tolist())):
             if end - first >= settings.min_words:
                 count = ceil((end - first) / _LONGEST_WINDOW)
                 for start, stop in pairwise(first + (end - first) * piece // count for piece in range(count + 1)):
                     pieces[stop - start].append(start)
+            elif end > first:
+                short[end - first].append(item)
+        self.exact = [_ExactIndex(size, np.array(items), self.words, symbols) for size, items in short.items()]
         self.sizes = [_SizeIndex(size, np.array(at), self.words, symbols, settings) for size, at in pieces.items()]
         # Per slot, one bit for each size of which a piece has a three-word run in that slot.
         self.gram_sizes = np.zeros(1 << max(17, len(symbols).bit_length() + 1), np.uint64)
@@ -136,11 +167,13 @@ class _BenchmarkIndex:
             else:
                 starts = np.arange(len(symbols))
             yield from index.candidates(words, symbols, starts)
+        for index in self.exact:
+            yield from index.candidates(words, symbols)
 
     def _verify(self, words: Words, text: int, item: int, origins: set[int]) -> tuple | None:
         """The closest passage around the words at which the item may begin, if it is close enough."""
         pattern = self.words.spelled(*self.words.bounds[item : item + 2])
-        max_edits = self.settings.max_edits(len(pattern))
+        max_edits = self.settings.max_edits(len(pattern)) if len(pattern) >= self.settings.min_words else 0
         margin = min(len(pattern), _LONGEST_WINDOW) + max_edits
         ordered = np.array(sorted(origins))
         passages = []
@@ -197,7 +230,7 @@ def find_contamination(
     The columns are the document's id, ``item_id``, ``item_words``, the word ``edits`` of the closest passage found,
     and that passage's ``start`` and exclusive ``end`` in code points. Of equally close passages the first counts.
 
-    Texts of any length are searched whole. Null and empty texts and items match nothing, and so does an empty table
+    Texts of any length are searched whole. Texts and items without words match nothing, and so does an empty table
     on either side. Repeated benchmark rows count once, and a repeated document row repeats its matches. Other columns
     are ignored.
     """

@@ -100,14 +100,26 @@ def test_blocks_of_the_benchmark_and_unscreened_windows_find_the_same_copies(spa
     assert list(keyed(drop_contaminated(docs, benchmark(spark, items), MatchSettings(**changed)), "doc_id")) == [10]
 
 
+def test_short_items_match_word_for_word_only(spark):
+    items = [" ".join(f"w{size}x{place}" for place in range(size)) for size in range(1, 8)]
+    copies = [*items, *(f"{prose(20, no)} {item.upper()}! {item}" for no, item in enumerate(items))]
+    divided = items[-1].split(" ", 1)
+    docs = documents(spark, [*copies, *divided, *(item.replace("x0", "y0") for item in items)]).coalesce(1)
+    table = benchmark(spark, [*items, prose(25, 99)])
+    starts = [0] * 7 + [len(prose(20, no)) + 1 for no in range(7)]
+    found = keyed(find_contamination(docs, table), "doc_id", "item_id", "edits", "start", "end")
+    assert found == {no: (no % 7, 0, start, start + len(items[no % 7])) for no, start in enumerate(starts)}
+    assert_same_rows(drop_contaminated(docs, table), docs.where(F.col("doc_id") >= len(copies)))
+
+
 def test_odd_rows_have_their_defined_results(spark):
     item = prose(25, 1)
     texts = [None, "", "Yes.", f"{prose(200_000, 2)} {item}", item, item, item]
     docs = documents(spark, texts, [0, 1, 2, 3, 4, 4, None]).withColumns({"item_id": F.lit("x"), "edits": F.lit(9)})
     items = benchmark(spark, [item, None, "", "Yes."])
     found = records(find_contamination(docs, items.union(items)))
-    assert sorted(str(row["doc_id"]) for row in found) == ["3", "4", "4", "None"]
-    assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id < 3"))
+    assert sorted(str(row["doc_id"]) for row in found) == ["2", "3", "4", "4", "None"]
+    assert_same_rows(drop_contaminated(docs, items), docs.where("doc_id < 2"))
     assert find_contamination(docs, benchmark(spark, [])).isEmpty()
     assert find_contamination(documents(spark, []), items).isEmpty()
 
