@@ -2,7 +2,8 @@
 
 Three base patterns find long assigned values, access keys and hexadecimal strings. They miss short passwords,
 passwords with punctuation, and those in URLs, options and headers. So every value in such a credential context is
-priced by :mod:`hazeline.llm.guess_cost`: hard ones are secrets, cheap ones are placeholders or prose.
+priced by :mod:`hazeline.llm.guess_cost`: hard ones are secrets, cheap ones are placeholders or prose. A short
+password is cheap however random it is, so where a value can only be a password, it need only be hard for its length.
 """
 
 import re
@@ -21,6 +22,9 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "credential")
 MIN_BITS = 40.0
 
+# Random digits, the cheapest random passwords, cost 3.3 bits each. Listed words and repeats cost far less.
+_BITS_PER_CHARACTER = 3.0
+
 # Per base kind, the pattern, whose last group is the secret, and the least length of that group.
 _BASE_PATTERNS = {
     "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 12),
@@ -28,12 +32,17 @@ _BASE_PATTERNS = {
     "hex": (re.compile(r"([0-9a-f]{16,})"), 16),
 }
 
-_NAME = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[-_ ]?key)"
+_PASSWORD_NAME = r"pass(?:word|wd|phrase|code)|pwd"
+_NAME = rf"(?:{_PASSWORD_NAME}|secret|token|credentials?|(?:api|access|private|secret)[-_ ]?key)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<${][^\s"']*[^\s"'.,;)]))"""
 # What announces a value: an assignment, a command-line option, prose, or an authorisation header.
 _LEAD = rf"""(?:{_NAME}["']? *+(?::=|=>|[:=]) *+|--{_NAME} ++|password is ++|authorization: *+(?:bearer|basic) ++)"""
 _URL_PASSWORD = r"://[^\s/:@]++:([^\s/@]++)@"
 _CONTEXT = re.compile(f"{_LEAD}{_VALUE}|{_URL_PASSWORD}", re.ASCII | re.IGNORECASE)
+_PASSWORD_LEAD = re.compile(rf"://|(?:--)?(?:{_PASSWORD_NAME})")
+# What stands in for a password: a variable, a field of a template, or a row of stars.
+_STAND_IN = re.compile(r"\$?\{.*\}|\$[A-Z_]+|<.*>|\[.*\]|%(?:\(\w+\))?s|%[A-Z_]+%|\*+")
+_NEXT_WORD = re.compile(r",? +[^\W\d_]")
 # Every secret needs one of these, and most texts have none.
 _HINT = rf"(?i:{_NAME}|authorization:)|AKIA|[0-9a-f]{{16}}|://[^ /:@]+:"
 
@@ -42,6 +51,19 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 Span = tuple[str, int, int, float | None]
 
 
+def _is_password(match: re.Match) -> bool:
+    """Whether a context's value can only be a password, and neither a stand-in nor the next word of a sentence."""
+    value = match[match.lastindex]
+    lead = match.string[match.start() : match.start(match.lastindex)].rstrip().lower()
+    if not _PASSWORD_LEAD.match(lead) or _STAND_IN.fullmatch(value):
+        return False
+    if lead.startswith("://") or lead.endswith(("=", "=>", '"', "'")):
+        return True
+    letters = value.rstrip("!?:").replace("-", "")
+    is_word = letters.isalpha() and (letters[1:].islower() or letters.isupper())
+    return not (is_word and (lead == "password is" or _NEXT_WORD.match(match.string, match.end())))
+
+
 def _spans(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     spans = [
         (kind, *match.span(pattern.groups), guesser.bits(match[pattern.groups]) if kind == "assign" else None)
@@ -51,8 +73,9 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     ]
     assigned = {(start, end) for kind, start, end, _ in spans if kind == "assign"}
     for match in _CONTEXT.finditer(text):
-        span = match.span(match.lastindex)
-        if span not in assigned and (bits := guesser.bits(match[match.lastindex])) >= min_bits:
+        span, value = match.span(match.lastindex), match[match.lastindex]
+        needed = min(min_bits, _BITS_PER_CHARACTER * len(value)) if _is_password(match) else min_bits
+        if span not in assigned and (bits := guesser.bits(value)) >= needed:
             spans.append(("credential", *span, bits))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -80,8 +103,9 @@ def find_secrets(
     """Add ``secrets``: the spans ``(kind, start, end, guess_bits)`` of each whole text, by start and then kind.
 
     Offsets count code points and ends are exclusive. A span covers the value, not the name it is assigned to. Kinds
-    may overlap. ``credential`` spans are the further values of at least ``min_bits``; they and ``assign`` spans carry
-    their cost. ``words`` is the attacker's dictionary, from the likeliest word.
+    may overlap. ``credential`` spans are the further values of at least ``min_bits``, and the passwords of URLs,
+    options and assignments that cost three bits a character; they and ``assign`` spans carry their cost. ``words`` is
+    the attacker's dictionary, from the likeliest word.
 
     Null and empty texts have no spans. Every row is scanned on its own, so repeated rows stay and an empty table
     stays empty. Other columns pass through, but for an existing ``secrets``, which is replaced.
