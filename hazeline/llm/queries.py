@@ -9,7 +9,7 @@ from hazeline.llm.decontamination import find_contamination
 from hazeline.llm.html_extraction import extract_main_text
 from hazeline.llm.labels import in_fold
 from hazeline.llm.quality import score_quality
-from hazeline.llm.secret_scan import BASE_KINDS, find_secrets, spans_as_text
+from hazeline.llm.secret_scan import BASE_KINDS, find_secrets, spans_as_text, whole_matches
 from hazeline.llm.simhash import near_copy_groups
 from hazeline.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from hazeline.llm.url_filter import judge_urls
@@ -41,7 +41,10 @@ def _prediction(fold: tuple[int, int], threshold: float) -> list[Column]:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document the number of secrets of each kind, a digest of the base spans, and all spans as text."""
+    """Per document the number of secrets of each kind, a digest of the base spans, and all spans as text.
+
+    A base span is its pattern's whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -49,8 +52,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(spans_as_text(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
-        spans_as_text(F.col("secrets")).alias("spans"),
+        F.sha2(spans_as_text(whole_matches(of_kinds(*BASE_KINDS))), 256).alias("base_sha256"),
+        spans_as_text(whole_matches(F.col("secrets"))).alias("spans"),
         F.size(of_kinds("credential")).cast("long").alias("n_credential"),
         F.array_max("secrets.guess_bits").alias("max_guess_bits"),
     )

@@ -46,9 +46,11 @@ _NEXT_WORD = re.compile(r",? +[^\W\d_]")
 # Every secret needs one of these, and most texts have none.
 _HINT = rf"(?i:{_NAME}|authorization:)|AKIA|[0-9a-f]{{16}}|://[^ /:@]+:"
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bits": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bits": pa.float64(), "match_start": pa.int32()}
+)
 
-Span = tuple[str, int, int, float | None]
+Span = tuple[str, int, int, float | None, int]
 
 
 def _is_password(match: re.Match) -> bool:
@@ -66,17 +68,17 @@ def _is_password(match: re.Match) -> bool:
 
 def _spans(text: str, guesser: Guesser, min_bits: float) -> list[Span]:
     spans = [
-        (kind, *match.span(pattern.groups), guesser.bits(match[pattern.groups]) if kind == "assign" else None)
+        (kind, *match.span(pattern.groups), guesser.bits(match[2]) if kind == "assign" else None, match.start())
         for kind, (pattern, least) in _BASE_PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
     ]
-    assigned = {(start, end) for kind, start, end, _ in spans if kind == "assign"}
+    assigned = {(start, end) for kind, start, end, *_ in spans if kind == "assign"}
     for match in _CONTEXT.finditer(text):
         span, value = match.span(match.lastindex), match[match.lastindex]
         needed = min(min_bits, _BITS_PER_CHARACTER * len(value)) if _is_password(match) else min_bits
         if span not in assigned and (bits := guesser.bits(value)) >= needed:
-            spans.append(("credential", *span, bits))
+            spans.append(("credential", *span, bits, span[0]))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -90,7 +92,7 @@ def _scan(texts: pa.Array, guesser: Guesser, min_bits: float) -> Iterator[tuple[
 
 def _redact(text: str, spans: list[Span], mask: str) -> str:
     pieces, covered = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= covered:
             pieces += [text[covered:start], mask]
         covered = max(covered, end)
@@ -105,7 +107,8 @@ def find_secrets(
     Offsets count code points and ends are exclusive. A span covers the value, not the name it is assigned to. Kinds
     may overlap. ``credential`` spans are the further values of at least ``min_bits``, and the passwords of URLs,
     options and assignments that cost three bits a character; they and ``assign`` spans carry their cost. ``words`` is
-    the attacker's dictionary, from the likeliest word.
+    the attacker's dictionary, from the likeliest word. Each span also has a ``match_start``: where the name of an
+    ``assign`` begins, and ``start`` for the other kinds.
 
     Null and empty texts have no spans. Every row is scanned on its own, so repeated rows stay and an empty table
     stays empty. Other columns pass through, but for an existing ``secrets``, which is replaced.
@@ -144,6 +147,17 @@ def redact_secrets(
     return docs.withColumns({name: F.coalesce(value, column(name)) for name, value in updates.items()})
 
 
+def whole_matches(spans: Column) -> Column:
+    """The ``(kind, start, end)`` of spans with each ``assign`` reaching back to its name, by that start and kind."""
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def widened(span: Column) -> Column:
+        kind_no = F.array_position(kinds, span.kind).alias("kind_no")
+        return F.struct(span.match_start.alias("start"), kind_no, span.kind.alias("kind"), span.end.alias("end"))
+
+    return F.sort_array(F.transform(spans, widened))
+
+
 def spans_as_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
