@@ -1,8 +1,11 @@
 """How well the models predict measured PM2.5."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import non_negative
 from hazeline.functions.times import parse_local_minute
 from hazeline.models.network import SequenceNetwork
+from hazeline.models.tree_arrays import Ensemble
 from hazeline.models.trees import fit_boosted, fit_forest
 from hazeline.operators.features import boosted_training_table, is_complete_record
 from hazeline.operators.sequences import labelled_sequences
@@ -53,11 +57,21 @@ def loss_curve(training: DataFrame, boosted: PipelineModel) -> DataFrame:
     """The boosted model's mean squared error after each tree, from one pass, beside the labels' variance."""
     rows, variance = training.agg(F.count("*"), F.var_pop("label")).first()
     assembler, trees = boosted.stages[:2]
-    errors = trees.evaluateEachIteration(assembler.transform(training), "squared")
-    curve = [(tree_no, rows, variance, error) for tree_no, error in enumerate(errors, start=1)]
+    examples = training.select(*assembler.getInputCols(), "label")
+    errors = examples.mapInArrow(partial(_squared_errors, Ensemble.of(trees)), "tree_no bigint, error double")
+    totals = sorted(errors.groupBy("tree_no").sum("error").collect())
+    curve = [(tree_no, rows, variance, error / rows) for tree_no, error in totals]
     return small_table(training.sparkSession, curve, LOSS_CURVE)
 
 
+def _squared_errors(boosted: Ensemble, examples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, the sum of its squared errors after each tree."""
+    for batch in examples:
+        *inputs, labels = batch.columns
+        errors = [np.square(score - labels.to_numpy()).sum() for score in boosted.running_sums(inputs)]
+        yield pa.record_batch({"tree_no": np.arange(1, len(errors) + 1), "error": errors})
+
+
 def is_held_out(history: DataFrame, holdout: timedelta = HOLDOUT) -> Column:
     """Whether a record is later than the newest complete one minus ``holdout``."""
     time = parse_local_minute("last_updated")
