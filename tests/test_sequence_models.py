@@ -57,6 +57,13 @@ def test_the_gradient_matches_finite_differences():
         assert (above - below) / 2 == pytest.approx(gradient @ nudge, rel=1e-5), name
 
 
+def test_a_batch_runs_through_both_layers_in_one_block_of_memory():
+    lower, upper, *_ = lstm._forward(lstm.as_layers(np.zeros(lstm.PARAMETERS)), np.ones((4, 10, lstm.INPUTS)))
+    block, parts = lower.gates.base, [*lower, *upper]
+    assert block is not None and all(part.base is block for part in parts)
+    assert block.nbytes == sum(part.nbytes for part in parts)
+
+
 def test_streamed_scores_equal_those_of_one_message_at_a_time(spark, rough_dir, small_blocks, tensors):
     arrivals = f"""
         SELECT *, doc ->> '$.timestamp' AS sent FROM {common_sql.messages("geo_messages")}
