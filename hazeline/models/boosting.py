@@ -7,7 +7,6 @@ histograms, whose size is fixed. Of two siblings only the smaller is counted; th
 The bins are Spark ML's own, so the trees are those that it would grow, except where two splits are equally good.
 """
 
-import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,22 +15,17 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.models.tree_arrays import Tree
-from hazeline.sources.tables import small_table
-from hazeline.storage import new_folder
+from hazeline.models.tree_bins import bin_edges
+from hazeline.models.tree_store import LEAF_LINKS, as_model
 
 _SETTINGS = {"maxIter", "maxDepth", "stepSize", "seed", "checkpointInterval"}
 # The nodes of such a tree can be numbered in one byte.
 _MAX_DEPTH = 7
 _BATCHES_PER_BLOCK = 8
-_SCALE_ROWS = 1000
-# No finite number has a larger inverse hyperbolic sine.
-_LABEL_LIMIT = 711.0
 # After so many trees the residuals are derived from the labels again, which cuts their lineage without any file.
 _TREES_PER_LINEAGE = 20
 # With more tasks than this, histograms are added on executors before they reach the driver.
@@ -39,12 +33,6 @@ _TASKS_PER_MERGE = 64
 # Splits whose gains differ by less than this share are equally good, and the first of them is taken.
 _TIE = 1e-10
 
-_STORED_NODE = (
-    "struct<id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, "
-    "gain: double, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
-)
-
 # Bins of shape (features, rows), and a residual per row.
 _Block = tuple[np.ndarray, np.ndarray]
 # A node, its feature, the last bin that goes left, and its left child. The right child is the next node.
@@ -67,15 +55,11 @@ def can_boost(regressor: GBTRegressor) -> bool:
 
 def boost(table: DataFrame, features: Sequence[str], regressor: GBTRegressor) -> GBTRegressionModel:
     """The model that ``regressor`` would fit to all rows of a table of finite ``features`` and ``label``."""
-    table = table.select(*(F.col(name).cast("double") for name in (*features, "label"))).persist()
-    try:
-        edges = [_bin_edges(table, name, regressor.getSeed()) for name in features]
-        packed = table.mapInArrow(partial(_binned, edges), "bins binary, labels binary")
-        shares = packed.repartition(table.sparkSession.sparkContext.defaultParallelism).rdd
-        labelled = shares.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
-        labelled.count()
-    finally:
-        table.unpersist()
+    table = table.select(*(F.col(name).cast("double") for name in (*features, "label")))
+    edges = bin_edges(table, features, regressor.getSeed())
+    packed = table.mapInArrow(partial(_binned, edges), "bins binary, labels binary")
+    shares = packed.repartition(table.sparkSession.sparkContext.defaultParallelism).rdd
+    labelled = shares.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # If its sample comes out larger than planned, Spark ML makes more than ``maxBins`` bins.
         trees = _grow_all(labelled, max(map(len, edges)) + 1, regressor)
@@ -84,17 +68,6 @@ def boost(table: DataFrame, features: Sequence[str], regressor: GBTRegressor) ->
     return _as_model(table.sparkSession, trees, edges, regressor)
 
 
-def _bin_edges(table: DataFrame, feature: str, seed: int) -> np.ndarray:
-    """Where Spark ML may split a feature. A tree that learns the feature from itself splits at all these places."""
-    # Any rising function of the feature will do. This one keeps offsets and outliers from drowning small steps.
-    low, middle, high = np.quantile(table.select(feature).head(_SCALE_ROWS), [0.1, 0.5, 0.9]).tolist()
-    label = F.asinh((F.col(feature) - middle) / (high - low or 1.0))
-    label = F.greatest(F.lit(-_LABEL_LIMIT), F.least(label, F.lit(_LABEL_LIMIT)))
-    itself = table.select(array_to_vector(F.array(feature)).alias("features"), label.alias("label"))
-    tree = Tree.from_description(DecisionTreeRegressor(maxDepth=30, seed=seed).fit(itself).toDebugString)
-    return np.unique(tree.threshold[np.isfinite(tree.threshold)])
-
-
 def _binned(edges: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         *columns, labels = (column.to_numpy() for column in batch.columns)
@@ -207,7 +180,7 @@ def _divide(nodes: list[_Node], node: int, histogram: np.ndarray) -> list[int]:
 
 def _stored(number: int, node: _Node, factor: int, edges: list[np.ndarray]) -> tuple:
     """A node as saved models have it. Its impurity, which no prediction needs, is left unknown."""
-    mean, links = factor * node.mean, (-1, -1, (-1, [], -1))
+    mean, links = factor * node.mean, LEAF_LINKS
     if node.split:
         _, feature, last_bin, left = node.split
         links = (left, left + 1, (feature, [edges[feature][last_bin]], -1))
@@ -217,24 +190,9 @@ def _stored(number: int, node: _Node, factor: int, edges: list[np.ndarray]) -> t
 def _as_model(
     spark: SparkSession, trees: list[list[_Node]], edges: list[np.ndarray], regressor: GBTRegressor
 ) -> GBTRegressionModel:
-    """The trees as a Spark ML model, which can only be made by loading it."""
-
-    def metadata(kind: str, settings: dict, **sizes: int) -> str:
-        identity = {"class": f"org.apache.spark.ml.regression.{kind}RegressionModel", "uid": regressor.uid}
-        version = {"timestamp": 0, "sparkVersion": spark.version}
-        return json.dumps(identity | version | {"paramMap": settings, "defaultParamMap": {}} | sizes)
-
-    nodes = [
-        (tree_no, _stored(number, node, 2 if tree_no else 1, edges))
+    nodes = (
+        [_stored(number, node, 2 if tree_no else 1, edges) for number, node in enumerate(tree)]
         for tree_no, tree in enumerate(trees)
-        for number, node in enumerate(tree)
-    ]
-    listing = [(no, metadata("DecisionTree", {}), regressor.getStepSize() if no else 1.0) for no in range(len(trees))]
-    settings = {name: regressor.getOrDefault(name) for name in (*_SETTINGS, "impurity")}
-    head = metadata("GBT", settings, numFeatures=len(edges), numTrees=len(trees))
-
-    folder, listed = new_folder(spark, "boosted"), {"treeID": "int", "metadata": "string", "weights": "double"}
-    small_table(spark, [(head,)], {"value": "string"}).coalesce(1).write.text(f"{folder}/metadata")
-    small_table(spark, listing, listed).coalesce(1).write.parquet(f"{folder}/treesMetadata")
-    small_table(spark, nodes, {"treeID": "int", "nodeData": _STORED_NODE}).coalesce(1).write.parquet(f"{folder}/data")
-    return GBTRegressionModel.load(folder)
+    )
+    weights = [regressor.getStepSize() if tree_no else 1.0 for tree_no in range(len(trees))]
+    return as_model(spark, GBTRegressionModel, regressor, nodes, weights, len(edges))

@@ -1,7 +1,7 @@
 """Boosting in arrays, held against Spark ML. All training rows are made up."""
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from hazeline.models import boosting, trees
@@ -41,6 +41,14 @@ def test_a_large_table_gets_spark_ml_s_model_and_curve_from_arrays(spark, tmp_pa
     assert keyed(loss_curve(table, model), "round_no", "train_mse") == pytest.approx(dict(enumerate(errors, 1)), 1e-9)
 
 
+def test_bins_are_found_without_fitting_a_tree_per_feature(spark, monkeypatch):
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *_: pytest.fail("A tree was fitted to find bins."))
+    table = spark.range(20, numPartitions=2).withColumn("label", (F.col("id") > 6).cast("double"))
+    (tree,) = boosting.boost(table, ["id"], GBTRegressor(maxIter=1, seed=1)).trees
+    assert tree.numNodes == 3
+    assert "feature 0 <= 6.5" in tree.toDebugString
+
+
 def test_equal_labels_give_trees_without_splits(spark):
     table = spark.range(5, numPartitions=1).withColumn("label", F.lit(3.0))
     model = boosting.boost(table, ["id"], GBTRegressor(maxIter=2, seed=1))
