@@ -1,15 +1,16 @@
 """A random regression forest on a large table, from histograms that tasks count in arrays.
 
 Spark ML caches several objects per row, and takes each row to a histogram of every tree, which misses the processor's
-cache at most steps. Here a row is its bins, its label and a byte per tree, and a task counts one tree at a time. For
-each level Spark shuffles these histograms by tree, tasks choose the splits, and only those reach the driver.
+cache at most steps. Here a row is its bins, its label and a byte per tree, and a task counts a chunk of rows at a time.
+For each level Spark shuffles the histograms' filled cells by tree, tasks choose the splits, and only those reach the
+driver.
 
 Bins, random draws and the order of all sums are those of a local Spark ML session, so the trees are the same.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.models.forest_draws import bootstrap_counts, feature_subsets, tree_order
+from hazeline.models.tree_arrays import take
 from hazeline.models.tree_bins import bin_edges
 from hazeline.models.tree_store import LEAF_LINKS, as_model
 
@@ -31,10 +33,16 @@ _MAX_TREES, _MAX_DEPTH = 100, 10
 _BIN_BITS = 6
 _BIN_MASK = 2**_BIN_BITS - 1
 # Rows are counted this many at a time, so that they stay in the processor's cache.
-_CHUNK_ROWS = 32_768
+_CHUNK_ROWS = 16_384
+# The histograms of so many nodes fit there beside them, and so do all trees' draws of so many rows.
+_CACHED_NODES, _TRANSPOSED_ROWS = 128, 2048
+# Down to this depth, dividing every node's set of rows costs less than looking up every row's split.
+_BITSET_LEVELS = 7
 
 # A partition's packed bins, its labels, and how often each tree draws each row.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some cells of a histogram: their numbers, their draws, and their sums of labels and of squares.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class _Level(NamedTuple):
@@ -61,15 +69,16 @@ def can_grow(regressor: RandomForestRegressor) -> bool:
 
 
 def grow_forest(
-    table: DataFrame, features: Sequence[str], regressor: RandomForestRegressor
+    table: DataFrame, rows: int, features: Sequence[str], regressor: RandomForestRegressor
 ) -> RandomForestRegressionModel:
-    """The model that ``regressor`` would fit to a materialized table of finite ``features`` and ``label``."""
+    """The model that ``regressor`` would fit to a materialized table: ``rows`` of finite ``features`` and ``label``."""
     spark, trees, seed = table.sparkSession, regressor.getNumTrees(), regressor.getSeed()
     table = table.select(*(F.col(name).cast("double") for name in (*features, "label")))
-    edges = bin_edges(table, features, seed)
+    edges = bin_edges(table, features, seed, rows)
     packed = table.mapInArrow(partial(_packed, edges), "bins binary, labels binary").rdd.glom()
     blocks = packed.zip(bootstrap_counts(table, trees, seed)).map(partial(_block, trees))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # At the serialized level, Spark would compress the blocks and unpack them again for every depth.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         forest = _grow_all(spark, blocks, edges, regressor)
     finally:
@@ -89,7 +98,16 @@ def _block(trees: int, partition: tuple[list[Row], np.ndarray]) -> _Block:
     batches, counts = partition
     bins = np.frombuffer(b"".join(batch.bins for batch in batches), np.int64)
     labels = np.frombuffer(b"".join(batch.labels for batch in batches))
-    return bins, labels, np.pad(counts, (0, len(labels) * trees - len(counts))).reshape(-1, trees).T.copy()
+    places = len(labels) * trees
+    by_row = np.pad(counts[:places], (0, max(0, places - len(counts)))).reshape(-1, trees)
+    by_tree = np.empty((trees, len(labels)), counts.dtype)
+    for rows in _slices(len(labels), _TRANSPOSED_ROWS):
+        by_tree[:, rows] = by_row[rows].T
+    return bins, labels, by_tree
+
+
+def _slices(rows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, rows, size))
 
 
 def _grow_all(
@@ -118,42 +136,97 @@ def _grow_all(
 def _next_levels(blocks: RDD, trees: _Growing, width: int) -> list[tuple[int, _Level]]:
     histograms = blocks.mapPartitionsWithIndex(partial(_histograms, trees, width))
     by_tree = histograms.repartitionAndSortWithinPartitions(min(len(trees), blocks.getNumPartitions()), itemgetter(0))
-    return [(tree, _Level(*level)) for tree, *level in by_tree.mapPartitions(partial(_split_trees, trees)).collect()]
+    levels = by_tree.mapPartitions(partial(_split_trees, trees, width))
+    return [(tree, _Level(*level)) for tree, *level in levels.collect()]
 
 
 def _histograms(trees: _Growing, width: int, partition: int, blocks: Iterable[_Block]) -> Iterator[tuple]:
+    """Each tree's filled cells. While histograms are small, several count a chunk before it leaves the cache."""
+    nodes = max(len(subsets) for _, subsets in trees.values())
+    features = 1 + max((level.feature.max() for levels, _ in trees.values() for level in levels), default=0)
     for bins, labels, counts in blocks:
-        for tree, (levels, subsets) in trees.items():
-            yield (tree, partition), _histogram(levels, subsets, width, (bins, labels, counts[tree]))
-
-
-def _histogram(levels: list[_Level], subsets: np.ndarray, width: int, block: _Block) -> np.ndarray:
-    """The moments of one tree's draws below its levels, by place in the node's subset, node and bin."""
-    tests = [(_BIN_MASK << _BIN_BITS * level.feature, level.last_bin << _BIN_BITS * level.feature) for level in levels]
-    shifts = (_BIN_BITS * subsets.T).copy()
-    histogram = np.zeros((3, len(shifts), len(subsets) * width))
-    for start in range(0, len(block[0]), _CHUNK_ROWS):
-        drawn = start + np.flatnonzero(block[2][start : start + _CHUNK_ROWS] > 0)
-        bins, labels, counts = (column.take(drawn) for column in block)
-        nodes = np.zeros_like(drawn)
-        for mask, limit in tests:
-            goes_right = (bins & mask.take(nodes)) > limit.take(nodes)
+        chunks = [(rows, _split_outcomes(bins[rows], features, width)) for rows in _slices(len(bins), _CHUNK_ROWS)]
+        for group in batched(trees, max(1, _CACHED_NODES // nodes)):
+            histograms = {tree: _Histogram(*trees[tree], width) for tree in group}
+            for rows, outcomes in chunks:
+                for tree, histogram in histograms.items():
+                    histogram.add(bins[rows], labels[rows], counts[tree, rows], outcomes)
+            yield from (((tree, partition), histogram.filled()) for tree, histogram in histograms.items())
+
+
+def _split_outcomes(bins: np.ndarray, features: int, width: int) -> np.ndarray:
+    """For every possible split, by feature and last bin, a bit per row that is set if the row goes right."""
+    last_bins = np.arange(width, dtype=np.uint8)[:, None]
+    columns = ((bins >> _BIN_BITS * no & _BIN_MASK).astype(np.uint8) for no in range(features))
+    return np.vstack([np.packbits(column > last_bins, axis=1) for column in columns])
+
+
+class _Histogram:
+    """The moments of one tree's draws below its levels, with a cell per place in the node's subset, node and bin."""
+
+    def __init__(self, levels: list[_Level], subsets: np.ndarray, width: int):
+        self._width, self._shifts = width, (_BIN_BITS * subsets.T).copy()
+        self._upper, nodes = [], np.zeros(1, np.intp)
+        for level in levels[:_BITSET_LEVELS]:
+            self._upper.append((level.feature * width + level.last_bin)[nodes])
+            nodes = np.concatenate([2 * nodes, 2 * nodes + 1])
+        self._lower = [
+            (_BIN_MASK << _BIN_BITS * level.feature, level.last_bin << _BIN_BITS * level.feature)
+            for level in levels[_BITSET_LEVELS:]
+        ]
+        self._draws = np.zeros((subsets.shape[1], len(subsets) * width), np.uint32)
+        # Labels and their squares are the two parts of a complex number, so that one pass adds up both.
+        self._sums = np.zeros(self._draws.shape, complex)
+
+    def add(self, bins: np.ndarray, labels: np.ndarray, counts: np.ndarray, outcomes: np.ndarray) -> None:
+        """Count a chunk of rows, given how often the tree draws each, and their ``_split_outcomes``."""
+        drawn = np.flatnonzero(counts > 0)
+        nodes = take(self._upper_nodes(outcomes, len(bins)), drawn).astype(np.intp)
+        bins, labels, counts = take(bins, drawn), take(labels, drawn), take(counts, drawn).astype(np.uint32)
+        for mask, limit in self._lower:
+            goes_right = (bins & take(mask, nodes)) > take(limit, nodes)
             nodes += nodes
             nodes += goes_right
-        counts, starts = counts.astype(float), nodes * width
-        # Only a view with the built-in type gets the fast loop of ``add.at``; unpickled arrays have a copy of it.
-        sums = (counts * labels).view(float)
-        moments = counts, sums, (sums * labels).view(float)
-        for place, shift in enumerate(shifts):
-            cells = starts + (bins >> shift.take(nodes) & _BIN_MASK)
-            for totals, moment in zip(histogram[:, place], moments):
-                np.add.at(totals, cells, moment)
-    return histogram.reshape(3, len(shifts), -1, width)
-
-
-def _split_trees(trees: _Growing, histograms: Iterable[tuple]) -> Iterator[tuple]:
+        terms = np.empty(len(drawn), complex)
+        np.multiply(np.multiply(counts, labels, out=terms.real), labels, out=terms.imag)
+        starts = nodes * self._width
+        for shift, draws, sums in zip(self._shifts, self._draws, self._sums):
+            cells = starts + (bins >> take(shift, nodes) & _BIN_MASK)
+            np.add.at(draws, cells, counts)
+            np.add.at(sums, cells, terms)
+
+    def _upper_nodes(self, outcomes: np.ndarray, rows: int) -> np.ndarray:
+        """Each row's node below the upper levels. A node's rows are a set of bits, and left children come first."""
+        members, nodes = np.empty((2 ** len(self._upper), outcomes.shape[1]), np.uint8), np.zeros(rows, np.uint8)
+        members[0] = 0xFF
+        for splits in self._upper:
+            left, right = members[: len(splits)], members[len(splits) : 2 * len(splits)]
+            take(outcomes, splits, axis=0, out=right)
+            right &= left
+            left ^= right
+            nodes += nodes
+            nodes += np.unpackbits(np.bitwise_or.reduce(right), count=rows)
+        return nodes
+
+    def filled(self) -> _Cells:
+        """The cells that have a draw. Deep in a tree, most have none."""
+        cells = np.flatnonzero(self._draws > 0)
+        return cells.astype(np.int32), take(self._draws, cells), take(self._sums, cells)
+
+
+def _split_trees(trees: _Growing, width: int, histograms: Iterable[tuple]) -> Iterator[tuple]:
     for tree, parts in groupby(histograms, lambda part: part[0][0]):
-        yield tree, *_best_splits(*trees[tree], sum(histogram for _, histogram in parts))
+        levels, subsets = trees[tree]
+        yield tree, *_best_splits(levels, subsets, _merged((cells for _, cells in parts), (*subsets.T.shape, width)))
+
+
+def _merged(parts: Iterable[_Cells], shape: tuple[int, ...]) -> np.ndarray:
+    """The moments of all cells, added up in the parts' order."""
+    draws, sums = np.zeros(shape), np.zeros(shape, complex)
+    for cells, their_draws, their_sums in parts:
+        draws.ravel()[cells] += their_draws
+        sums.ravel()[cells] += their_sums
+    return np.stack([draws, sums.real, sums.imag])
 
 
 def _best_splits(levels: list[_Level], subsets: np.ndarray, histogram: np.ndarray) -> _Level:

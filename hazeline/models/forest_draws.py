@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 # Each pair of a row and a tree is a place. Places are numbered round and round, so that a draw takes one byte. This
 # loses nothing unless a whole round goes without a draw, whose chance is below 1e-55.
 _ROUND = 128
-_CHUNK_DRAWS = 65_536
+_CHUNK_DRAWS = 16_384
 
 
 def bootstrap_counts(table: DataFrame, trees: int, seed: int) -> RDD:
-    """One array per partition: how often each row is drawn for each tree, row by row and without the last zeros."""
+    """One array per partition: how often each row is drawn for each of up to 128 trees, row by row.
+
+    An array lacks its last zeros, and may run on past the last row.
+    """
     spark, jvm = table.sparkSession, table.sparkSession._jvm
-    starts = table.select((F.monotonically_increasing_id() % _ROUND * trees).cast("int").alias("start"))
-    places = starts.select("start", F.explode(F.lit(list(range(trees)))).alias("tree"))
-    places = places.select(F.lit(0), (F.col("start") + F.col("tree")).bitwiseAND(_ROUND - 1).cast("byte"))
-    # Of Spark's samplers, only the JVM's sampleByKey seeds each partition as Spark ML does.
     encoders, tags = jvm.org.apache.spark.sql.Encoders, jvm.scala.reflect.ClassTag
-    pairs = getattr(places._jdf, "as")(encoders.tuple(encoders.INT(), encoders.BYTE())).rdd()
-    pairs = jvm.org.apache.spark.api.java.JavaPairRDD(pairs, tags.Int(), tags.Byte())
+    # A row stands for the round that begins among its places, so that no row has to be made for a single place.
+    starts = table.select((F.monotonically_increasing_id() % _ROUND * trees).alias("start"))
+    rounds = starts.where(F.pmod(-F.col("start"), F.lit(_ROUND)) < trees).select(F.lit(0))
+    places = getattr(spark.range(_ROUND).select(F.col("id").cast("byte"))._jdf, "as")(encoders.BYTE()).collectAsList()
+    pairs = getattr(rounds._jdf, "as")(encoders.INT()).javaRDD().cartesian(spark._jsc.parallelize(places, 1))
+    # Of Spark's samplers, only the JVM's sampleByKey seeds each partition as Spark ML does.
+    pairs = jvm.org.apache.spark.api.java.JavaPairRDD(pairs.rdd(), tags.Int(), tags.Byte())
     drawn = pairs.sampleByKey(True, {0: 1.0}, seed + 1).values().rdd().glom().toJavaRDD()
     return RDD(drawn, spark.sparkContext, NoOpSerializer()).map(_counted)
 

@@ -8,6 +8,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
+# For places that are known to be in range. Checking each of them takes longer than the lookup itself.
+take = partial(np.ndarray.take, mode="wrap")
+
 
 class Tree(NamedTuple):
     """An entry per node, the root first. A right child follows its sibling, and a leaf is its own left child."""
@@ -52,9 +56,9 @@ class Tree(NamedTuple):
         rows = np.arange(columns.shape[1])
         starts, nodes = self.feature * len(rows), np.zeros_like(rows)
         for _ in range(self.depth):
-            goes_right = columns.take(starts.take(nodes) + rows) > self.threshold.take(nodes)
-            nodes = self.left.take(nodes) + goes_right
-        return self.value.take(nodes)
+            goes_right = take(columns, take(starts, nodes) + rows) > take(self.threshold, nodes)
+            nodes = take(self.left, nodes) + goes_right
+        return take(self.value, nodes)
 
 
 @dataclass(frozen=True)

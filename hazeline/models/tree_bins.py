@@ -9,9 +9,12 @@ _BINS = 32
 _SAMPLE_ROWS = 10_000
 
 
-def bin_edges(table: DataFrame, features: Sequence[str], seed: int) -> list[np.ndarray]:
-    """Each feature's rising thresholds. As in Spark ML, they are quantiles of a sample of about 10,000 rows."""
-    rows = table.count()
+def bin_edges(table: DataFrame, features: Sequence[str], seed: int, rows: int | None = None) -> list[np.ndarray]:
+    """Each feature's rising thresholds. As in Spark ML, they are quantiles of a sample of about 10,000 rows.
+
+    Giving the table's number of ``rows`` spares a pass over it.
+    """
+    rows = rows or table.count()
     share = min(_SAMPLE_ROWS / rows, 1.0)
     sample = _sample(table.select(*features), share, seed).toArrow()
     return [_thresholds(values.to_numpy(), share * rows, min(_BINS, rows)) for values in sample.columns]

@@ -1,5 +1,8 @@
 """Growing a forest in arrays, held against Spark ML. All training rows are made up."""
 
+import pickle
+
+import numpy as np
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -49,3 +52,40 @@ def test_other_settings_are_left_to_spark_ml(spark):
     assert forest.can_grow(RandomForestRegressor(**trees.FOREST_SETTINGS))
     for settings in ({"featureSubsetStrategy": "all"}, {"bootstrap": False}, {"maxDepth": 11}, {"numTrees": 1}):
         assert not forest.can_grow(RandomForestRegressor(**settings))
+
+
+def random_level(rows: int, depth: int):
+    """Three trees of that depth, and the bins, labels and draws of so many rows."""
+    random = np.random.default_rng(depth)
+
+    def level(nodes: int):
+        return forest._Level(random.integers(5, size=nodes), random.integers(32, size=nodes), None, None)
+
+    growing = {
+        tree: ([level(2**no) for no in range(depth)], random.integers(5, size=(2**depth, 2))) for tree in range(3)
+    }
+    bins = random.integers(33, size=(rows, 5))
+    packed = (bins << forest._BIN_BITS * np.arange(5)).sum(axis=1)
+    return growing, bins, (packed, random.normal(size=rows), random.poisson(size=(3, rows)).astype(np.uint8))
+
+
+@pytest.mark.parametrize("rows", [0, 100])
+def test_a_task_sends_only_the_cells_that_its_rows_fill(rows):
+    growing, _, block = random_level(rows, depth=9)
+    assert len(pickle.dumps(list(forest._histograms(growing, 33, 0, [block])))) < 1000 + 150 * rows
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 7, 9])
+def test_histograms_equal_those_of_one_row_at_a_time(monkeypatch, depth):
+    monkeypatch.setattr(forest, "_CHUNK_ROWS", 101)
+    growing, bins, block = random_level(500, depth)
+    parts = dict(forest._histograms(growing, 33, 0, [block]))
+    for tree, (levels, subsets) in growing.items():
+        expected = np.zeros((3, 2, 2**depth, 33))
+        for row, label, count in zip(bins, block[1], block[2][tree]):
+            node = 0
+            for level in levels:
+                node = 2 * node + (row[level.feature[node]] > level.last_bin[node])
+            for place, feature in enumerate(subsets[node]):
+                expected[:, place, node, row[feature]] += count, count * label, count * label * label
+        assert np.array_equal(forest._merged([parts[tree, 0]], expected.shape[1:]), expected)
