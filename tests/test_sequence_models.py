@@ -1,6 +1,7 @@
 """The recurrent network, its training, and the regressor that can stand in for it."""
 
 import math
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -64,6 +65,44 @@ def test_a_batch_runs_through_both_layers_in_one_block_of_memory():
     assert block.nbytes == sum(part.nbytes for part in parts)
 
 
+def test_backpropagation_needs_little_memory_beyond_the_forward_run():
+    parameters, sequences, targets = np.zeros(lstm.PARAMETERS), np.ones((2048, 10, lstm.INPUTS)), np.ones(2048)
+    tracemalloc.start()
+    try:
+        lstm.predict(lstm.as_layers(parameters), sequences)
+        _, forward_peak = tracemalloc.get_traced_memory()
+        lstm.loss_and_gradient(parameters, sequences, targets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.05 * forward_peak
+
+
+@pytest.mark.parametrize("in_tiles", [True, False])
+@pytest.mark.parametrize(("dtype", "tolerance"), [(np.float32, 1e-5), (np.float64, 1e-13)])
+def test_a_full_batch_has_the_mean_loss_and_gradient_of_its_parts(monkeypatch, in_tiles, dtype, tolerance):
+    monkeypatch.setattr(lstm, "_has_avx512", lambda: in_tiles)
+    random = np.random.default_rng(0)
+    parameters = random.normal(0, 0.2, lstm.PARAMETERS).astype(dtype)
+    batch = random.normal(size=(256, 10, lstm.INPUTS)).astype(dtype), random.normal(size=256).astype(dtype)
+    parts = [lstm.loss_and_gradient(parameters, *part) for part in zip(*(np.split(values, 64) for values in batch))]
+    for whole, of_parts in zip(lstm.loss_and_gradient(parameters, *batch), zip(*parts)):
+        np.testing.assert_allclose(whole, np.mean(of_parts, axis=0), rtol=0, atol=tolerance, equal_nan=False)
+
+
+def test_sequences_are_shuffled_as_bytes_and_reach_their_batches_unchanged(spark):
+    sequences = np.random.default_rng(0).normal(size=(21, 10, lstm.INPUTS))
+    rows = [(no, sequence.tolist(), float(no)) for no, sequence in enumerate(sequences)]
+    labelled = spark.createDataFrame(rows, "row_id bigint, features array<array<double>>, target double")
+    shuffled = network_training._shuffled(network_training._store_examples(labelled, stints=2), shards=3, seed=0)
+    assert dict(shuffled.dtypes)["features"] == "binary"
+
+    batches = list(network_training._batches(shuffled.toArrow().to_batches(max_chunksize=5), size=8))
+    assert [len(targets) for _, targets in batches] == [8, 8, 5]
+    arrived, targets = map(np.concatenate, zip(*batches))
+    np.testing.assert_array_equal(arrived[np.argsort(targets)], sequences.astype(np.float32))
+
+
 def test_streamed_scores_equal_those_of_one_message_at_a_time(spark, rough_dir, small_blocks, tensors):
     arrivals = f"""
         SELECT *, doc ->> '$.timestamp' AS sent FROM {common_sql.messages("geo_messages")}
